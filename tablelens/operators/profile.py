@@ -112,29 +112,25 @@ def filtered_mean(df: DataFrame, predicate, col: str) -> DataFrame:
 def correlations(df: DataFrame, cols: Sequence[str], with_counts: bool = True) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, diagonal included.
 
-    Each pair uses the rows where both values are present (NaN must already be NULL). The
+    Each pair uses the rows where both values are present (NULL and NaN are missing). The
     result is NULL when fewer than two such rows exist or either side is constant over
-    them. Computed as one aggregation of co-moments: d(d+1)/2 pairs in a single pass.
+    them. The pair statistics come from one distributed co-moment pass; the d x d
+    result is returned as a DataFrame of d * d rows.
     """
+    import math
+
+    from tablelens.operators.comoments import pair_moments, pairwise_correlation
+
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-            aggs.append(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias(f"__r{i}_{j}"))
-            aggs.append(F.regr_count(y, x).alias(f"__n{i}_{j}"))
-    one = df.agg(*aggs)
-    structs = []
+    r, n = pairwise_correlation(pair_moments(df, cols))
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            fields = [F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"__r{lo}_{hi}").alias("r")]
-            if with_counts:
-                fields.append(F.col(f"__n{lo}_{hi}").alias("n"))
-            structs.append(F.struct(*fields))
-    return _long(one, structs)
+            value = float(r[i, j])
+            value = None if math.isnan(value) else value
+            rows.append((a, b, value, int(round(n[i, j]))) if with_counts else (a, b, value))
+    schema = "a string, b string, r double, n long" if with_counts else "a string, b string, r double"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def bin_summary(

@@ -25,6 +25,7 @@ from tablelens.plans.catalog import (
     year_bin,
 )
 from tablelens.sources.tables import read_table
+from tablelens.plans.catalog import SCORE_EDGES, sql_bin, sql_cleaned, sql_edge, sql_value
 
 
 def year_range_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +151,64 @@ def budget_gaps_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_budget",
         filled.alias("filled_budget_total"),
     )
+
+
+_YEAR = sql_bin("title_year", YEAR_EDGES)
+_YEAR_WIDE = sql_bin("title_year", YEAR_EDGES_WIDE)
+_SCORE = sql_bin("imdb_score", SCORE_EDGES)
+_CLASS = sql_bin("imdb_score", CLASS_EDGES)
+
+YEAR_RANGE_BINS_SQL = f"""
+WITH b AS (SELECT record_id, {_YEAR} AS year_range FROM film_catalog)
+SELECT record_id, year_range, {sql_edge("year_range", YEAR_EDGES, 1)} AS lo, {sql_edge("year_range", YEAR_EDGES, 2)} AS hi FROM b"""
+
+SCORE_FIXED_BINS_SQL = f"SELECT record_id, {_SCORE} AS imdb_score_bin, {_CLASS} AS score_class FROM film_catalog"
+
+FILM_AGE_SQL = f"SELECT record_id, CAST(year(current_date) AS DOUBLE) - {sql_value('title_year')} AS age FROM film_catalog"
+
+YEAR_BIN_CODES_SQL = f"""
+WITH b AS (SELECT record_id, {_YEAR} AS year_range FROM ({sql_cleaned()}) c WHERE {_YEAR} IS NOT NULL AND {_SCORE} IS NOT NULL)
+SELECT record_id, year_range, CAST(dense_rank() OVER (ORDER BY year_range) - 1 AS INTEGER) AS year_code FROM b"""
+
+_QUANTILE_BINS = """
+e AS (SELECT quantile_cont(v, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM src),
+b AS (SELECT src.*, CAST(CASE WHEN v >= q[1] AND v <= q[2] THEN 0 WHEN v > q[2] AND v <= q[3] THEN 1
+                             WHEN v > q[3] AND v <= q[4] THEN 2 WHEN v > q[4] AND v <= q[5] THEN 3
+                             WHEN v > q[5] AND v <= q[6] THEN 4 END AS INTEGER) AS qbin, q FROM src, e)"""
+
+SCORE_QUANTILE_BINS_SQL = f"""
+WITH src AS (SELECT record_id, imdb_score AS v FROM ({sql_cleaned()}) c),{_QUANTILE_BINS}
+SELECT record_id, qbin, q[qbin + 1] AS lo, q[qbin + 2] AS hi FROM b"""
+
+PRICE_QUANTILE_BINS_SQL = f"""
+WITH src AS (SELECT l_extendedprice AS v FROM lineitem WHERE l_extendedprice IS NOT NULL AND NOT isnan(l_extendedprice)),{_QUANTILE_BINS}
+SELECT qbin, q[qbin + 1] AS lo, q[qbin + 2] AS hi, CAST(count(*) AS BIGINT) AS n_rows FROM b GROUP BY qbin, q"""
+
+YEAR_BIN_MEANS_SQL = f"""
+WITH c AS (SELECT *, {_YEAR} AS bin FROM ({sql_cleaned()}) c),
+a AS (SELECT bin, count(*) AS n, avg(budget) AS mb, avg(gross) AS mg FROM c WHERE bin IS NOT NULL GROUP BY bin)
+SELECT CAST(t.i AS INTEGER) AS bin, {sql_edge("t.i", YEAR_EDGES, 1)} AS lo, {sql_edge("t.i", YEAR_EDGES, 2)} AS hi,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS n_rows, a.mb AS mean_budget, a.mg AS mean_gross
+FROM range({len(YEAR_EDGES) - 1}) t(i) LEFT JOIN a ON a.bin = t.i"""
+
+SCORE_CLASS_GROSS_MEANS_SQL = f"""
+WITH c AS (SELECT *, {_CLASS} AS band FROM ({sql_cleaned()}) c),
+a AS (SELECT band, count(*) AS n, count(gross) AS ng, avg(gross) AS mg FROM c WHERE band IS NOT NULL GROUP BY band)
+SELECT CAST(t.i AS INTEGER) AS band, {sql_edge("t.i", CLASS_EDGES, 1)} AS lo, {sql_edge("t.i", CLASS_EDGES, 2)} AS hi,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS n_rows, CAST(coalesce(a.ng, 0) AS BIGINT) AS n_with_gross, a.mg AS mean_gross
+FROM range({len(CLASS_EDGES) - 1}) t(i) LEFT JOIN a ON a.band = t.i"""
+
+BUDGET_MEAN_BY_YEAR_BIN_SQL = f"""
+WITH c AS (SELECT *, {_YEAR} AS year_range FROM ({sql_cleaned()}) c WHERE {_SCORE} IS NOT NULL)
+SELECT year_range, {sql_edge("year_range", YEAR_EDGES, 1)} AS lo, {sql_edge("year_range", YEAR_EDGES, 2)} AS hi,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(budget) AS BIGINT) AS n_budget, avg(budget) AS mean_budget
+FROM c WHERE year_range IS NOT NULL GROUP BY year_range"""
+
+BUDGET_GAPS_BY_PERIOD_SQL = f"""
+WITH c AS (SELECT *, {_YEAR_WIDE} AS p FROM ({sql_cleaned()}) c),
+a AS (SELECT p, count(*) AS n, count(*) FILTER (WHERE budget IS NULL) AS nm, avg(budget) AS mb FROM c WHERE p IS NOT NULL GROUP BY p)
+SELECT CAST({sql_edge("a.p", YEAR_EDGES_WIDE, 1)} AS INTEGER) AS period_start,
+       CAST({sql_edge("a.p", YEAR_EDGES_WIDE, 2)} AS INTEGER) AS period_end,
+       CAST(a.n AS BIGINT) AS n_films, CAST(a.nm AS BIGINT) AS n_missing_budget, a.mb AS mean_budget,
+       (SELECT sum(coalesce(c.budget, a.mb)) FROM c WHERE c.p = a.p) AS filled_budget_total
+FROM a"""

@@ -110,3 +110,62 @@ def scored_cleaned(spark: SparkSession, data_dir: str, year_edges: Sequence[floa
     """Cleaned rows with a release year inside the bins and a score in (1, 10]."""
     df = cleaned_catalog_frame(spark, data_dir)
     return df.where(year_bin(year_edges).isNotNull() & score_bin().isNotNull())
+
+
+# SQL text for checking the jobs in another engine (DuckDB dialect): the cleaned rows,
+# right-closed bins and box statistics, written out plainly.
+
+
+def _sql_is_double(name: str) -> bool:
+    return any(f.name == name and isinstance(f.dataType, DoubleType) for f in DATA_SCHEMA.fields)
+
+
+def sql_present(name: str) -> str:
+    if _sql_is_double(name):
+        return f"({name} IS NOT NULL AND NOT isnan({name}))"
+    return f"({name} IS NOT NULL)"
+
+
+def sql_missing(name: str) -> str:
+    return f"(NOT {sql_present(name)})"
+
+
+def sql_value(name: str) -> str:
+    """The column with NaN read as NULL."""
+    if _sql_is_double(name):
+        return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END"
+    return name
+
+
+def sql_cleaned() -> str:
+    cols = ", ".join(["record_id", "exported_at"] + [f"{sql_value(c)} AS {c}" for c in DATA_COLUMNS])
+    cond = " AND ".join(sql_present(c) for c in DATA_COLUMNS if c not in MONEY)
+    return f"SELECT {cols} FROM film_catalog WHERE {cond}"
+
+
+def sql_bin(expr: str, edges: Sequence[float]) -> str:
+    parts = " ".join(
+        f"WHEN {expr} > CAST({lo!r} AS DOUBLE) AND {expr} <= CAST({hi!r} AS DOUBLE) THEN {i}" for i, (lo, hi) in enumerate(zip(edges, edges[1:]))
+    )
+    return f"CAST(CASE WHEN isnan({expr}) THEN NULL {parts} END AS INTEGER)"
+
+
+def sql_edge(index_expr: str, edges: Sequence[float], offset: int) -> str:
+    values = ", ".join(repr(float(e)) for e in edges)
+    return f"CAST([{values}] AS DOUBLE[])[{index_expr} + {offset}]"
+
+
+def sql_box(source: str, group: str, value: str) -> str:
+    """Box statistics of ``value`` per ``group`` over the rows of ``source``."""
+    return f"""
+WITH src AS (SELECT {group} AS g, CAST({value} AS DOUBLE) AS v FROM ({source}) s
+             WHERE {group} IS NOT NULL AND {value} IS NOT NULL AND NOT isnan(CAST({value} AS DOUBLE))),
+q AS (SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM src GROUP BY g),
+l AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT l.g AS {group}, CAST(l.n AS BIGINT) AS n, l.q1, l.median, l.q3,
+       least(min(CASE WHEN v >= lo THEN v END), l.q1) AS whisker_lo,
+       greatest(max(CASE WHEN v <= hi THEN v END), l.q3) AS whisker_hi,
+       CAST(count(*) FILTER (WHERE v < lo OR v > hi) AS BIGINT) AS n_outliers
+FROM l JOIN src ON src.g = l.g
+GROUP BY l.g, l.n, l.q1, l.median, l.q3"""

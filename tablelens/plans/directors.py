@@ -12,6 +12,7 @@ from tablelens.operators.quantiles import box_stats
 from tablelens.operators.relational import filter_in, join_small
 from tablelens.plans.catalog import KEY, TOP_DIRECTORS, YEAR_EDGES_WIDE, as_of_year_col, read_catalog, scored_cleaned
 from tablelens.sources.tables import read_table
+from tablelens.plans.catalog import SCORE_EDGES, YEAR_EDGES_WIDE, sql_bin, sql_box, sql_cleaned, sql_value
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,36 @@ def watchlist_films(spark: SparkSession, data_dir: str) -> DataFrame:
     watch = read_table(spark, data_dir, "director_watchlist")
     hits = filter_in(df, "director_name", watch, value_col="director_name")
     return hits.select(KEY, "director_name", "movie_title", "imdb_score")
+
+
+_ROWS = (
+    f"SELECT * FROM ({sql_cleaned()}) c WHERE {sql_bin('title_year', YEAR_EDGES_WIDE)} IS NOT NULL "
+    f"AND {sql_bin('imdb_score', SCORE_EDGES)} IS NOT NULL"
+)
+
+DIRECTOR_PROFILE_SQL = f"""
+SELECT director_name, CAST(count(*) AS BIGINT) AS n_films, avg(director_facebook_likes) AS mean_director_likes,
+       sum(imdb_score) AS total_score, CAST(year(current_date) AS DOUBLE) - min(title_year) AS max_age
+FROM ({_ROWS}) r GROUP BY director_name"""
+
+TOP_DIRECTORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, director_name) AS INTEGER) AS rank, director_name,
+       CAST(count(*) AS BIGINT) AS n
+FROM ({_ROWS}) r GROUP BY director_name ORDER BY count(*) DESC, director_name LIMIT {TOP_DIRECTORS}"""
+
+DIRECTORS_BY_TOTAL_SCORE_SQL = f"""
+SELECT director_name, sum(imdb_score) AS total_score, CAST(count(*) AS BIGINT) AS n_films,
+       CAST(row_number() OVER (ORDER BY sum(imdb_score) DESC, director_name) AS BIGINT) AS rank
+FROM ({_ROWS}) r GROUP BY director_name"""
+
+_TOP = f"""
+SELECT director_name, row_number() OVER (ORDER BY count(*) DESC, director_name) AS rank
+FROM ({_ROWS}) r GROUP BY director_name ORDER BY count(*) DESC, director_name LIMIT {TOP_DIRECTORS}"""
+
+TOP_DIRECTOR_SCORE_BOXES_SQL = f"""
+WITH t AS ({_TOP}), b AS ({sql_box(f"SELECT * FROM ({_ROWS}) r WHERE director_name IN (SELECT director_name FROM t)", "director_name", "imdb_score")})
+SELECT CAST(t.rank AS INTEGER) AS rank, b.* FROM b JOIN t USING (director_name)"""
+
+WATCHLIST_FILMS_SQL = f"""
+SELECT record_id, director_name, movie_title, {sql_value('imdb_score')} AS imdb_score FROM film_catalog
+WHERE director_name IN (SELECT director_name FROM director_watchlist WHERE director_name IS NOT NULL)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablelens.operators.quantiles import box_stats
 from tablelens.plans.catalog import SCORE_EDGES, cleaned, read_catalog, score_bin
 from tablelens.sources.tables import read_table
+from tablelens.plans.catalog import sql_bin, sql_box, sql_cleaned
 
 N_SCORE_BINS = len(SCORE_EDGES) - 1
 
@@ -37,3 +38,12 @@ def price_box_by_returnflag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact line-price box statistics per return flag, over all order lines."""
     df = read_table(spark, data_dir, "lineitem").select("l_returnflag", "l_extendedprice")
     return box_stats(df, "l_extendedprice", by=["l_returnflag"])
+
+
+YEAR_BOX_BY_COLOR_SQL = sql_box(sql_cleaned(), "color", "title_year")
+
+GROSS_BOX_BY_SCORE_BIN_SQL = sql_box(
+    f"SELECT *, {sql_bin('imdb_score', SCORE_EDGES)} AS score_bin FROM ({sql_cleaned()}) c", "score_bin", "gross"
+)
+
+PRICE_BOX_BY_RETURNFLAG_SQL = sql_box("SELECT * FROM lineitem", "l_returnflag", "l_extendedprice")

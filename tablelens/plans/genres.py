@@ -10,6 +10,7 @@ from tablelens.functions.tokens import split_literal
 from tablelens.operators.relational import join_small
 from tablelens.plans.catalog import KEY, TOKEN_SEPARATOR, read_catalog
 from tablelens.sources.tables import read_table
+from tablelens.plans.catalog import sql_value
 
 
 def tokens_long(df: DataFrame, col: str, key: str = KEY) -> DataFrame:
@@ -65,3 +66,27 @@ def unlisted_genre_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = _distinct_tokens(read_catalog(spark, data_dir), "genres")
     unlisted = join_small(toks, vocab, on="token", how="left_anti")
     return unlisted.groupBy("token").agg(F.sum("occurrences").cast("long").alias("n"), F.count(F.lit(1)).alias("n_films"))
+
+
+_PIECES = """
+SELECT record_id, CAST(generate_subscripts(s, 1) - 1 AS INTEGER) AS position, unnest(s) AS token
+FROM (SELECT record_id, string_split({col}, '|') AS s FROM film_catalog WHERE {col} IS NOT NULL) t"""
+
+GENRE_TOKENS_SQL = _PIECES.format(col="genres")
+
+GENRE_TOTALS_SQL = f"""
+SELECT token, CAST(count(*) AS BIGINT) AS n FROM ({_PIECES.format(col="genres")}) p WHERE token <> '' GROUP BY token"""
+
+KEYWORD_TOTALS_SQL = f"""
+SELECT token AS keyword, CAST(count(*) AS BIGINT) AS n FROM ({_PIECES.format(col="plot_keywords")}) p
+WHERE token <> '' GROUP BY token"""
+
+GENRE_SCORE_MEANS_SQL = f"""
+WITH d AS (SELECT DISTINCT p.record_id, p.token FROM ({_PIECES.format(col="genres")}) p WHERE token <> '')
+SELECT d.token, CAST(count(*) AS BIGINT) AS n_films, CAST(count(s.v) AS BIGINT) AS n_scored, avg(s.v) AS mean_score
+FROM d JOIN (SELECT record_id, {sql_value('imdb_score')} AS v FROM film_catalog) s USING (record_id) GROUP BY d.token"""
+
+UNLISTED_GENRE_TOKENS_SQL = f"""
+SELECT token, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT record_id) AS BIGINT) AS n_films
+FROM ({_PIECES.format(col="genres")}) p
+WHERE token <> '' AND token NOT IN (SELECT genre FROM genre_vocabulary WHERE genre IS NOT NULL) GROUP BY token"""

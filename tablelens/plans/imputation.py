@@ -9,6 +9,7 @@ from tablelens.operators.encode import code_of
 from tablelens.operators.impute import group_mean_fill
 from tablelens.plans.catalog import KEY, YEAR_EDGES, cleaned, read_catalog, score_bin, year_bin
 from tablelens.plans.preparer import _CELL_KEY, fit_preparation
+from tablelens.plans.catalog import SCORE_EDGES, sql_bin, sql_cleaned
 
 N_YEAR_BINS = len(YEAR_EDGES) - 1
 
@@ -69,3 +70,23 @@ def gross_tree_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("gross").isNull().alias("gross_filled"),
         F.coalesce(F.col("gross"), pred).alias("gross"),
     )
+
+
+_YEAR = sql_bin("title_year", YEAR_EDGES)
+_SCORE = sql_bin("imdb_score", SCORE_EDGES)
+
+BUDGET_GROUP_MEAN_FILL_SQL = f"""
+WITH c AS (SELECT *, {_YEAR} AS year_range FROM ({sql_cleaned()}) c WHERE {_SCORE} IS NOT NULL AND {_YEAR} IS NOT NULL),
+m AS (SELECT year_range, avg(budget) AS budget_y FROM c GROUP BY year_range)
+SELECT c.record_id, c.year_range, coalesce(c.budget, m.budget_y) AS budget_x, m.budget_y FROM c JOIN m USING (year_range)"""
+
+YEAR_BIN_BUDGET_JOIN_SQL = f"""
+WITH c AS (SELECT *, {_YEAR} AS year_range FROM ({sql_cleaned()}) c WHERE {_YEAR} IS NOT NULL),
+m AS (SELECT year_range, avg(budget) AS budget_y FROM c GROUP BY year_range)
+SELECT c.record_id, c.year_range, c.budget AS budget_x, m.budget_y FROM c JOIN m USING (year_range)"""
+
+TREE_CELL_COVERAGE_SQL = f"""
+WITH c AS (SELECT *, {_SCORE} AS imdb_score_bin, {_YEAR} AS year_range FROM ({sql_cleaned()}) c)
+SELECT imdb_score_bin, year_range, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(gross) AS BIGINT) AS n_known_gross,
+       CAST(count(*) FILTER (WHERE gross IS NULL) AS BIGINT) AS n_missing_gross, avg(gross) AS mean_gross
+FROM c WHERE imdb_score_bin IS NOT NULL AND year_range IS NOT NULL GROUP BY imdb_score_bin, year_range"""

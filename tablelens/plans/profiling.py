@@ -12,6 +12,7 @@ from tablelens.operators.clean import min_present, numeric_columns
 from tablelens.operators.ordering import row_index
 from tablelens.plans.catalog import DATA_COLUMNS, KEY, MIN_PRESENT, MONEY, MONOCHROME, cleaned, read_catalog
 from tablelens.session import job_folder
+from tablelens.plans.catalog import DATA_SCHEMA, sql_cleaned, sql_missing, sql_value
 
 
 def catalog_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +138,71 @@ def catalog_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         job(spark, data_dir).write.parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "section string, path string, n_rows long")
+
+
+CATALOG_SHAPE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_rows, 30 AS n_columns,
+       {['record_id', 'exported_at'] + list(DATA_COLUMNS)!r} AS column_names
+FROM film_catalog"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, "
+    f"CAST(count(*) FILTER (WHERE {sql_missing(c) if c in DATA_COLUMNS else f'{c} IS NULL'}) AS BIGINT) AS n_missing, "
+    f"CAST(count(*) FILTER (WHERE NOT {sql_missing(c) if c in DATA_COLUMNS else f'{c} IS NULL'}) AS BIGINT) AS n_present FROM film_catalog"
+    for i, c in enumerate(["record_id", "exported_at"] + list(DATA_COLUMNS))
+)
+
+_ANY_MISSING = " OR ".join(sql_missing(c) for c in DATA_COLUMNS)
+_OUTSIDE_MONEY = " OR ".join(sql_missing(c) for c in DATA_COLUMNS if c not in MONEY)
+INCOMPLETE_ROW_COUNTS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE {_ANY_MISSING}) AS BIGINT) AS n_any_missing,
+       CAST(count(*) FILTER (WHERE {_OUTSIDE_MONEY}) AS BIGINT) AS n_missing_outside_money,
+       CAST(count(*) FILTER (WHERE ({_ANY_MISSING}) AND ({_OUTSIDE_MONEY})) AS BIGINT) AS n_both
+FROM film_catalog"""
+
+_MISSING_COUNT = " + ".join(f"CAST({sql_missing(c)} AS INTEGER)" for c in DATA_COLUMNS)
+COMPLETENESS_CURVE_SQL = f"""
+WITH m AS (SELECT {_MISSING_COUNT} AS k FROM film_catalog)
+SELECT CAST(t.g AS INTEGER) AS max_missing, CAST((SELECT count(*) FROM m WHERE k <= t.g) AS BIGINT) AS n_rows
+FROM range(16) t(g)"""
+
+SPARSE_ROW_FILTER_SQL = f"""
+SELECT record_id, CAST(28 - ({_MISSING_COUNT}) AS INTEGER) AS n_present FROM film_catalog
+WHERE 28 - ({_MISSING_COUNT}) >= {MIN_PRESENT}"""
+
+CLEANED_CATALOG_SQL = sql_cleaned()
+
+CLEANED_ROW_NUMBERS_SQL = f"""
+SELECT record_id, CAST(row_number() OVER (ORDER BY record_id) - 1 AS BIGINT) AS row_index FROM ({sql_cleaned()}) c"""
+
+MONOCHROME_MEAN_YEAR_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_films, CAST(count({sql_value('title_year')}) AS BIGINT) AS n_with_year,
+       avg({sql_value('title_year')}) AS mean_title_year
+FROM film_catalog WHERE color = '{MONOCHROME}'"""
+
+_NUMERIC = [f.name for f in DATA_SCHEMA.fields if f.dataType.typeName() in ("double", "long")]
+NUMERIC_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, "
+    f"greatest(-1.0, least(1.0, regr_sxy(y, x) / NULLIF(sqrt(regr_sxx(y, x) * regr_syy(y, x)), 0))) AS r, "
+    f"CAST(regr_count(y, x) AS BIGINT) AS n "
+    f"FROM (SELECT CAST({sql_value(a)} AS DOUBLE) AS x, CAST({sql_value(b)} AS DOUBLE) AS y FROM film_catalog) t"
+    for a in _NUMERIC
+    for b in _NUMERIC
+)
+
+COLOR_COUNTS_SQL = """
+SELECT color, CAST(count(*) AS BIGINT) AS n, CAST(row_number() OVER (ORDER BY count(*) DESC, color) AS INTEGER) AS rank
+FROM film_catalog WHERE color IS NOT NULL GROUP BY color"""
+
+DIRECTOR_COUNTS_SQL = """
+SELECT director_name, CAST(count(*) AS BIGINT) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, director_name) AS BIGINT) AS rank
+FROM film_catalog WHERE director_name IS NOT NULL GROUP BY director_name"""
+
+CATALOG_HEAD_SQL = "SELECT * FROM film_catalog ORDER BY record_id LIMIT 5"
+
+DIRECTOR_HEAVY_HITTERS_SQL = """
+WITH d AS (SELECT director_name FROM film_catalog WHERE director_name IS NOT NULL)
+SELECT director_name, CAST(count(*) AS BIGINT) AS n_estimate FROM d GROUP BY director_name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM d)"""

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators.pca import PcaModel, fit_pca, spectrum_rows
-from tablelens.operators.profile import correlations
+from tablelens.operators.pca import PcaModel, fit_pca, spectrum_rows, standardized_covariance
+from tablelens.operators.scale import fit_standardizer
 from tablelens.plans.catalog import (
     CURVE_COMPONENTS,
     KEY,
@@ -65,9 +65,7 @@ def _fit(spark: SparkSession, data_dir: str, job: str, k: int | None, wide: bool
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores (population deviation; constant gives 0) of the twenty prepared features."""
-    table, fit, _ = _fit(spark, data_dir, "standardized_features", k=0)
-    from tablelens.operators.scale import fit_standardizer
-
+    table, fit = _prepared(spark, data_dir, "standardized_features")
     sc = fit_standardizer(table, feature_names(fit))
     return table.select(KEY, *[sc.z(f).alias(f) for f in PREPARED_ORDER])
 
@@ -108,9 +106,17 @@ def projection_variance_spectrum(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def prepared_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation matrix of the twenty prepared features."""
+    """Correlation matrix of the twenty prepared features (NULL where a feature is constant)."""
     table, fit = _prepared(spark, data_dir, "prepared_feature_correlations")
-    return correlations(table, feature_names(fit), with_counts=False)
+    names = feature_names(fit)
+    scaler, cov, _ = standardized_covariance(table, names)
+    live = {f: (scaler.stds[f] or 0.0) > 0 for f in names}
+    rows = [
+        (a, b, float(cov[i, j]) if live[a] and live[b] else None)
+        for i, a in enumerate(names)
+        for j, b in enumerate(names)
+    ]
+    return spark.createDataFrame(rows, "a string, b string, r double")
 
 
 def variance_curve(spark: SparkSession, data_dir: str) -> DataFrame:

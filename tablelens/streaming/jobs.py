@@ -19,7 +19,9 @@ from tablelens.functions.missing import nan_to_null
 from tablelens.functions.tokens import split_literal
 from tablelens.operators.ordering import rank_by, running_max_before
 from tablelens.operators.profile import null_profile
-from tablelens.plans.catalog import DATA_SCHEMA, KEY, TOKEN_SEPARATOR, YEAR_EDGES, cleaned, score_bin, year_bin
+from tablelens.plans.catalog import DATA_SCHEMA, KEY, SCORE_EDGES, TOKEN_SEPARATOR, YEAR_EDGES, cleaned, score_bin, sql_bin, sql_cleaned, year_bin
+from tablelens.plans.genres import GENRE_TOTALS_SQL
+from tablelens.plans.profiling import DIRECTOR_COUNTS_SQL, NULL_PROFILE_SQL
 from tablelens.session import job_folder
 from tablelens.sources.csv_lines import parse_frame
 
@@ -74,14 +76,24 @@ def ingest_csv_stream(lines: DataFrame, folder: str) -> None:
     run_stream(parsed, sink, folder)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed catalogue rows ingested from streamed CSV export lines."""
-    folder = job_folder(spark, "stream_csv_ingest")
-    ingest_csv_stream(read_stream(spark, data_dir, "catalog_csv_lines"), folder)
+def run_csv_ingest(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Ingest every export-line file now in ``source``; rerunning with the same ``folder`` resumes."""
+    ingest_csv_stream(read_stream(spark, source, "catalog_csv_lines"), folder)
     rows = spark.read.parquet(f"{folder}/rows").where(F.col("status") == "loaded")
     return rows.select("file_name", "line_no", *[F.col(f"__row.{f.name}").alias(f.name) for f in DATA_SCHEMA.fields])
 
 
+def csv_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the ingest quarantined, with the reason."""
+    bad = spark.read.parquet(f"{folder}/rows").where(F.col("status") == "quarantine")
+    return bad.select("file_name", "line_no", "line", "reason")
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed catalogue rows ingested from streamed CSV export lines."""
+    return run_csv_ingest(spark, data_dir, job_folder(spark, "stream_csv_ingest"))
+
+
 def _complete_sink(folder: str, finish: Callable[[DataFrame], DataFrame] | None = None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
@@ -92,8 +104,11 @@ def _complete_sink(folder: str, finish: Callable[[DataFrame], DataFrame] | None
 
 def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column missing and present counts, kept current as records stream in."""
-    folder = job_folder(spark, "stream_null_profile")
-    stream = read_stream(spark, data_dir, "film_catalog")
+    return run_null_profile(spark, data_dir, job_folder(spark, "stream_null_profile"))
+
+
+def run_null_profile(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    stream = read_stream(spark, source, "film_catalog")
     cols = stream.columns
     types = {f.name: f.dataType for f in stream.schema.fields}
     from tablelens.functions.missing import is_missing
@@ -118,8 +133,11 @@ def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_budget_mean_by_year_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean known budget per five-year bin of cleaned, scored rows, kept current."""
-    folder = job_folder(spark, "stream_budget_mean_by_year_bin")
-    rows = cleaned(read_stream(spark, data_dir, "film_catalog")).where(score_bin().isNotNull())
+    return run_budget_mean_by_year_bin(spark, data_dir, job_folder(spark, "stream_budget_mean_by_year_bin"))
+
+
+def run_budget_mean_by_year_bin(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    rows = cleaned(read_stream(spark, source, "film_catalog")).where(score_bin().isNotNull())
     rows = rows.withColumn("year_range", year_bin(YEAR_EDGES)).where(F.col("year_range").isNotNull())
     agg = rows.groupBy("year_range").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("budget").alias("n_budget"), F.avg("budget").alias("mean_budget")
@@ -130,8 +148,11 @@ def stream_budget_mean_by_year_bin(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each non-empty genre token, kept current."""
-    folder = job_folder(spark, "stream_genre_totals")
-    stream = read_stream(spark, data_dir, "film_catalog")
+    return run_genre_totals(spark, data_dir, job_folder(spark, "stream_genre_totals"))
+
+
+def run_genre_totals(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    stream = read_stream(spark, source, "film_catalog")
     toks = stream.where(F.col("genres").isNotNull()).select(F.explode(split_literal("genres", TOKEN_SEPARATOR)).alias("token"))
     agg = toks.where(F.col("token") != "").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     run_stream(agg, _complete_sink(folder), folder, mode="complete")
@@ -140,8 +161,11 @@ def stream_genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_director_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per director and their ranks (the first five are the current top five), kept current."""
-    folder = job_folder(spark, "stream_director_counts")
-    stream = read_stream(spark, data_dir, "film_catalog")
+    return run_director_counts(spark, data_dir, job_folder(spark, "stream_director_counts"))
+
+
+def run_director_counts(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    stream = read_stream(spark, source, "film_catalog")
     agg = stream.where(F.col("director_name").isNotNull()).groupBy("director_name").agg(F.count(F.lit(1)).alias("n"))
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -159,8 +183,11 @@ def stream_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     from batch to batch in a small file per batch id; each batch writes its (day, film)
     partial counts, and the day totals merge them, so late records update their day.
     """
-    folder = job_folder(spark, "stream_daily_exports")
-    stream = read_stream(spark, data_dir, "film_catalog").select(KEY, "exported_at", "title_link")
+    return run_daily_exports(spark, data_dir, job_folder(spark, "stream_daily_exports"))
+
+
+def run_daily_exports(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    stream = read_stream(spark, source, "film_catalog").select(KEY, "exported_at", "title_link")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         carried = None
@@ -186,3 +213,24 @@ def stream_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n_late").cast("long").alias("n_late"),
         F.countDistinct("title_link").alias("n_films"),
     )
+
+
+# Reference SQL (DuckDB dialect): a stream's final result equals the batch answer.
+
+STREAM_NULL_PROFILE_SQL = NULL_PROFILE_SQL
+STREAM_GENRE_TOTALS_SQL = GENRE_TOTALS_SQL
+STREAM_DIRECTOR_COUNTS_SQL = DIRECTOR_COUNTS_SQL
+
+STREAM_BUDGET_MEAN_BY_YEAR_BIN_SQL = f"""
+WITH c AS (SELECT *, {sql_bin("title_year", YEAR_EDGES)} AS year_range FROM ({sql_cleaned()}) c
+           WHERE {sql_bin("imdb_score", SCORE_EDGES)} IS NOT NULL)
+SELECT year_range, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(budget) AS BIGINT) AS n_budget, avg(budget) AS mean_budget
+FROM c WHERE year_range IS NOT NULL GROUP BY year_range"""
+
+STREAM_DAILY_EXPORTS_SQL = """
+WITH o AS (SELECT *, max(exported_at) OVER (ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM film_catalog)
+SELECT CAST(exported_at AS DATE) AS export_day, CAST(count(*) AS BIGINT) AS n_records,
+       CAST(count(*) FILTER (WHERE exported_at < latest - INTERVAL 24 HOURS) AS BIGINT) AS n_late,
+       CAST(count(DISTINCT title_link) AS BIGINT) AS n_films
+FROM o GROUP BY CAST(exported_at AS DATE)"""
