@@ -27,7 +27,7 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "nan", "NaN", "-nan", "No
 
 _FIELD = r'"(?:[^"]|"")*+"|[^,"]*+'
 LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+FIELD_PATTERN = rf",({_FIELD})"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
@@ -53,8 +53,12 @@ def _unquote(f: Column) -> Column:
 
 
 def fields_of(text: Column) -> Column:
-    """Unquoted field texts of a well-formed CSV line; NULL when the quoting is broken."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    """Unquoted field texts of a well-formed CSV line; NULL when the quoting is broken.
+
+    Each match consumes the comma before its field (the line gets one in front), so an
+    empty first field cannot make the scan skip a separator.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.when(text.rlike(LINE_PATTERN), F.transform(raw, _unquote))
 
 

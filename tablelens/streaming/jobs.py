@@ -30,7 +30,7 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of ``table`` (``<table>.parquet`` and ``<table>-*.parquet``) in ``folder``."""
-    schema = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).schema
+    schema = spark.read.parquet(os.path.join(folder, f"{table}*.parquet")).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{table}*.parquet")
