@@ -35,8 +35,10 @@ def code_of(col: Column | str, values: Sequence) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if not values:
         return F.lit(None).cast("int")
-    pos = F.array_position(F.array(*[F.lit(v) for v in values]), c)
-    return F.when(c.isNotNull() & (pos > 0), pos - 1).cast("int")
+    # One literal-map lookup: the input expression is referenced once, so an inlined
+    # upstream expression (such as a bin) is not evaluated again per reference.
+    pairs = [x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]
+    return F.try_element_at(F.create_map(*pairs), c).cast("int")
 
 
 def label_encode(df: DataFrame, cols: Sequence[str], dictionaries: dict[str, list] | None = None) -> tuple[DataFrame, dict[str, list]]:

@@ -81,8 +81,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(df: DataFrame) -> DataFrame:
-    """Rows complete outside gross and budget, with every NaN turned into NULL."""
-    return nan_to_null(complete_except(df, DATA_COLUMNS, MONEY))
+    """Rows complete outside gross and budget, with NaN money turned into NULL.
+
+    The filter already excludes NaN everywhere else, so only the two money columns need
+    the conversion; keeping the projection small keeps the generated code small.
+    """
+    return nan_to_null(complete_except(df, DATA_COLUMNS, MONEY), MONEY)
 
 
 def cleaned_catalog_frame(spark: SparkSession, data_dir: str) -> DataFrame:
