@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.session import checkpoint_root
+from tablelens.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition record number in the low 33 bits
 
@@ -21,16 +21,13 @@ def row_index(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_
     """Add ``name`` = start + number of rows before this one in ``order_by`` order.
 
     The order should be total (end it with a unique key) for the numbering to be
-    reproducible. The sorted, tagged rows are checkpointed to the shared folder, so the
-    partition counts and the final numbering see the same partitions even if an
-    executor is lost in between.
+    reproducible. The sorted rows, tagged with their partition and position, are written
+    once to the shared work folder, so the partition counts and the final numbering see
+    the same tags even if an executor is lost in between.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (
-        df.orderBy(*order_by)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    tagged = materialize(
+        df.orderBy(*order_by).withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()),
+        "row_index",
     )
     sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n")).collect()
     offsets, total = [], start
@@ -76,8 +73,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     """
     from pyspark.sql import Window
 
-    checkpoint_root(df.sparkSession)
-    tagged = df.repartitionByRange(F.col(order_col)).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    tagged = materialize(df.repartitionByRange(F.col(order_col)).withColumn("__pid", F.spark_partition_id()), "running_max")
     maxima = sorted(tagged.groupBy("__pid").agg(F.max(value_col).alias("__m")).collect(), key=lambda r: r["__pid"])
     prefix, best = [], initial
     for row in maxima:

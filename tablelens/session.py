@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     checkpoint_root(spark)
     return os.path.join(root, "tablelens-jobs", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input only once and
+    stores it columnar, so later passes read just the columns they use.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

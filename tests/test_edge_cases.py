@@ -155,15 +155,15 @@ def test_running_max_before(spark):
         best = max(best, v)
 
 
-@pytest.mark.parametrize("accuracy", [10, 10_000])
-def test_exact_quantiles_with_a_hot_group(spark, accuracy):
+@pytest.mark.parametrize("accuracy,limit", [(10, 1_000_000), (10_000, 1_000_000), (10, 50), (10_000, 7)])
+def test_exact_quantiles_with_a_hot_group(spark, accuracy, limit):
     rng = np.random.default_rng(11)
     rows = [("hot", float(v)) for v in rng.integers(0, 50, 6000)]
     rows += [("warm", float(v)) for v in rng.normal(0, 1e6, 700)]
     rows += [("one", 3.5), ("odd", None), ("odd", float("nan")), ("odd", 2.0), ("odd", 2.0), (None, 1.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], accuracy=accuracy).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], accuracy=accuracy, window_limit=limit, buckets=8).collect()}
     assert set(got) == {"hot", "warm", "one", "odd"}
     for g in got:
         values = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
