@@ -84,7 +84,7 @@ def cell_statistics(df: DataFrame, features: Sequence[str], target: str) -> Data
     )
 
 
-def _merge(cells: Sequence[Cell]) -> tuple[int, float, float]:
+def merge_cells(cells: Sequence[Cell]) -> tuple[int, float, float]:
     n, mean, m2 = 0, 0.0, 0.0
     for c in cells:
         if n == 0:
@@ -98,8 +98,8 @@ def _merge(cells: Sequence[Cell]) -> tuple[int, float, float]:
     return n, mean, m2
 
 
-def _grow(cells: list[Cell], n_features: int) -> Node:
-    n, mean, m2 = _merge(cells)
+def grow_tree(cells: list[Cell], n_features: int) -> Node:
+    n, mean, m2 = merge_cells(cells)
     one_value = min(c.lo for c in cells) == max(c.hi for c in cells)
     if len(cells) == 1 or one_value:
         return Node(prediction=cells[0].mean if len(cells) == 1 else mean, n=n)
@@ -111,11 +111,11 @@ def _grow(cells: list[Cell], n_features: int) -> Node:
             t = (a + b) / 2.0
             left = [c for c in cells if c.codes[f] <= t]
             right = [c for c in cells if c.codes[f] > t]
-            sse = _merge(left)[2] + _merge(right)[2]
+            sse = merge_cells(left)[2] + merge_cells(right)[2]
             if best is None or sse < best[0] - tol:
                 best = (sse, f, t, left, right)
     _, f, t, left, right = best
-    return Node(feature=f, threshold=t, left=_grow(left, n_features), right=_grow(right, n_features), n=n)
+    return Node(feature=f, threshold=t, left=grow_tree(left, n_features), right=grow_tree(right, n_features), n=n)
 
 
 def fit_cell_tree(stats: DataFrame, features: Sequence[str]) -> CellTree:
@@ -132,7 +132,7 @@ def fit_cell_tree(stats: DataFrame, features: Sequence[str]) -> CellTree:
     )
     if not cells:
         raise ValueError("no training rows with a known target")
-    return CellTree(list(features), _grow(cells, len(features)), {c.codes for c in cells})
+    return CellTree(list(features), grow_tree(cells, len(features)), {c.codes for c in cells})
 
 
 def tree_predictions(tree: CellTree, code_lists: Sequence[Sequence[int]]) -> list[tuple]:

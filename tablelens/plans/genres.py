@@ -10,6 +10,9 @@ from tablelens.functions.tokens import split_literal
 from tablelens.operators.relational import join_small
 from tablelens.plans.catalog import KEY, TOKEN_SEPARATOR, read_catalog
 from tablelens.sources.tables import read_table
+
+# Most curated genres turned into columns.
+MAX_VOCABULARY = 1000
 from tablelens.plans.catalog import sql_value
 
 
@@ -36,6 +39,32 @@ def _distinct_tokens(df: DataFrame, col: str, *keep: str) -> DataFrame:
     return rows.withColumn("occurrences", F.size(F.filter("__all", lambda x: x == F.col("token")))).drop("__all")
 
 
+def _equals(value: str):
+    return lambda x: x == F.lit(value)
+
+
+def multi_hot(df: DataFrame, col: str, vocabulary: list[str], keep: list[str], other: str = "n_unlisted") -> DataFrame:
+    """One count column per vocabulary token for each row with a list, plus ``other`` for
+    non-empty tokens outside the vocabulary. A map-only pass: no shuffle."""
+    toks = split_literal(col, TOKEN_SEPARATOR)
+    listed = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
+    counts = [F.size(F.filter(toks, _equals(v))).alias(v) for v in vocabulary]
+    rest = F.size(F.filter(toks, lambda x: (x != F.lit("")) & ~F.array_contains(listed, x))).alias(other)
+    return df.where(F.col(col).isNotNull()).select(*keep, *counts, rest)
+
+
+def genre_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film with genres: occurrences of each curated genre (one column each, in
+    vocabulary order) and of unlisted tokens. The curated list is a small reference table,
+    gathered once with a size check."""
+    vocab_df = read_table(spark, data_dir, "genre_vocabulary").where(F.col("genre").isNotNull())
+    rows = vocab_df.select("genre_id", "genre").orderBy("genre_id").limit(MAX_VOCABULARY + 1).collect()
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError("genre vocabulary too large for one column per genre")
+    vocabulary = list(dict.fromkeys(r["genre"] for r in rows))
+    return multi_hot(read_catalog(spark, data_dir), "genres", vocabulary, [KEY])
+
+
 def genre_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre piece of each row with its position."""
     return tokens_long(read_catalog(spark, data_dir), "genres")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.encode import code_of
-from tablelens.operators.tree import Cell, CellTree, _grow, _merge, tree_predictions
+from tablelens.operators.tree import Cell, CellTree, grow_tree, merge_cells, tree_predictions
 from tablelens.plans.catalog import DATA_SCHEMA, YEAR_EDGES, as_of_year_col, cleaned, score_bin, score_class, year_bin
 
 # Numeric data columns kept as features, in table order (budget enters as budget_x).
@@ -128,11 +128,11 @@ def fit_preparation(df: DataFrame, year_edges: Sequence[float] = YEAR_EDGES, as_
     cells = []
     for codes in sorted(parts):
         group = sorted(parts[codes], key=lambda c: (c.mean, c.n))
-        n, mean, m2 = _merge(group)
+        n, mean, m2 = merge_cells(group)
         cells.append(Cell(codes, n, mean, m2, min(c.lo for c in group), max(c.hi for c in group)))
     if not cells:
         raise ValueError("no cleaned rows with a known gross to fit the tree")
-    tree = CellTree(["imdb_score_bin", "year_range"], _grow(cells, 2), {c.codes for c in cells})
+    tree = CellTree(["imdb_score_bin", "year_range"], grow_tree(cells, 2), {c.codes for c in cells})
     preds = tree_predictions(tree, [range(len(score_codes)), range(len(year_codes))])
     return PreparedFit(
         year_edges=list(year_edges),

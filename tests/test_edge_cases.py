@@ -170,3 +170,23 @@ def test_exact_quantiles_with_a_hot_group(spark, accuracy, limit):
         assert got[g]["n"] == len(values)
         for i, p in enumerate(probs):
             assert got[g][f"q{i}"] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-9)
+
+
+def test_genre_multi_hot_matches_token_counts(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from tablelens.plans.genres import genre_multi_hot
+
+    folder = os.path.join(data_root, "odd")
+    vocab = pd.read_parquet(os.path.join(folder, "genre_vocabulary.parquet")).sort_values("genre_id")["genre"].tolist()
+    raw = pd.read_parquet(os.path.join(folder, "film_catalog.parquet"))
+    raw = raw[raw["genres"].notna()]
+    got = genre_multi_hot(spark, folder).toPandas().set_index("record_id")
+    assert len(got) == len(raw)
+    for rid, text in zip(raw["record_id"], raw["genres"]):
+        pieces = text.split("|")
+        for g in vocab:
+            assert got.loc[rid, g] == pieces.count(g)
+        assert got.loc[rid, "n_unlisted"] == sum(1 for p in pieces if p and p not in vocab)
