@@ -42,7 +42,7 @@ def prepare_and_write(
 ) -> tuple[DataFrame, PreparedFit]:
     """Fit (unless given) and apply the preparation, write the features, read them back."""
     fit = fit or fit_preparation(df, year_edges, as_of_year, with_pc_imdb)
-    apply_preparation(df, fit, keys).write.mode("overwrite").parquet(folder)
+    apply_preparation(df, fit, keys).write.parquet(folder)
     return spark.read.parquet(folder), fit
 
 
@@ -80,7 +80,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_rows(table: DataFrame, model: PcaModel, keys: Sequence[str], folder: str, k: int = PROJECTION_COMPONENTS) -> DataFrame:
     """Write the rows' component scores (with score_class) to ``folder`` and read them back."""
     spark = table.sparkSession
-    model.project(table, k, keep=list(keys) + ["score_class"]).write.mode("overwrite").parquet(folder)
+    model.project(table, k, keep=list(keys) + ["score_class"]).write.parquet(folder)
     out = spark.read.parquet(folder)
     return out.select(*keys, *[f"pc{i + 1}" for i in range(k)], "score_class")
 
@@ -155,8 +155,8 @@ def csv_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_projection(spark: SparkSession, fit: PreparedFit, model: PcaModel, folder: str) -> None:
     """Store a fitted preparation and projection as two JSON text records."""
-    spark.createDataFrame([(fit.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{folder}/preparation")
-    spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{folder}/pca")
+    spark.createDataFrame([(fit.to_json(),)], "value string").coalesce(1).write.text(f"{folder}/preparation")
+    spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.text(f"{folder}/pca")
 
 
 def load_projection(spark: SparkSession, folder: str) -> tuple[PreparedFit, PcaModel]:

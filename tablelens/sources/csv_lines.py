@@ -143,7 +143,7 @@ def write_parse(parsed: DataFrame, schema: StructType, folder: str, file_col: st
         "__row",
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(folder)
+    out.write.partitionBy("status").parquet(folder)
     spark = parsed.sparkSession
     loaded = spark.read.parquet(folder).where(F.col("status") == "loaded")
     rows = loaded.select(file_col, line_no_col, *[F.col(f"__row.{f.name}").alias(f.name) for f in schema.fields])

@@ -3,7 +3,8 @@
 Each job reads a folder of Parquet files as a stream, keeps its progress and state in a
 checkpoint folder and writes through ``foreachBatch`` sinks that are idempotent per batch
 id: a batch replayed after a failure overwrites exactly what it wrote before, so restarts
-neither lose nor repeat rows. The registered jobs run with ``availableNow``: they process
+neither lose nor repeat rows. The output ``folder`` given to a job is dedicated to that
+stream: the job owns everything below it (progress, state and results). The registered jobs run with ``availableNow``: they process
 every file present and stop; the same code runs continuously with another trigger.
 """
 

@@ -68,33 +68,57 @@ def predict(tree, codes):
     return tree[1]
 
 
-def prepared(pdf: pd.DataFrame, year_edges, as_of_year=None, with_pc_imdb=False) -> pd.DataFrame:
-    as_of = as_of_year or datetime.date.today().year
+def _binned(pdf: pd.DataFrame, year_edges) -> pd.DataFrame:
     c = cleaned(pdf)
     c["y"] = [right_bin(v, year_edges) for v in c["title_year"]]
     c["s"] = [right_bin(v, SCORE_EDGES) for v in c["imdb_score"]]
     c["k"] = [right_bin(v, CLASS_EDGES) for v in c["imdb_score"]]
-    c = c[c["s"].notna()].copy()
-    if with_pc_imdb:
-        pc_codes = sorted(set(int(v) for v in c["k"]))
-        c["pc_imdb"] = [pc_codes.index(int(v)) for v in c["k"]]
+    return c[c["s"].notna()].copy()
+
+
+def prep_fit(pdf: pd.DataFrame, year_edges, with_pc_imdb=False) -> dict:
+    """Year-bin budget means, bin dictionaries and the gross tree, fitted on ``pdf``."""
+    c = _binned(pdf, year_edges)
+    pc_codes = sorted(set(int(v) for v in c["k"])) if with_pc_imdb else None
+    c = c[c["y"].notna()]
+    means = c.groupby("y")["budget"].mean().to_dict()
+    codes = {col: sorted(set(int(v) for v in c[col])) for col in ("y", "s", "k")}
+    train = [
+        (codes["s"].index(int(s)), codes["y"].index(int(y)), float(g))
+        for s, y, g in zip(c["s"], c["y"], c["gross"])
+        if not pd.isna(g)
+    ]
+    return {"edges": year_edges, "means": means, "codes": codes, "pc": pc_codes, "tree": grow(train)}
+
+
+def prep_apply(pdf: pd.DataFrame, fit: dict, keys=("record_id",), as_of_year=None) -> pd.DataFrame:
+    as_of = as_of_year or datetime.date.today().year
+    c = _binned(pdf, fit["edges"])
+    if fit["pc"] is not None:
+        c["pc_imdb"] = [fit["pc"].index(int(v)) if int(v) in fit["pc"] else None for v in c["k"]]
     c = c[c["y"].notna()].copy()
-    means = c.groupby("y")["budget"].mean()
-    c["budget_y"] = [means.get(v) for v in c["y"]]
+    c["budget_y"] = [fit["means"].get(v) for v in c["y"]]
+    c["budget_y"] = c["budget_y"].astype(float)
     c["budget_x"] = c["budget"].where(c["budget"].notna(), c["budget_y"])
     for col, out in (("y", "year_range"), ("s", "imdb_score_bin"), ("k", "score_class")):
-        codes = sorted(set(int(v) for v in c[col]))
-        c[out] = [codes.index(int(v)) for v in c[col]]
-    train = [(int(s), int(y), float(g)) for s, y, g in zip(c["imdb_score_bin"], c["year_range"], c["gross"]) if not pd.isna(g)]
-    tree = grow(train)
-    c["gross"] = [g if not pd.isna(g) else predict(tree, (int(s), int(y))) for s, y, g in zip(c["imdb_score_bin"], c["year_range"], c["gross"])]
+        c[out] = [fit["codes"][col].index(int(v)) if int(v) in fit["codes"][col] else None for v in c[col]]
+    c = c[c["year_range"].notna() & c["imdb_score_bin"].notna() & c["score_class"].notna()].copy()
+    for col in ("year_range", "imdb_score_bin", "score_class"):
+        c[col] = c[col].astype(int)
+    c["gross"] = [
+        g if not pd.isna(g) else predict(fit["tree"], (int(s), int(y))) for s, y, g in zip(c["imdb_score_bin"], c["year_range"], c["gross"])
+    ]
     c = c[c["budget_x"].notna()].copy()
     c["age"] = float(as_of) - c["title_year"]
-    cols = ["record_id"] + NUMERIC + ["budget_x", "budget_y", "year_range", "imdb_score_bin", "age"]
-    cols += ["pc_imdb"] if with_pc_imdb else []
+    cols = list(keys) + NUMERIC + ["budget_x", "budget_y", "year_range", "imdb_score_bin", "age"]
+    cols += ["pc_imdb"] if fit["pc"] is not None else []
     return c[cols + ["score_class"]].reset_index(drop=True)
 
 
+def prepared(pdf: pd.DataFrame, year_edges, as_of_year=None, with_pc_imdb=False, keys=("record_id",)) -> pd.DataFrame:
+    return prep_apply(pdf, prep_fit(pdf, year_edges, with_pc_imdb), keys, as_of_year)
+
+
 def tree_of(pdf: pd.DataFrame, year_edges):
     c = cleaned(pdf)
     c["y"] = [right_bin(v, year_edges) for v in c["title_year"]]
@@ -124,3 +148,14 @@ def pca(x: np.ndarray, names: list[str]):
         if v[first] < 0:
             vectors[:, i] = -v
     return z, values, vectors, z @ vectors
+
+
+def pca_fit(x: np.ndarray, names: list[str]):
+    """Means, population deviations and sign-ruled components of ``x``."""
+    _, values, vectors, _ = pca(x, names)
+    return x.mean(axis=0), x.std(axis=0), vectors
+
+
+def pca_scores(x: np.ndarray, mean, std, vectors, k: int) -> np.ndarray:
+    z = np.where(std > 0, (x - mean) / np.where(std > 0, std, 1.0), 0.0)
+    return z @ vectors[:, :k]
