@@ -175,12 +175,14 @@ def infer_column_types(
     Over data lines with the header's field count, ignoring missing tokens: 'bigint' if
     every field is an optional minus and digits, else 'double' if every field is a
     decimal number (optionally with an exponent), else 'string'; a column with no
-    present field is 'double'. One aggregation job over the lines.
+    present field is 'double'. One map-side aggregation over the lines.
     """
     names = header_names(lines, file_col, line_no_col, text_col)
     n = len(names)
-    data = clean_lines(lines, file_col, line_no_col, text_col).where(F.col(line_no_col) != 1)
-    fields = data.select(fields_of(F.col(text_col)).alias("__f")).where(F.col("__f").isNotNull() & (F.size("__f") == n))
+    # A repeated line cannot change the verdicts, so no deduplication (and no shuffle) is needed.
+    text = F.regexp_replace(F.col(text_col), "\r$", "")
+    data = lines.where((F.col(line_no_col) != 1) & (F.length(text) > 0))
+    fields = data.select(fields_of(text).alias("__f")).where(F.col("__f").isNotNull() & (F.size("__f") == n))
     aggs = []
     for i in range(n):
         f = _null_token(F.try_element_at(F.col("__f"), F.lit(i + 1)), null_tokens)
