@@ -179,7 +179,7 @@ def infer_column_types(
     """
     names = header_names(lines, file_col, line_no_col, text_col)
     n = len(names)
-    # A repeated line cannot change the verdicts, so no deduplication (and no shuffle) is needed.
+    # A repeated line cannot change the inferred types, so no deduplication (and no shuffle) is needed.
     text = F.regexp_replace(F.col(text_col), "\r$", "")
     data = lines.where((F.col(line_no_col) != 1) & (F.length(text) > 0))
     fields = data.select(fields_of(text).alias("__f")).where(F.col("__f").isNotNull() & (F.size("__f") == n))

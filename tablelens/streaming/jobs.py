@@ -213,7 +213,7 @@ def run_daily_exports(spark: SparkSession, source: str, folder: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect): a stream's final result equals the batch answer.
+# Checking SQL (DuckDB dialect): a stream's final result equals the batch answer.
 
 STREAM_NULL_PROFILE_SQL = NULL_PROFILE_SQL
 STREAM_GENRE_TOTALS_SQL = GENRE_TOTALS_SQL
