@@ -15,6 +15,7 @@ from tablelens.operators.quantiles import quantile_bin, quantile_edges
 from tablelens.plans.catalog import (
     CLASS_EDGES,
     KEY,
+    SCORE_EDGES,
     YEAR_EDGES,
     YEAR_EDGES_WIDE,
     as_of_year_col,
@@ -22,10 +23,13 @@ from tablelens.plans.catalog import (
     read_catalog,
     score_bin,
     score_class,
+    sql_bin,
+    sql_cleaned,
+    sql_edge,
+    sql_value,
     year_bin,
 )
 from tablelens.sources.tables import read_table
-from tablelens.plans.catalog import SCORE_EDGES, sql_bin, sql_cleaned, sql_edge, sql_value
 
 
 def year_range_bins(spark: SparkSession, data_dir: str) -> DataFrame:

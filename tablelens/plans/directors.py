@@ -10,9 +10,24 @@ from tablelens.functions.missing import nan_to_null
 from tablelens.operators.ordering import rank_by, top_k
 from tablelens.operators.quantiles import box_stats
 from tablelens.operators.relational import filter_in, join_small
-from tablelens.plans.catalog import KEY, TOP_DIRECTORS, YEAR_EDGES_WIDE, as_of_year_col, read_catalog, scored_cleaned
+from tablelens.plans.catalog import (
+    KEY,
+    SCORE_EDGES,
+    TOP_DIRECTORS,
+    YEAR_EDGES,
+    YEAR_EDGES_WIDE,
+    as_of_year_col,
+    cleaned,
+    read_catalog,
+    score_bin,
+    scored_cleaned,
+    sql_bin,
+    sql_box,
+    sql_cleaned,
+    sql_value,
+    year_bin,
+)
 from tablelens.sources.tables import read_table
-from tablelens.plans.catalog import SCORE_EDGES, YEAR_EDGES_WIDE, sql_bin, sql_box, sql_cleaned, sql_value
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +74,19 @@ def top_director_score_boxes(spark: SparkSession, data_dir: str, k: int = TOP_DI
     return out.select("rank", "director_name", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
+def director_group_profile_by_year_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five-year release bin (1925..2020) and director: films, mean director likes and
+    total score of cleaned rows with a score in (1, 10]. Shows how the busiest directors
+    spread over periods; one hash aggregation with map-side partial sums, so a director
+    holding a large share of the rows is merged per partition before the shuffle."""
+    df = cleaned(read_catalog(spark, data_dir)).where(score_bin().isNotNull()).withColumn("year_range", year_bin(YEAR_EDGES))
+    return df.where(F.col("year_range").isNotNull()).groupBy("year_range", "director_name").agg(
+        F.count(F.lit(1)).alias("n_films"),
+        F.avg("director_facebook_likes").alias("mean_director_likes"),
+        F.sum("imdb_score").alias("total_score"),
+    )
+
+
 def watchlist_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue films whose director is on the editors' watchlist (exact names)."""
     df = nan_to_null(read_catalog(spark, data_dir), ["imdb_score"])
@@ -98,3 +126,10 @@ SELECT CAST(t.rank AS INTEGER) AS rank, b.* FROM b JOIN t USING (director_name)"
 WATCHLIST_FILMS_SQL = f"""
 SELECT record_id, director_name, movie_title, {sql_value('imdb_score')} AS imdb_score FROM film_catalog
 WHERE director_name IN (SELECT director_name FROM director_watchlist WHERE director_name IS NOT NULL)"""
+
+DIRECTOR_GROUP_PROFILE_BY_YEAR_BIN_SQL = f"""
+WITH c AS (SELECT *, {sql_bin('title_year', YEAR_EDGES)} AS year_range FROM ({sql_cleaned()}) c
+           WHERE {sql_bin('imdb_score', SCORE_EDGES)} IS NOT NULL)
+SELECT year_range, director_name, CAST(count(*) AS BIGINT) AS n_films, avg(director_facebook_likes) AS mean_director_likes,
+       sum(imdb_score) AS total_score
+FROM c WHERE year_range IS NOT NULL GROUP BY year_range, director_name"""

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators.quantiles import box_stats
-from tablelens.plans.catalog import SCORE_EDGES, cleaned, read_catalog, score_bin
+from tablelens.plans.catalog import (
+    SCORE_EDGES,
+    cleaned,
+    read_catalog,
+    score_bin,
+    sql_bin,
+    sql_box,
+    sql_cleaned,
+)
 from tablelens.sources.tables import read_table
-from tablelens.plans.catalog import sql_bin, sql_box, sql_cleaned
 
 N_SCORE_BINS = len(SCORE_EDGES) - 1
 

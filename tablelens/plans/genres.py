@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tablelens.functions.missing import nan_to_null
 from tablelens.functions.tokens import split_literal
 from tablelens.operators.relational import join_small
-from tablelens.plans.catalog import KEY, TOKEN_SEPARATOR, read_catalog
+from tablelens.plans.catalog import (
+    KEY,
+    TOKEN_SEPARATOR,
+    read_catalog,
+    sql_value,
+)
 from tablelens.sources.tables import read_table
 
 # Most curated genres turned into columns.
 MAX_VOCABULARY = 1000
-from tablelens.plans.catalog import sql_value
 
 
 def tokens_long(df: DataFrame, col: str, key: str = KEY) -> DataFrame:

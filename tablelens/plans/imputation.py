@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.encode import code_of
 from tablelens.operators.impute import group_mean_fill
-from tablelens.plans.catalog import KEY, YEAR_EDGES, cleaned, read_catalog, score_bin, year_bin
+from tablelens.plans.catalog import (
+    KEY,
+    SCORE_EDGES,
+    YEAR_EDGES,
+    cleaned,
+    read_catalog,
+    score_bin,
+    sql_bin,
+    sql_cleaned,
+    year_bin,
+)
 from tablelens.plans.preparer import _CELL_KEY, fit_preparation
-from tablelens.plans.catalog import SCORE_EDGES, sql_bin, sql_cleaned
 
 N_YEAR_BINS = len(YEAR_EDGES) - 1
 

@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from tablelens.functions.missing import nan_to_null
+from tablelens.functions.missing import is_missing, nan_to_null
 from tablelens.operators import profile
 from tablelens.operators.clean import min_present, numeric_columns
 from tablelens.operators.ordering import row_index
-from tablelens.plans.catalog import DATA_COLUMNS, KEY, MIN_PRESENT, MONEY, MONOCHROME, cleaned, read_catalog
+from tablelens.plans.catalog import (
+    DATA_COLUMNS,
+    DATA_SCHEMA,
+    KEY,
+    MIN_PRESENT,
+    MONEY,
+    MONOCHROME,
+    cleaned,
+    read_catalog,
+    sql_cleaned,
+    sql_missing,
+    sql_value,
+)
 from tablelens.session import job_folder
-from tablelens.plans.catalog import DATA_SCHEMA, sql_cleaned, sql_missing, sql_value
 
 
 def catalog_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +36,29 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_profile(read_catalog(spark, data_dir))
 
 
+def null_profile_by_export_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and present values per column and export day, to spot exports that break a
+    column. One aggregation grouped by day (a bounded number of groups per year), then
+    reshaped to one row per (day, column)."""
+    df = read_catalog(spark, data_dir)
+    cols = df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    day = F.to_date("exported_at").alias("export_day")
+    per_day = df.groupBy(day).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(is_missing(c, types[c])).alias(f"__m{i}") for i, c in enumerate(cols)]
+    )
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(i + 1).cast("int").alias("position"),
+            F.col(f"__m{i}").alias("n_missing"),
+            (F.col("__n") - F.col(f"__m{i}")).alias("n_present"),
+        )
+        for i, c in enumerate(cols)
+    ]
+    return per_day.select("export_day", F.explode(F.array(*structs)).alias("r")).select("export_day", "r.*")
+
+
 def incomplete_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with any missing data value, with one outside gross and budget, and with both."""
     return profile.incomplete_counts(read_catalog(spark, data_dir), DATA_COLUMNS, MONEY)
@@ -206,3 +240,11 @@ DIRECTOR_HEAVY_HITTERS_SQL = """
 WITH d AS (SELECT director_name FROM film_catalog WHERE director_name IS NOT NULL)
 SELECT director_name, CAST(count(*) AS BIGINT) AS n_estimate FROM d GROUP BY director_name
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM d)"""
+
+NULL_PROFILE_BY_EXPORT_DAY_SQL = " UNION ALL ".join(
+    f"SELECT CAST(exported_at AS DATE) AS export_day, '{c}' AS column_name, {i + 1} AS position, "
+    f"CAST(count(*) FILTER (WHERE {sql_missing(c) if c in DATA_COLUMNS else f'{c} IS NULL'}) AS BIGINT) AS n_missing, "
+    f"CAST(count(*) FILTER (WHERE NOT {sql_missing(c) if c in DATA_COLUMNS else f'{c} IS NULL'}) AS BIGINT) AS n_present "
+    f"FROM film_catalog GROUP BY CAST(exported_at AS DATE)"
+    for i, c in enumerate(["record_id", "exported_at"] + list(DATA_COLUMNS))
+)

@@ -38,6 +38,8 @@ CASES = {
     "catalog_head": (profiling.catalog_head, profiling.CATALOG_HEAD_SQL),
     "director_heavy_hitters": (profiling.director_heavy_hitters, profiling.DIRECTOR_HEAVY_HITTERS_SQL),
     "director_profile": (directors.director_profile, directors.DIRECTOR_PROFILE_SQL),
+    "director_group_profile_by_year_bin": (directors.director_group_profile_by_year_bin, directors.DIRECTOR_GROUP_PROFILE_BY_YEAR_BIN_SQL),
+    "null_profile_by_export_day": (profiling.null_profile_by_export_day, profiling.NULL_PROFILE_BY_EXPORT_DAY_SQL),
     "top_directors": (directors.top_directors, directors.TOP_DIRECTORS_SQL),
     "directors_by_total_score": (directors.directors_by_total_score, directors.DIRECTORS_BY_TOTAL_SCORE_SQL),
     "top_director_score_boxes": (directors.top_director_score_boxes, directors.TOP_DIRECTOR_SCORE_BOXES_SQL),
