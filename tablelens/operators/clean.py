@@ -54,3 +54,10 @@ def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str
     """Keep the listed columns, or drop the listed ones."""
     out = df.select(*keep) if keep is not None else df
     return out.drop(*drop) if drop else out
+
+
+def split_on_null(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``col`` is known, and rows whose ``col`` is missing (NULL, or NaN in floats)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    missing = is_missing(col, types[col])
+    return df.where(~missing), df.where(missing)

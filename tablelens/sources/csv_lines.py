@@ -20,7 +20,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
+
+from tablelens.session import materialize
 
 # Field texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "nan", "NaN", "-nan", "None", "#N/A")
@@ -202,3 +204,69 @@ def infer_column_types(
         )
         structs.append(F.struct(F.lit(i + 1).cast("int").alias("position"), F.lit(name).alias("column_name"), kind.alias("inferred_type")))
     return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+def read_csv_files(
+    spark,
+    path: str,
+    schema: StructType | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> CsvParse:
+    """Read headed CSV files from storage with the same rules as the lines parser.
+
+    Spark's CSV reader splits the files in parallel (double-quote quoting, doubled quotes
+    inside, leading blanks kept) and reads every field as text; missing-value tokens then
+    become NULL. With ``schema`` each field must parse as its column's type; without it the
+    types are inferred in one aggregation (bigint, else double, else string). Records the
+    reader cannot split into the header's fields, or with unparseable numbers, go to the
+    quarantine with the file name and a reason.
+    """
+    corrupt = "__corrupt"
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    text_schema = StructType([StructField(c, StringType()) for c in header] + [StructField(corrupt, StringType())])
+    raw = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", corrupt)
+        .schema(text_schema)
+        .csv(path)
+        .withColumn("file_name", F.input_file_name())
+    )
+    # The reader only recognises a wrong field count when it parses every column, and
+    # Spark prunes unused CSV columns per query; so the text records are read once, in
+    # full, and written to the shared work folder before they are typed and split.
+    raw = materialize(raw, "csv_files")
+    fields = {c: _null_token(F.col(c), null_tokens) for c in header}
+    if schema is None:
+        aggs = []
+        for i, c in enumerate(header):
+            f = fields[c]
+            aggs += [
+                F.count(f).alias(f"c{i}"),
+                F.count_if(f.isNotNull() & ~f.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
+                F.count_if(f.isNotNull() & ~f.rlike(DECIMAL_PATTERN)).alias(f"d{i}"),
+            ]
+        row = raw.where(F.col(corrupt).isNull()).agg(*aggs).first()
+        types = []
+        for i, c in enumerate(header):
+            if row[f"c{i}"] == 0 or (row[f"i{i}"] != 0 and row[f"d{i}"] == 0):
+                types.append(StructField(c, DoubleType()))
+            elif row[f"i{i}"] == 0:
+                types.append(StructField(c, LongType()))
+            else:
+                types.append(StructField(c, StringType()))
+        schema = StructType(types)
+    values, checks = [], []
+    for field in schema.fields:
+        value, ok = _typed(fields[field.name], field.dataType)
+        values.append(value.alias(field.name))
+        checks.append(F.when(~ok, F.lit(field.name)))
+    bad_cols = F.array_compact(F.array(*checks))
+    reason = F.when(F.col(corrupt).isNotNull(), F.lit("malformed record")).when(
+        F.size(bad_cols) > 0, F.concat(F.lit("unparseable number in "), F.array_join(bad_cols, ","))
+    )
+    parsed = raw.select("file_name", F.col(corrupt).alias("line"), reason.alias("reason"), F.struct(*values).alias("__row"))
+    rows = parsed.where(F.col("reason").isNull()).select("file_name", *[F.col(f"__row.{f.name}").alias(f.name) for f in schema.fields])
+    quarantine = parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+    return CsvParse(rows, quarantine)

@@ -144,3 +144,46 @@ def test_csv_rules_on_handmade_lines(spark):
     assert set(reasons) == {5, 6, 7}
     types = {r["column_name"]: r["inferred_type"] for r in infer_column_types(lines).collect()}
     assert types == {"a": "string", "b": "string", "c": "string"}
+
+
+def test_csv_files_match_the_lines_parser(spark, data_root, scratch):
+    """Export lines written back as real CSV files read the same as the lines parser."""
+    folder = os.path.join(data_root, "sf0.001")
+    lines = pd.read_parquet(os.path.join(folder, "catalog_csv_lines.parquet")).drop_duplicates(["file_name", "line_no"])
+    lines = lines.sort_values(["file_name", "line_no"])
+    good, _ = brute_parse(lines)
+    kept_files = []
+    for name, part in lines.groupby("file_name"):
+        texts = [t[:-1] if t.endswith("\r") else t for t in part["line"]]
+        # Only files whose lines are all well-formed and non-empty, so line numbers map 1:1 to records.
+        body = [(no, t) for no, t in zip(part["line_no"], texts) if no != 1]
+        if all((name, no) in good for no, _ in body):
+            with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="\n") as fh:
+                fh.write("\n".join(texts) + "\n")
+            kept_files.append(name)
+    assert kept_files
+    from tablelens.sources.csv_lines import read_csv_files
+
+    parsed = read_csv_files(spark, scratch, DATA_SCHEMA)
+    def order(row):
+        return tuple((x is None, str(x)) for x in row)
+
+    got = sorted((tuple(r)[1:] for r in parsed.rows.collect()), key=order)
+    want = sorted((v for (f, _), v in good.items() if f in kept_files), key=order)
+    assert got == want
+    assert parsed.quarantine.count() == 0
+
+
+def test_csv_files_quarantine_and_inference(spark, scratch):
+    # Made-up CSV content for the test: a numeric column with a missing token, a quoted
+    # field with a comma and doubled quotes, and one record with an extra field.
+    path = os.path.join(scratch, "t.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('a,b,c\nNA, B,"x ""y"", z"\n1,C,w\n2,D,v,extra\n')
+    from tablelens.sources.csv_lines import read_csv_files
+
+    parsed = read_csv_files(spark, path)
+    rows = {r["b"]: (r["a"], r["c"]) for r in parsed.rows.collect()}
+    assert rows == {" B": (None, 'x "y", z'), "C": (1, "w")}
+    assert parsed.rows.schema["a"].dataType.typeName() == "long"
+    assert [r["reason"] for r in parsed.quarantine.collect()] == ["malformed record"]
