@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.missing import nan_to_null
 from tablelens.operators.ordering import rank_by, top_k
 from tablelens.operators.quantiles import box_stats
-from tablelens.operators.relational import filter_in, join_small
+from tablelens.operators.relational import filter_in
 from tablelens.plans.catalog import (
     KEY,
     SCORE_EDGES,
@@ -30,6 +30,12 @@ from tablelens.plans.catalog import (
 from tablelens.sources.tables import read_table
 
 
+BOX_SCHEMA = (
+    "rank int, director_name string, n bigint, q1 double, median double, q3 double, "
+    "whisker_lo double, whisker_hi double, n_outliers bigint"
+)
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_cleaned(spark, data_dir, YEAR_EDGES_WIDE)
 
@@ -67,10 +73,14 @@ def directors_by_total_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_director_score_boxes(spark: SparkSession, data_dir: str, k: int = TOP_DIRECTORS) -> DataFrame:
     """Box-plot statistics of the score for the k directors with most cleaned films."""
     rows = _rows(spark, data_dir)
-    top = top_directors(spark, data_dir, k)
-    films = join_small(rows, top.select("director_name"), on="director_name", how="left_semi", max_rows=k)
+    # The top list is at most k rows: gathered once, it becomes a literal filter and rank map.
+    top = [(r["rank"], r["director_name"]) for r in top_directors(spark, data_dir, k).collect()]
+    if not top:
+        return spark.createDataFrame([], BOX_SCHEMA)
+    films = rows.where(F.col("director_name").isin([name for _, name in top]))
     boxes = box_stats(films, "imdb_score", by=["director_name"], max_groups=k)
-    out = join_small(boxes, top.select("director_name", "rank"), on="director_name", max_rows=k)
+    ranks = F.create_map(*[x for rank, name in top for x in (F.lit(name), F.lit(rank))])
+    out = boxes.withColumn("rank", F.try_element_at(ranks, F.col("director_name")).cast("int"))
     return out.select("rank", "director_name", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 

@@ -190,3 +190,12 @@ def test_genre_multi_hot_matches_token_counts(spark, data_root):
         for g in vocab:
             assert got.loc[rid, g] == pieces.count(g)
         assert got.loc[rid, "n_unlisted"] == sum(1 for p in pieces if p and p not in vocab)
+
+
+def test_split_on_null_treats_nan_as_missing(spark):
+    from tablelens.operators.clean import split_on_null
+
+    df = spark.createDataFrame([(1, 2.0), (2, None), (3, float("nan"))], "i int, y double")
+    known, missing = split_on_null(df, "y")
+    assert [r["i"] for r in known.collect()] == [1]
+    assert sorted(r["i"] for r in missing.collect()) == [2, 3]
