@@ -104,7 +104,11 @@ def exact_quantiles(
         a = F.col("__min") if lows[i] == 0.0 else F.col("__sk")[levels.index(lows[i])]
         b = F.col("__max") if highs[i] == 1.0 else F.col("__sk")[levels.index(highs[i])]
         cols += [k.cast("long").alias(f"__k{t}"), a.alias(f"__a{t}"), b.alias(f"__b{t}")]
-    stats = stats.select(*keys, "n", "__min", "__max", *cols)
+    # One row per group: written once and counted once, so the joins below broadcast it
+    # under a known bound instead of recomputing the sketches to size it.
+    stats = materialize(stats.select(*keys, "n", "__min", "__max", *cols), "quantile_stats")
+    if max_groups is None:
+        max_groups = stats.count()
 
     v = F.col("__v")
     joined = join_small(data, stats, on=keys, max_rows=max_groups)
@@ -272,6 +276,11 @@ def box_stats(
         qs = exact_quantiles(df, value, [0.25, 0.5, 0.75], by, accuracy=accuracy, max_groups=max_groups, data=data)
     else:
         qs = approx_quantiles(df, value, [0.25, 0.5, 0.75], by, accuracy=accuracy, data=data)
+    # The quartiles are one row per group: materialised once, they are counted and joined
+    # without running the quantile passes again.
+    qs = materialize(qs, "box_quartiles")
+    if max_groups is None:
+        max_groups = qs.count()
     if not by:
         qs = qs.withColumn("__g", F.lit(0))
         max_groups = 1
