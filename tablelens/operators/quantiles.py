@@ -104,10 +104,11 @@ def exact_quantiles(
         a = F.col("__min") if lows[i] == 0.0 else F.col("__sk")[levels.index(lows[i])]
         b = F.col("__max") if highs[i] == 1.0 else F.col("__sk")[levels.index(highs[i])]
         cols += [k.cast("long").alias(f"__k{t}"), a.alias(f"__a{t}"), b.alias(f"__b{t}")]
-    # One row per group: written once and counted once, so the joins below broadcast it
-    # under a known bound instead of recomputing the sketches to size it.
-    stats = materialize(stats.select(*keys, "n", "__min", "__max", *cols), "quantile_stats")
+    stats = stats.select(*keys, "n", "__min", "__max", *cols)
     if max_groups is None:
+        # One row per group: written once and counted once, so the joins below broadcast
+        # it under a known bound instead of recomputing the sketches to size it.
+        stats = materialize(stats, "quantile_stats")
         max_groups = stats.count()
 
     v = F.col("__v")
