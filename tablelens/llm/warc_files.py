@@ -182,7 +182,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
             if rows:
                 yield batch(rows)
 
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(read, schema)
+    return ranges.repartitionByRange(max(1, ranges.count()), "path", "start").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ BLOCK_BYTES = 1 << 18
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -31,8 +31,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_BYTE_VALUE[WHITE] = 0
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUE[WHITE] = 0
 
 
 def _powers(base: int, size: int) -> np.ndarray:
@@ -53,6 +53,7 @@ class Words:
     first: int
     offsets: np.ndarray
     hashes: np.ndarray
+    endings: np.ndarray  # hashes of the last two bytes
 
     @property
     def counts(self) -> np.ndarray:
@@ -77,29 +78,37 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         low = high
 
 
+def run_starts(inside: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where runs of inside bytes start; a run never continues from one row into the next."""
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = rows[:-1][rows[:-1] < inside.size]
+    begins[edges] = inside[edges]
+    return np.flatnonzero(begins)
+
+
+def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the byte values from each start to the next; values of 0 at the end don't count."""
+    if not starts.size:
+        return np.zeros(0, np.uint64)
+    short = values.size <= _POWERS["up"].size
+    up = _POWERS["up"][: values.size] if short else _powers(_BASE, values.size)
+    down = _POWERS["down"] if short else _powers(_INVERSE, values.size)
+    return mix(np.add.reduceat(values * up, starts) * down[starts])
+
+
 def hashed_words(texts: pa.Array) -> Iterator[Words]:
     """The word hashes of each row, block by block in row order; rows without words are included."""
     data, offsets = text_bytes(texts)
     for low, high in blocks(offsets):
-        part = _LOWER[data[offsets[low] : offsets[high]]]
+        part = LOWER[data[offsets[low] : offsets[high]]]
         rows = offsets[low : high + 1] - offsets[low]
-        if not part.size:
-            yield Words(low, np.zeros(high - low + 1, np.int64), np.zeros(0, np.uint64))
-            continue
-        inside = ~WHITE[part]
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
-        edges = rows[:-1][rows[:-1] < part.size]
-        begins[edges] = inside[edges]  # a row's first word never continues the row before
-        starts = np.flatnonzero(begins)
-        if starts.size:
-            short = part.size <= _POWERS["up"].size
-            up = _POWERS["up"][: part.size] if short else _powers(_BASE, part.size)
-            down = _POWERS["down"] if short else _powers(_INVERSE, part.size)
-            hashes = mix(np.add.reduceat(_BYTE_VALUE[part] * up, starts) * down[starts])
-        else:
-            hashes = np.zeros(0, np.uint64)
-        yield Words(low, np.searchsorted(starts, rows), hashes)
+        starts = run_starts(~WHITE[part], rows)
+        stops = run_starts(~WHITE[part][::-1], part.size - rows[::-1])
+        last = part.size - 1 - stops[::-1]
+        before = np.where(last > starts, part[np.maximum(last - 1, 0)], 0).astype(np.uint64)
+        endings = mix(before * np.uint64(256) + part[last])
+        yield Words(low, np.searchsorted(starts, rows), hash_runs(BYTE_VALUE[part], starts), endings)
 
 
 @dataclass
@@ -142,11 +151,5 @@ def hashed_pieces(data: np.ndarray, offsets: np.ndarray, limit: int = 8 * BLOCK_
         cuts[-1] = False
         starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], part.size)[: starts.size]
-        short = part.size <= _POWERS["up"].size
-        if starts.size:
-            up = _POWERS["up"][: part.size] if short else _powers(_BASE, part.size)
-            down = _POWERS["down"] if short else _powers(_INVERSE, part.size)
-            hashes = mix(np.add.reduceat(_RAW_VALUE[part] * up, starts) * down[starts] + (ends - starts).astype(np.uint64))
-        else:
-            hashes = np.zeros(0, np.uint64)
+        hashes = hash_runs(_RAW_VALUE[part], starts) ^ mix((ends - starts).astype(np.uint64))
         yield Pieces(int(offsets[low]), int(offsets[high]), np.searchsorted(starts, rows), starts, ends, hashes)
