@@ -31,6 +31,7 @@ from tablelens.sources.tables import read_table
 BANDS, ROWS = 64, 8
 SIMILAR_PERCENT = 80
 BLOCK_DOCUMENTS = 1024  # of one family that a task compares with as many others
+MAP_BITS = 1 << 26  # of the map that tells which texts are worth comparing
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
@@ -117,6 +118,27 @@ def _verified(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of docs whose doc_id may be among ids: all that are, and few others.
+
+    The ids set bits in a map of fixed size, which is small enough for every task; the more ids
+    there are, the more other rows pass. It spares most texts the shuffle of the join that follows.
+    """
+    place = lambda c: F.xxhash64(c).bitwiseAND(F.lit(MAP_BITS - 1))
+    parts = ids.select((place("doc_id") + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    found = np.zeros(MAP_BITS // 8, np.uint8)
+    for part, bits in parts.collect():  # at most MAP_BITS / 32768 rows
+        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    @F.arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        at = places.fill_null(0).to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return docs.where(marked(place("doc_id")))
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of docs (doc_id, text).
 
@@ -141,7 +163,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         .select(F.col("node").alias("doc_id"), "root", "slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("other"))
         .select("doc_id", "root", F.least("slot", "other").alias("low"), F.greatest("slot", "other").alias("high"))
     )
-    candidates = docs.join(blocks, "doc_id").dropDuplicates(["doc_id", "root", "low", "high"])
+    candidates = _possible(docs, family.select(F.col("node").alias("doc_id"))).join(blocks, "doc_id").dropDuplicates(["doc_id", "root", "low", "high"])
     confirmed = components(candidates.groupBy("root", "low", "high").applyInArrow(_verified, "a long, b long"))
 
     resolved = sketches.select("doc_id", *equal).join(classes, equal, "left").join(confirmed.withColumnRenamed("node", "class_id"), "class_id", "left")
