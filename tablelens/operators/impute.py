@@ -37,5 +37,5 @@ def group_mean_fill(
     """
     means = group_means(df, by, col, mean_name)
     how = "left" if keep_unmatched else "inner"
-    joined = join_small(df, means, on=list(by), how=how, max_rows=max_groups)
+    joined = join_small(df, means, on=list(by), how=how, bounded=max_groups is not None)
     return joined.withColumn(filled_name, F.coalesce(F.col(col), F.col(mean_name)))

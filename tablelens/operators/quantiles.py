@@ -112,7 +112,7 @@ def exact_quantiles(
         max_groups = stats.count()
 
     v = F.col("__v")
-    joined = join_small(data, stats, on=keys, max_rows=max_groups)
+    joined = join_small(data, stats, on=keys, bounded=max_groups is not None)
     count_aggs = []
     for t in range(T):
         count_aggs += [
@@ -139,7 +139,7 @@ def exact_quantiles(
         state = _refine(data, keys, state, T, window_limit, buckets, max_groups)
 
     # Brackets holding one distinct value answer their rank directly; others are ranked.
-    joined = join_small(data, state, on=keys, max_rows=max_groups)
+    joined = join_small(data, state, on=keys, bounded=max_groups is not None)
     member = F.array(
         *[
             F.when((F.col(f"__a{t}") < F.col(f"__b{t}")) & (v >= F.col(f"__a{t}")) & (v <= F.col(f"__b{t}")), F.lit(t))
@@ -174,7 +174,7 @@ def exact_quantiles(
 def _refine(data: DataFrame, keys: list[str], state: DataFrame, T: int, limit: int, buckets: int, max_groups: int | None) -> DataFrame:
     """Narrow every bracket holding more than ``limit`` rows to one value bucket."""
     v = F.col("__v")
-    joined = join_small(data, state, on=keys, max_rows=max_groups)
+    joined = join_small(data, state, on=keys, bounded=max_groups is not None)
     member = []
     for t in range(T):
         a, b, inside = F.col(f"__a{t}"), F.col(f"__b{t}"), F.col(f"__in{t}")
@@ -194,7 +194,7 @@ def _refine(data: DataFrame, keys: list[str], state: DataFrame, T: int, limit: i
         k = F.when(here, F.col(f"__k{t}")).otherwise(k)
         below = F.when(here, F.col(f"__below{t}")).otherwise(below)
     info = state.select(*keys, *[F.col(f"__{x}{t}") for t in range(T) for x in ("k", "below")])
-    hist = join_small(hist, info, on=keys, max_rows=max_groups).withColumn("__kk", k).withColumn("__bb", below)
+    hist = join_small(hist, info, on=keys, bounded=max_groups is not None).withColumn("__kk", k).withColumn("__bb", below)
     start = F.col("__bb") + F.col("__cum") - F.col("__c")
     chosen = hist.where((start <= F.col("__kk")) & (F.col("__bb") + F.col("__cum") > F.col("__kk")))
     chosen = chosen.select(*keys, "__t", "__lo", "__hi", start.alias("__nb"), F.col("__c").alias("__nc"))
@@ -288,7 +288,7 @@ def box_stats(
     qs = qs.select(*keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     qs = qs.withColumn("__lo", F.col("q1") - 1.5 * iqr).withColumn("__hi", F.col("q3") + 1.5 * iqr)
-    joined = join_small(data, qs.select(*keys, "__lo", "__hi"), on=keys, max_rows=max_groups)
+    joined = join_small(data, qs.select(*keys, "__lo", "__hi"), on=keys, bounded=max_groups is not None)
     v = F.col("__v")
     tails = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("__wlo"),

@@ -1,4 +1,4 @@
-"""Joins against small tables, with the broadcast decision behind an explicit size check."""
+"""Joins against small tables."""
 
 from __future__ import annotations
 
@@ -7,28 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count that is broadcast without asking Spark's own size estimate.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def join_small(
     big: DataFrame,
     small: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    max_rows: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    ``max_rows`` states a proven bound on the small side (for instance one row per declared
-    bin); without it the small side is counted first. Within the limit the small side is
-    broadcast, so the big side is never shuffled; beyond it the join falls back to a
-    regular shuffle join, where adaptive execution handles skewed keys.
+    ``bounded`` states a proven bound on the small side (for instance one row per declared
+    bin), which is then broadcast. Otherwise Spark chooses by the measured size in bytes, and
+    adaptive execution splits skewed keys.
     """
-    bound = max_rows if max_rows is not None else small.count()
-    if bound <= BROADCAST_ROW_LIMIT:
-        return big.join(F.broadcast(small), on=on, how=how)
-    return big.join(small, on=on, how=how)
+    return big.join(F.broadcast(small) if bounded else small, on=on, how=how)
 
 
 def filter_in(df: DataFrame, col: str, values: Sequence | DataFrame, value_col: str | None = None) -> DataFrame:

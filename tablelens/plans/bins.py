@@ -85,12 +85,13 @@ def approx_score_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact five-way equal-frequency bins of order-line prices with their row counts."""
+    """Exact five-way equal-frequency bins of order-line prices with their row counts, 0 for an empty bin."""
     df = read_table(spark, data_dir, "lineitem").select("l_extendedprice")
     edges = _edges_or_fail(quantile_edges(df, "l_extendedprice", 5, exact=True), "l_extendedprice")
     counts = _with_quantile_bin(df.where(F.col("l_extendedprice").isNotNull() & ~F.isnan("l_extendedprice")), "l_extendedprice", edges)
-    counts = counts.groupBy("qbin", "lo", "hi").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.select("qbin", "lo", "hi", "n_rows")
+    counts = counts.groupBy("qbin").agg(F.count(F.lit(1)).alias("n_rows"))
+    bins = spark.createDataFrame([(i, float(lo), float(hi)) for i, (lo, hi) in enumerate(zip(edges, edges[1:]))], "qbin int, lo double, hi double")
+    return bins.join(counts, "qbin", "left").select("qbin", "lo", "hi", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 
 def year_bin_means(spark: SparkSession, data_dir: str) -> DataFrame:

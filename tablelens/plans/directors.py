@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.missing import nan_to_null
 from tablelens.operators.ordering import rank_by, top_k
 from tablelens.operators.quantiles import box_stats
-from tablelens.operators.relational import filter_in
+from tablelens.operators.relational import attach_columns, filter_in
 from tablelens.plans.catalog import (
     KEY,
     SCORE_EDGES,
@@ -62,12 +62,14 @@ def top_directors(spark: SparkSession, data_dir: str, k: int = TOP_DIRECTORS) ->
 
 
 def directors_by_total_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directors ranked by the total score of their cleaned films (distributed ranking)."""
+    """Directors ranked by the total score of their cleaned films (distributed ranking).
+
+    Scores are added as decimals, so equal totals tie whatever the order of addition."""
     totals = _rows(spark, data_dir).groupBy("director_name").agg(
-        F.sum("imdb_score").alias("total_score"), F.count(F.lit(1)).alias("n_films")
+        F.sum(F.col("imdb_score").cast("decimal(20,10)")).alias("total_score"), F.count(F.lit(1)).alias("n_films")
     )
     ranked = rank_by(totals, [F.col("total_score").desc(), F.col("director_name").asc()])
-    return ranked.select("director_name", "total_score", "n_films", "rank")
+    return ranked.select("director_name", F.col("total_score").cast("double").alias("total_score"), "n_films", "rank")
 
 
 def top_director_score_boxes(spark: SparkSession, data_dir: str, k: int = TOP_DIRECTORS) -> DataFrame:
@@ -105,6 +107,18 @@ def watchlist_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select(KEY, "director_name", "movie_title", "imdb_score")
 
 
+def watchlist_director_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist entry with its director's film count, mean likes and total score, null without a film."""
+    films = _rows(spark, data_dir).groupBy("director_name").agg(
+        F.count(F.lit(1)).alias("n_films"),
+        F.avg("director_facebook_likes").alias("mean_director_likes"),
+        F.sum("imdb_score").alias("total_score"),
+    )
+    watch = read_table(spark, data_dir, "director_watchlist").select("watch_id", "director_name")
+    out = attach_columns(watch, films, "director_name", ["n_films", "mean_director_likes", "total_score"])
+    return out.select("watch_id", "director_name", "n_films", "mean_director_likes", "total_score")
+
+
 _ROWS = (
     f"SELECT * FROM ({sql_cleaned()}) c WHERE {sql_bin('title_year', YEAR_EDGES_WIDE)} IS NOT NULL "
     f"AND {sql_bin('imdb_score', SCORE_EDGES)} IS NOT NULL"
@@ -121,10 +135,15 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, director_name) AS INTEGER
 FROM ({_ROWS}) r GROUP BY director_name ORDER BY count(*) DESC, director_name LIMIT {TOP_DIRECTORS}"""
 
 DIRECTORS_BY_TOTAL_SCORE_SQL = f"""
-SELECT director_name, sum(imdb_score) AS total_score, CAST(count(*) AS BIGINT) AS n_films,
-       CAST(row_number() OVER (ORDER BY sum(imdb_score) DESC, director_name) AS BIGINT) AS rank
+SELECT director_name, CAST(sum(CAST(imdb_score AS DECIMAL(20, 10))) AS DOUBLE) AS total_score, CAST(count(*) AS BIGINT) AS n_films,
+       CAST(row_number() OVER (ORDER BY sum(CAST(imdb_score AS DECIMAL(20, 10))) DESC, director_name) AS BIGINT) AS rank
 FROM ({_ROWS}) r GROUP BY director_name"""
 
+WATCHLIST_DIRECTOR_PROFILE_SQL = f"""
+WITH f AS (SELECT director_name, CAST(count(*) AS BIGINT) AS n_films, avg(director_facebook_likes) AS mean_director_likes,
+                  sum(imdb_score) AS total_score FROM ({_ROWS}) r GROUP BY director_name)
+SELECT watch_id, w.director_name, n_films, mean_director_likes, total_score FROM director_watchlist w LEFT JOIN f USING (director_name)"""
+
 _TOP = f"""
 SELECT director_name, row_number() OVER (ORDER BY count(*) DESC, director_name) AS rank
 FROM ({_ROWS}) r GROUP BY director_name ORDER BY count(*) DESC, director_name LIMIT {TOP_DIRECTORS}"""

@@ -16,9 +16,6 @@ from tablelens.plans.catalog import (
 )
 from tablelens.sources.tables import read_table
 
-# Most curated genres turned into columns.
-MAX_VOCABULARY = 1000
-
 
 def tokens_long(df: DataFrame, col: str, key: str = KEY) -> DataFrame:
     """One row per piece of each non-null list: key, position (from 0) and token ('' kept)."""
@@ -59,12 +56,10 @@ def multi_hot(df: DataFrame, col: str, vocabulary: list[str], keep: list[str], o
 
 def genre_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film with genres: occurrences of each curated genre (one column each, in
-    vocabulary order) and of unlisted tokens. The curated list is a small reference table,
-    gathered once with a size check."""
+    vocabulary order) and of unlisted tokens. The curated list has a row for each column of
+    the result."""
     vocab_df = read_table(spark, data_dir, "genre_vocabulary").where(F.col("genre").isNotNull())
-    rows = vocab_df.select("genre_id", "genre").orderBy("genre_id").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError("genre vocabulary too large for one column per genre")
+    rows = vocab_df.select("genre_id", "genre").orderBy("genre_id").collect()
     vocabulary = list(dict.fromkeys(r["genre"] for r in rows))
     return multi_hot(read_catalog(spark, data_dir), "genres", vocabulary, [KEY])
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.encode import code_of
 from tablelens.operators.tree import Cell, CellTree, grow_tree, merge_cells, tree_predictions
-from tablelens.plans.catalog import DATA_SCHEMA, YEAR_EDGES, as_of_year_col, cleaned, score_bin, score_class, year_bin
+from tablelens.plans.catalog import DATA_SCHEMA, SCORE_EDGES, YEAR_EDGES, as_of_year_col, cleaned, score_bin, score_class, year_bin
 
 # Numeric data columns kept as features, in table order (budget enters as budget_x).
 NUMERIC_FEATURES = tuple(
@@ -82,6 +82,11 @@ class PreparedFit:
         )
 
 
+def within(col: str, edges: Sequence[float]) -> Column:
+    """Whether a value lies in one of the right-closed bins, as a plain range."""
+    return (F.col(col) > float(edges[0])) & (F.col(col) <= float(edges[-1]))
+
+
 def binned(df: DataFrame, year_edges: Sequence[float]) -> DataFrame:
     """Cleaned rows with raw bin indexes ``__year``, ``__score``, ``__class``."""
     return cleaned(df).withColumns({"__year": year_bin(year_edges), "__score": score_bin(), "__class": score_class()})
@@ -130,6 +135,8 @@ def fit_preparation(df: DataFrame, year_edges: Sequence[float] = YEAR_EDGES, as_
         group = sorted(parts[codes], key=lambda c: (c.mean, c.n))
         n, mean, m2 = merge_cells(group)
         cells.append(Cell(codes, n, mean, m2, min(c.lo for c in group), max(c.hi for c in group)))
+    if as_of_year is None:  # fixed here, so that a saved fit gives the same ages next year
+        as_of_year = df.sparkSession.range(1).select(F.year(F.current_date())).first()[0]
     if not cells:
         raise ValueError("no cleaned rows with a known gross to fit the tree")
     tree = CellTree(["imdb_score_bin", "year_range"], grow_tree(cells, 2), {c.codes for c in cells})
@@ -161,6 +168,7 @@ def apply_preparation(df: DataFrame, fit: PreparedFit, keys: Sequence[str] = ("r
     if fit.pc_imdb_codes is not None:
         rows = rows.withColumn("pc_imdb", code_of("__class", fit.pc_imdb_codes))
     rows = rows.where(F.col("__year").isNotNull() & F.col("__score").isNotNull())
+    rows = rows.where(within("title_year", fit.year_edges) & within("imdb_score", SCORE_EDGES))  # reaches the Parquet scan
     budget_y = _lookup(fit.budget_means, F.col("__year"))
     year_code = code_of("__year", fit.year_codes)
     score_code = code_of("__score", fit.score_codes)

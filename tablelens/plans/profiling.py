@@ -69,6 +69,13 @@ def completeness_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.completeness_curve(read_catalog(spark, data_dir), DATA_COLUMNS, 15)
 
 
+def completeness_curve_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with at most m missing values outside gross and budget, for m = 0..15."""
+    cols = [c for c in DATA_COLUMNS if c not in ("gross", "budget")]
+    curve = profile.completeness_curve(read_catalog(spark, data_dir), cols, 15)
+    return curve.select("max_missing", (F.lit(len(cols)) - F.col("max_missing")).cast("int").alias("min_present"), "n_rows")
+
+
 def sparse_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with at least 22 present data values, with their present count."""
     df = read_catalog(spark, data_dir)

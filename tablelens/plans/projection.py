@@ -136,7 +136,9 @@ def variance_retained_10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, feature count and sorted feature names of the 21-feature matrix."""
-    table, fit = _prepared(spark, data_dir, "feature_matrix_shape", wide=True)
+    df = read_catalog(spark, data_dir)
+    fit = fit_preparation(df, YEAR_EDGES_WIDE, with_pc_imdb=True)
+    table = apply_preparation(df, fit, [KEY])
     names = feature_names(fit)
     return table.agg(F.count(F.lit(1)).alias("n_rows")).select(
         "n_rows", F.lit(len(names)).cast("int").alias("n_features"), F.array(*[F.lit(n) for n in names]).alias("feature_names")

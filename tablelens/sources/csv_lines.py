@@ -146,10 +146,10 @@ def write_parse(parsed: DataFrame, schema: StructType, folder: str, file_col: st
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantine")).alias("status"),
     )
     out.write.partitionBy("status").parquet(folder)
-    spark = parsed.sparkSession
-    loaded = spark.read.parquet(folder).where(F.col("status") == "loaded")
+    stored = parsed.sparkSession.read.schema(out.schema).parquet(folder)  # without a data line there is no file to tell
+    loaded = stored.where(F.col("status") == "loaded")
     rows = loaded.select(file_col, line_no_col, *[F.col(f"__row.{f.name}").alias(f.name) for f in schema.fields])
-    bad = spark.read.parquet(folder).where(F.col("status") == "quarantine").select(file_col, line_no_col, text_col, "reason")
+    bad = stored.where(F.col("status") == "quarantine").select(file_col, line_no_col, text_col, "reason")
     return CsvParse(rows, bad)
 
 

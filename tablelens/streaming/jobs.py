@@ -28,15 +28,17 @@ from tablelens.sources.csv_lines import parse_frame
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` and ``<table>-*.parquet``) in ``folder``."""
+def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` (``<table>.parquet`` and ``<table>-*.parquet``) in ``folder``.
+
+    A table may also be a folder of part files. ``max_files`` bounds the files of one batch;
+    without it each batch takes all that have arrived.
+    """
     schema = spark.read.parquet(os.path.join(folder, f"{table}*.parquet")).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
 
 
 def run_stream(frame: DataFrame, sink: Callable[[DataFrame, int], None], folder: str, mode: str = "append") -> None:
@@ -76,16 +78,23 @@ def ingest_csv_stream(lines: DataFrame, folder: str) -> None:
     run_stream(parsed, sink, folder)
 
 
+def _ingested(spark: SparkSession, folder: str) -> DataFrame:
+    """What the ingest wrote; the schema is stated because exports of only headers leave no file."""
+    row = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in DATA_SCHEMA.fields)
+    schema = f"file_name string, line_no long, line string, reason string, __row struct<{row}>, batch long, status string"
+    return spark.read.schema(schema).parquet(f"{folder}/rows")
+
+
 def run_csv_ingest(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Ingest every export-line file now in ``source``; rerunning with the same ``folder`` resumes."""
     ingest_csv_stream(read_stream(spark, source, "catalog_csv_lines"), folder)
-    rows = spark.read.parquet(f"{folder}/rows").where(F.col("status") == "loaded")
+    rows = _ingested(spark, folder).where(F.col("status") == "loaded")
     return rows.select("file_name", "line_no", *[F.col(f"__row.{f.name}").alias(f.name) for f in DATA_SCHEMA.fields])
 
 
 def csv_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the ingest quarantined, with the reason."""
-    bad = spark.read.parquet(f"{folder}/rows").where(F.col("status") == "quarantine")
+    bad = _ingested(spark, folder).where(F.col("status") == "quarantine")
     return bad.select("file_name", "line_no", "line", "reason")
 
 
@@ -177,9 +186,8 @@ def stream_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, late records and distinct films per export day, as records stream in.
 
     A record is late when its export time is more than 24 hours before the latest export
-    time among records with a smaller record number. The latest time so far is carried
-    from batch to batch in a small file per batch id; each batch writes its (day, film)
-    partial counts, and the day totals merge them, so late records update their day.
+    time among records with a smaller record number, in whatever order files arrive. Each
+    batch appends its records' narrow columns; the day totals are taken over all of them.
     """
     return run_daily_exports(spark, data_dir, job_folder(spark, "stream_daily_exports"))
 
@@ -188,28 +196,14 @@ def run_daily_exports(spark: SparkSession, source: str, folder: str) -> DataFram
     stream = read_stream(spark, source, "film_catalog").select(KEY, "exported_at", "title_link")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        carried = None
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{folder}/carry/batch={batch_id - 1}").first()
-            carried = prev["latest"] if prev is not None else None
-        flagged = running_max_before(batch, KEY, "exported_at", "__latest", initial=carried)
-        late = F.col("exported_at") < F.col("__latest") - F.expr(LATE_AFTER)
-        flagged = flagged.withColumn("late", F.coalesce(late, F.lit(False)))
-        part = flagged.groupBy(F.to_date("exported_at").alias("export_day"), "title_link").agg(
-            F.count(F.lit(1)).alias("n_records"), F.count_if("late").alias("n_late")
-        )
-        part.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
-        latest = batch.agg(F.max("exported_at").alias("m")).first()["m"]
-        if carried is not None and (latest is None or carried > latest):
-            latest = carried
-        spark.createDataFrame([(latest,)], "latest timestamp_ntz").write.mode("overwrite").parquet(f"{folder}/carry/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{folder}/records/batch={batch_id}")
 
     run_stream(stream, sink, folder)
-    parts = spark.read.parquet(f"{folder}/counts")
-    return parts.groupBy("export_day").agg(
-        F.sum("n_records").cast("long").alias("n_records"),
-        F.sum("n_late").cast("long").alias("n_late"),
-        F.countDistinct("title_link").alias("n_films"),
+    received = spark.read.parquet(f"{folder}/records").drop("batch")
+    flagged = running_max_before(received, KEY, "exported_at", "__latest")
+    late = F.col("exported_at") < F.col("__latest") - F.expr(LATE_AFTER)
+    return flagged.groupBy(F.to_date("exported_at").alias("export_day")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(late).alias("n_late"), F.countDistinct("title_link").alias("n_films")
     )
 
 

@@ -43,6 +43,7 @@ CASES = {
     "top_directors": (directors.top_directors, directors.TOP_DIRECTORS_SQL),
     "directors_by_total_score": (directors.directors_by_total_score, directors.DIRECTORS_BY_TOTAL_SCORE_SQL),
     "top_director_score_boxes": (directors.top_director_score_boxes, directors.TOP_DIRECTOR_SCORE_BOXES_SQL),
+    "watchlist_director_profile": (directors.watchlist_director_profile, directors.WATCHLIST_DIRECTOR_PROFILE_SQL),
     "watchlist_films": (directors.watchlist_films, directors.WATCHLIST_FILMS_SQL),
     "year_box_by_color": (distributions.year_box_by_color, distributions.YEAR_BOX_BY_COLOR_SQL),
     "gross_box_by_score_bin": (distributions.gross_box_by_score_bin, distributions.GROSS_BOX_BY_SCORE_BIN_SQL),
