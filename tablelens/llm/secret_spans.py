@@ -36,10 +36,10 @@ class CharacterClass:
 
 
 #: A window of 20 random hex digits has 3.4 bits a character on average, one of 20 random letters
-#: and digits 4.1; long words have less than 3.7.
+#: and digits 4.0; long words rarely reach 3.8.
 CLASSES = (
     CharacterClass(3, "(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_=-])", "[0-9]", 3.0),
-    CharacterClass(4, "[A-Za-z0-9+/_=-]{20,}", "(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.75),
+    CharacterClass(4, "[A-Za-z0-9+/_=-]{20,}", "(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.8),
 )
 WINDOW = 20
 
