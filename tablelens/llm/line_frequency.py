@@ -1,8 +1,7 @@
 """Quality rules for documents, among them lines that many documents of one host repeat.
 
-Each document is reduced to counts and the hashes of its lines in one pass. Lines are then counted
-over the documents of a host; those above the limit are taken out, and a document left with too
-little text is rejected. Only narrow rows (host, line hash) are shuffled, partly counted before.
+Lines are counted by hash over the documents of a host. Those above the limit are taken out of the
+texts, and a document left with too little text is rejected.
 """
 
 from __future__ import annotations
@@ -61,58 +60,79 @@ def _bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def document_counts(docs: DataFrame) -> DataFrame:
-    """Per document its host, counts of words, characters, symbols and repetitions, and its lines.
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
+def _line_hash(line: Column) -> Column:
+    """The hash of a normalised line (lower case, digits as 0, no blanks around); null without a word."""
+    trimmed = F.btrim(line, F.lit(BLANKS))
+    return F.when(F.length(trimmed) > 0, F.xxhash64(F.regexp_replace(F.lower(trimmed), "[0-9]", "0")))
+
+
+def _text_counts(text: Column) -> dict[str, Column]:
+    """Counts of words, characters, symbols and repetitions of a text."""
+    trimmed = lambda c: F.length(F.btrim(c, F.lit(BLANKS))) > 0
+    words = F.when(trimmed(text), F.split(text, BLANK_RUN)).otherwise(F.array().cast("array<string>"))
+    lines = F.filter(_lines(text), trimmed)
+    return {
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_repeat_words": repeated_window_words(words),
+        "n_chars": F.length(text).cast("long"),
+    }
 
-    Lines are normalised (lower case, digits as 0, no blanks around) and hashed; lines without a
-    word are left out. A null text counts as empty.
-    """
-    text, trimmed = F.coalesce("text", F.lit("")), lambda c: F.btrim(c, F.lit(BLANKS))
-    words = F.when(F.length(trimmed("text")) > 0, F.split(trimmed("text"), BLANK_RUN)).otherwise(F.array().cast("array<string>"))
-    split = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), text.alias("text"))
-    split = split.withColumns({"words": words, "lines": F.filter(F.split("text", "\n"), lambda x: F.length(trimmed(x)) > 0)})
-    normal = lambda line: F.regexp_replace(F.lower(trimmed(line)), "[0-9]", "0")
-    return split.select(
-        "doc_id", "host",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.col("words")).alias("n_repeat_words"),
-        F.length("text").cast("long").alias("n_chars"),
-        F.transform("lines", lambda x: F.struct(F.xxhash64(normal(x)).alias("hash"), F.length(x).alias("chars"))).alias("lines"),
-    )
 
+def frequent_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
+    """(host, hash) of lines in at least min_documents and more than max_share of a host's documents.
 
-def frequent_lines(counts: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
-    """(host, hash) of lines in at least min_documents and more than max_share of a host's documents."""
-    each = counts.select("host", F.explode(F.array_distinct(F.col("lines.hash"))).alias("hash"))
-    frequent = each.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents)
-    hosts = counts.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
+    lines has host, document and the array hashes.
+    """
+    each = lines.select("host", "document", F.explode("hashes").alias("hash"))
+    frequent = each.groupBy("host", "hash").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") >= min_documents)
+    hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("size"))
     return frequent.join(hosts, "host").where(F.col("documents") > max_share * F.col("size")).select("host", "hash")
 
 
+def without_frequent_lines(docs: DataFrame) -> DataFrame:
+    """All rows of docs (doc_id, text, source), with the lines that many documents of a host repeat taken out of text.
+
+    The other lines keep their order; a text without such lines stays as it is. Documents without a
+    source share one nameless host, and one without an id counts by its text. What is taken out
+    depends on host and text alone, so it is joined back by their hash and repeated rows stay equal.
+    """
+    host, text = F.coalesce("source", F.lit("")), F.coalesce("text", F.lit(""))
+    key = F.xxhash64(host, text)
+    hashes = F.array_compact(F.array_distinct(F.transform(_lines(text), _line_hash)))
+    lines = materialize(docs.select(host.alias("host"), key.alias("__key"), F.coalesce("doc_id", key).alias("document"), hashes.alias("hashes")), "line_hashes")
+    found = lines.select("__key", "host", F.explode("hashes").alias("hash")).join(frequent_lines(lines), ["host", "hash"])
+    frequent = found.groupBy("__key").agg(F.collect_set("hash").alias("__frequent"))
+    rest = F.filter(_lines(F.col("text")), lambda x: ~F.coalesce(F.array_contains("__frequent", _line_hash(x)), F.lit(False)))
+    joined = docs.withColumn("__key", key).join(frequent, "__key", "left")
+    return joined.withColumn("text", F.when(F.col("__frequent").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))).select(docs.columns)
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """Every document's counts, `n_removed_chars` in frequent lines, `base_failed` and `kept`.
+    """Every document's text without frequent lines, counts of its whole text, and whether it is kept.
 
-    A document is kept if it has enough words, few repeated windows, and at least half of its
-    characters outside frequent lines. Rows are judged one by one, so repeated rows get equal verdicts;
-    documents without a source share one nameless host.
+    `n_removed_chars` went with the frequent lines and their line breaks. A document is kept if it
+    has enough words and few repeated windows (else `base_failed`), and at least half of its
+    characters are left. A null text counts as empty.
     """
-    counts = materialize(document_counts(docs).withColumn("__row", F.monotonically_increasing_id()), "line_counts")
-    lines = counts.select("__row", "host", F.explode("lines").alias("line")).select("__row", "host", F.col("line.hash").alias("hash"), F.col("line.chars").alias("chars"))
-    removed = lines.join(frequent_lines(counts), ["host", "hash"]).groupBy("__row").agg(F.sum("chars").alias("n_removed_chars"))
+    counts = _text_counts(F.coalesce("text", F.lit("")))
+    counted = docs.select("doc_id", "source", "text", *(c.alias(name) for name, c in counts.items()))
+    left = F.coalesce(F.length("text"), F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = F.col("n_chars") - F.col("n_removed_chars")
     return (
-        counts.drop("lines", "host").join(removed, "__row", "left")
-        .withColumn("n_removed_chars", F.coalesce("n_removed_chars", F.lit(0)))
+        without_frequent_lines(counted).drop("source")
+        .withColumn("n_removed_chars", F.col("n_chars") - left)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT * F.col("n_chars")))
-        .drop("__row")
     )
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the quality rules on every document."""
-    return judge_documents(read_table(spark, data_dir, "documents"))
+    return judge_documents(read_table(spark, data_dir, "documents")).drop("text")

@@ -193,6 +193,15 @@ def test_documents_of_frequent_lines_are_rejected(spark):
     assert verdicts == {i: i >= 25 for i in range(50)}
 
 
+def test_frequent_lines_are_taken_out_of_kept_documents(spark):
+    own = [f"first {chr(97 + i)} line of this text\n\n{{}}last {chr(97 + i)} line, which is longer than all the others together" for i in range(25)]
+    rows = [(i, t.format(f"Copyright {i % 10}\n"), "a") for i, t in enumerate(own)] + [(99, "copyright 1\nb", "b"), (98, None, "a")]
+    found = {r.doc_id: r for r in line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    for i, text in enumerate(own):
+        assert found[i].text == text.format("") and found[i].kept
+    assert found[99].text == "copyright 1\nb" and found[98].text is None
+
+
 def test_secrets_and_their_redaction(spark):
     token, digits = "k3JxQ9mZt7RbW2sLp8VhY4nC", "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
     texts = [
