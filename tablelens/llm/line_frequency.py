@@ -20,8 +20,7 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-MIN_DOCUMENTS = 20  # a line in fewer documents of a host always stays
-MAX_SHARE = 0.005  # of the host's documents
+MIN_DOCUMENTS = 20  # a line in so many documents of a host is taken out, however large the host
 MIN_LEFT = 0.5  # of a document's characters
 
 _POSITION_BITS = 21
@@ -70,30 +69,29 @@ def _line_hash(line: Column) -> Column:
     return F.when(F.length(trimmed) > 0, F.xxhash64(F.regexp_replace(F.lower(trimmed), "[0-9]", "0")))
 
 
-def _text_counts(text: Column) -> dict[str, Column]:
-    """Counts of words, characters, symbols and repetitions of a text."""
-    trimmed = lambda c: F.length(F.btrim(c, F.lit(BLANKS))) > 0
+def _with_counts(docs: DataFrame) -> DataFrame:
+    """doc_id, source and text, with counts of words, characters, symbols and repetitions."""
+    text, trimmed = F.coalesce("text", F.lit("")), lambda c: F.length(F.btrim(c, F.lit(BLANKS))) > 0
     words = F.when(trimmed(text), F.split(text, BLANK_RUN)).otherwise(F.array().cast("array<string>"))
-    lines = F.filter(_lines(text), trimmed)
-    return {
-        "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.array_join(words, "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
-        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "n_repeat_words": repeated_window_words(words),
-        "n_chars": F.length(text).cast("long"),
-    }
+    split = docs.select("doc_id", "source", "text", words.alias("words"), F.filter(_lines(text), trimmed).alias("lines"))
+    return split.select(
+        "doc_id", "source", "text",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        repeated_window_words(F.col("words")).alias("n_repeat_words"),
+        F.length(text).cast("long").alias("n_chars"),
+    )
 
 
-def frequent_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
-    """(host, hash) of lines in at least min_documents and more than max_share of a host's documents.
+def frequent_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """(host, hash) of lines in at least min_documents distinct documents of a host.
 
     lines has host, document and the array hashes.
     """
     each = lines.select("host", "document", F.explode("hashes").alias("hash"))
-    frequent = each.groupBy("host", "hash").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") >= min_documents)
-    hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("size"))
-    return frequent.join(hosts, "host").where(F.col("documents") > max_share * F.col("size")).select("host", "hash")
+    return each.groupBy("host", "hash").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") >= min_documents).select("host", "hash")
 
 
 def without_frequent_lines(docs: DataFrame) -> DataFrame:
@@ -121,12 +119,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     has enough words and few repeated windows (else `base_failed`), and at least half of its
     characters are left. A null text counts as empty.
     """
-    counts = _text_counts(F.coalesce("text", F.lit("")))
-    counted = docs.select("doc_id", "source", "text", *(c.alias(name) for name, c in counts.items()))
     left = F.coalesce(F.length("text"), F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        without_frequent_lines(counted).drop("source")
+        without_frequent_lines(_with_counts(docs)).drop("source")
         .withColumn("n_removed_chars", F.col("n_chars") - left)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT * F.col("n_chars")))

@@ -202,6 +202,13 @@ def test_frequent_lines_are_taken_out_of_kept_documents(spark):
     assert found[99].text == "copyright 1\nb" and found[98].text is None
 
 
+def test_other_documents_of_a_host_bring_no_line_back(spark):
+    lines = [(i % 25, "a line of many pages") for i in range(50)] + [(i % 19, "a line of few pages") for i in range(38)]
+    rows = [("a", i, [hash(x)]) for i, x in lines] + [("a", i, [i]) for i in range(100, 9000)]
+    found = line_frequency.frequent_lines(spark.createDataFrame(rows, "host string, document long, hashes array<long>")).collect()
+    assert [r.hash for r in found] == [hash("a line of many pages")]
+
+
 def test_secrets_and_their_redaction(spark):
     token, digits = "k3JxQ9mZt7RbW2sLp8VhY4nC", "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
     texts = [
