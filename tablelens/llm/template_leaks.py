@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, units behind them and names inside sentences are replaced by
 placeholders. Windows of five template words are looked up by hash among the benchmark's windows.
-For each question found, the replaced values must correspond: one value of the question always
-stands for the same value of the document. A document leaks a question if the windows that pass
+Windows found at about the same distance from their places in the question form one occurrence of it.
+Within an occurrence the replaced values must correspond: one value of the question always stands for
+the same value of the document. A document leaks a question if the windows that pass in one occurrence
 make up four fifths of the question's.
 
 The benchmark is shared with all tasks in blocks of bounded size, each compared with all documents.
@@ -100,10 +101,12 @@ class Questions:
 
     def __init__(self, items: pa.Table):
         ids, hashes, codes, values = items["item_id"].to_pylist(), [], [], []
-        self.ids, owners = [], []
+        owners, places = [], []
         for part in templates(items["text"]):
             starts, found = part.windows()
-            owners.append(np.searchsorted(part.rows, starts, side="right") - 1 + part.first)
+            rows = np.searchsorted(part.rows, starts, side="right") - 1
+            owners.append(rows + part.first)
+            places.append(starts - part.rows[rows])
             hashes.append(found)
             at = starts[:, None] + np.arange(WINDOW)
             codes.append(part.codes[at])
@@ -113,6 +116,7 @@ class Questions:
         hashes = np.concatenate([*hashes, none[:, 0]])
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owners = hashes[order], self.owners[order]
+        self.places = np.concatenate([*places, np.zeros(0, np.int64)])[order]
         self.codes, self.values = np.concatenate([*codes, none])[order], np.concatenate([*values, none])[order]
         self.totals = np.bincount(self.owners, minlength=len(ids))
         self._known = np.zeros(1 << 22, bool)  # spares most windows the search
@@ -131,13 +135,31 @@ class Questions:
                 for window in range(low[i], high[i]):
                     hits[row, int(self.owners[window])].append((int(start), window))
             for (row, item), pairs in hits.items():
-                if len({window for _, window in pairs}) >= MIN_COVERAGE * self.totals[item]:
-                    coverage, replaced = self._consistent(part, pairs, self.totals[item])
-                    if coverage >= MIN_COVERAGE:
-                        yield row + part.first, self.ids[item], coverage, replaced
+                found = [self._consistent(part, own, self.totals[item]) for own in self._occurrences(pairs, self.totals[item])]
+                coverage, replaced = max(found, key=lambda x: (x[0], -x[1]), default=(0.0, 0))
+                if coverage >= MIN_COVERAGE:
+                    yield row + part.first, self.ids[item], coverage, replaced
+
+    def _occurrences(self, pairs: list[tuple[int, int]], total: int) -> Iterator[list[tuple[int, int]]]:
+        """Groups of hits with enough of the question's windows, at distances that differ by little.
+
+        They may differ by less than a window, so that a phrase repeated behind the question stays
+        apart, or by the question's length, for questions with words put in between.
+        """
+        if len({window for _, window in pairs}) < MIN_COVERAGE * total:
+            return
+        pairs = sorted(pairs, key=lambda p: p[0] - self.places[p[1]])
+        shifts = np.array([start - self.places[window] for start, window in pairs])
+        for tolerance in {WINDOW - 1, max(WINDOW - 1, int(total))}:
+            lows = np.unique(shifts, return_index=True)[1]
+            highs, before = np.searchsorted(shifts, shifts[lows] + tolerance, side="right"), 0
+            for low, high in zip(lows.tolist(), highs.tolist()):
+                if high > before and high - low >= MIN_COVERAGE * total and len({window for _, window in pairs[low:high]}) >= MIN_COVERAGE * total:
+                    yield pairs[low:high]
+                before = high
 
     def _consistent(self, part: Templates, pairs: list[tuple[int, int]], total: int) -> tuple[float, int]:
-        """The share of the question's windows whose replaced values agree with the usual ones."""
+        """The share of the question's windows whose replaced values agree with the occurrence's usual ones."""
         slots = {
             (start, window): [(int(a), int(b)) for a, b, code in zip(self.values[window], part.values[start : start + WINDOW], self.codes[window]) if code <= _NAME]
             for start, window in pairs

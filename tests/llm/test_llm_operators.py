@@ -161,6 +161,13 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert replaced[1] == 0 and replaced[2] >= 2
 
 
+def test_a_repeated_phrase_with_another_name_hides_no_question():
+    question = "On Monday he sold 5 apples to Miller and then walked home along the river"
+    items = template_leaks.Questions(pa.table({"item_id": ["q"], "text": [question]}))
+    texts = [question + "." + " Then he sold 5 apples to Smith." * 8, "Then he sold 5 apples to Smith. " * 8]
+    assert list(items.leaks(pa.array(texts))) == [(0, "q", 1.0, 0)]
+
+
 def test_quality_ranks_held_out_rows_and_survives_missing_labels(spark, docs):
     random = np.random.default_rng(6)
     good = [" ".join(random.choice(["river", "the", "stone", "walks", "over", "green"], 60)) + "." for _ in range(200)]
