@@ -22,7 +22,7 @@ ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-KINDS = ("assign", "access", "hex", "random_hex", "random_text")
+KINDS = ("assign", "access", "hex", "random_hex", "random_text", "random_lower", "random_upper")
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,15 @@ class CharacterClass:
     min_entropy: float  # bits a character, over one window
 
 
-#: A window of 20 random hex digits has 3.4 bits a character on average, one of 20 random letters
-#: and digits 4.0; long words rarely reach 3.8.
+#: Of random strings of 20 characters, so many stay below the limit: 4% of letters of both cases
+#: with digits, 1% of letters of one case with digits, 2% of base32. Long words reach these limits
+#: too, so a word with a number behind it is no candidate, and letters of one case need a digit
+#: between them.
 CLASSES = (
     CharacterClass(3, "(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_=-])", "[0-9]", 3.0),
-    CharacterClass(4, "[A-Za-z0-9+/_=-]{20,}", "(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.8),
+    CharacterClass(4, "[A-Za-z0-9+/_=-]{20,}", "^(?![A-Z]?[a-z]+[0-9]+$)(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.75),
+    CharacterClass(5, "(?<![A-Za-z0-9+/])[a-z0-9]{20,}(?![A-Za-z0-9+/])", "(?=.*[g-z])(?=.*[a-z][0-9]+[a-z])", 3.4),
+    CharacterClass(6, "(?<![A-Za-z0-9+/])[A-Z0-9]{20,}(?![A-Za-z0-9+/])", "(?=.*[G-Z])(?=.*[A-Z][0-9]+[A-Z])", 3.4),
 )
 WINDOW = 20
 

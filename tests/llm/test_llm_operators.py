@@ -229,3 +229,13 @@ def test_secrets_and_their_redaction(spark):
     assert [k for k, _ in found[2]] == ["random_text"] and not any(found[i] for i in (3, 4, 5, 6))
     clean = {r.doc_id: r.text for r in secret_spans.redact_secrets(table).collect()}
     assert clean[0] == 'é [secret]" and token=ab [secret]' and clean[1] == "[secret] [secret]" and clean[3] == texts[3] and clean[4] is None
+
+
+def test_random_keys_of_each_character_class_are_found(spark):
+    # keys made up for the test
+    keys = {"random_hex": "9F3A07C4E1B85D26AF90", "random_text": "aB3dE5gHaB7kLmN9pQ3d", "random_lower": "q7x2m9fk4zt8w1hc6vbn", "random_upper": "MZXW6YTBOI5DK3LQ7GHA"}
+    words = ["internationalization2024", "COUNTERREVOLUTIONARIES1848", "Internationalizations2024"]
+    texts = [f"the string {x} stands here" for x in [*keys.values(), *words]]
+    rows = secret_spans.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [(secret_spans.KINDS[s.kind], texts[r.doc_id][s.start : s.end]) for s in r.secrets] for r in rows}
+    assert [found[i] for i in range(len(texts))] == [[x] for x in keys.items()] + [[]] * len(words)
