@@ -23,34 +23,25 @@ MAX_REPEATED_PERCENT = 20
 MIN_DOCUMENTS = 20  # a line in so many documents of a host is taken out, however large the host
 MIN_LEFT = 0.5  # of a document's characters
 
-_POSITION_BITS = 21
-
-
 def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in windows of so many words that occur twice or more in the array.
 
-    Windows are compared by 64-bit hashes. Their hash prefixes are sorted together with the
-    positions, so equal windows become neighbours; documents without a repetition skip that.
+    Windows are compared by 64-bit hashes, sorted together with their positions, so that equal windows
+    become neighbours; documents without a repetition skip that.
     """
     every = F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, window))))
     hashes = F.slice(every, F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(0)))
-    low = (1 << _POSITION_BITS) - 1
-
-    def covered(h: Column) -> Column:
-        tagged = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
-
-        def positions(t: Column) -> Column:
-            place = lambda i: F.get(t, i).bitwiseAND(F.lit(low)).cast("int")
-            same = lambda i, j: F.coalesce(F.get(h, place(i)) == F.get(h, place(j)), F.lit(False))
-            return F.sort_array(F.filter(F.transform(t, lambda x, i: F.when((i > 0) & same(F.greatest(i - 1, F.lit(0)), i) | same(i, i + 1), place(i))), lambda p: p.isNotNull()))
 
-        def total(p: Column) -> Column:
-            gaps = F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(window)), F.lit(window)))
-            return F.aggregate(gaps, F.lit(0), lambda a, b: a + b)
+    def positions(sorted_windows: Column) -> Column:
+        same = lambda w, i: F.coalesce(F.get(sorted_windows, i)["hash"] == w["hash"], F.lit(False))
+        return F.sort_array(F.filter(F.transform(sorted_windows, lambda w, i: F.when(same(w, i - 1) | same(w, i + 1), w["place"])), lambda p: p.isNotNull()))
 
-        return _bind(_bind(tagged, positions), total)
+    def covered(places: Column) -> Column:
+        gaps = F.transform(places, lambda x, i: F.least(F.coalesce(F.get(places, i + 1) - x, F.lit(window)), F.lit(window)))
+        return F.aggregate(gaps, F.lit(0), lambda a, b: a + b)
 
-    repeated = _bind(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0)))
+    placed = lambda h: F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
+    repeated = _bind(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _bind(_bind(placed(h), positions), covered)).otherwise(F.lit(0)))
     return F.when(F.size(words) > window, repeated).otherwise(F.lit(0)).cast("long")
 
 
@@ -72,7 +63,7 @@ def _line_hash(line: Column) -> Column:
 def _with_counts(docs: DataFrame) -> DataFrame:
     """doc_id, source and text, with counts of words, characters, symbols and repetitions."""
     text, trimmed = F.coalesce("text", F.lit("")), lambda c: F.length(F.btrim(c, F.lit(BLANKS))) > 0
-    words = F.when(trimmed(text), F.split(text, BLANK_RUN)).otherwise(F.array().cast("array<string>"))
+    words = F.when(trimmed(text), F.split(F.btrim(text, F.lit(BLANKS)), BLANK_RUN)).otherwise(F.array().cast("array<string>"))
     split = docs.select("doc_id", "source", "text", words.alias("words"), F.filter(_lines(text), trimmed).alias("lines"))
     return split.select(
         "doc_id", "source", "text",
@@ -98,13 +89,14 @@ def without_frequent_lines(docs: DataFrame) -> DataFrame:
     """All rows of docs (doc_id, text, source), with the lines that many documents of a host repeat taken out of text.
 
     The other lines keep their order; a text without such lines stays as it is. Documents without a
-    source share one nameless host, and one without an id counts by its text. What is taken out
-    depends on host and text alone, so it is joined back by their hash and repeated rows stay equal.
+    source share one nameless host, and one without an id counts by its text. What is taken out is
+    joined back by the hash of id, host and text: copies under many ids spread over the tasks, and
+    repeated rows stay equal.
     """
     host, text = F.coalesce("source", F.lit("")), F.coalesce("text", F.lit(""))
-    key = F.xxhash64(host, text)
+    key = F.xxhash64("doc_id", host, text)
     hashes = F.array_compact(F.array_distinct(F.transform(_lines(text), _line_hash)))
-    lines = materialize(docs.select(host.alias("host"), key.alias("__key"), F.coalesce("doc_id", key).alias("document"), hashes.alias("hashes")), "line_hashes")
+    lines = materialize(docs.select(host.alias("host"), key.alias("__key"), F.coalesce("doc_id", F.xxhash64(text)).alias("document"), hashes.alias("hashes")), "line_hashes")
     found = lines.select("__key", "host", F.explode("hashes").alias("hash")).join(frequent_lines(lines), ["host", "hash"])
     frequent = found.groupBy("__key").agg(F.collect_set("hash").alias("__frequent"))
     rest = F.filter(_lines(F.col("text")), lambda x: ~F.coalesce(F.array_contains("__frequent", _line_hash(x)), F.lit(False)))
