@@ -20,6 +20,7 @@ LONG = " ".join(f"word{i} stands here" for i in range(60))
 TEXTS = [
     (1, LONG), (2, LONG), (3, LONG + " more"), (4, LONG.upper()), (5, None), (6, ""), (7, " \n\t "), (8, "one"), (9, "One"), (10, "é 中文。 x"),
     (11, "a b c d e a b c d e f"), (12, "same line\nsame line\n\nother # line"), (12, "same line\nsame line\n\nother # line"), (13, "x" * 9000), (None, "no id here"),
+    (14, " a b c d e f g h i"), (15, "\n\ta b c d e f g h i j \x0b"),
 ]
 
 
@@ -180,17 +181,25 @@ def test_quality_ranks_held_out_rows_and_survives_missing_labels(spark, docs):
     assert len(plain) == len(TEXTS) and all(r.score == pytest.approx(pairwise_quality.ACCEPT) for r in plain)
 
 
+def line_counts(text):
+    text = text or ""
+    found, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
+    windows = Counter(tuple(found[i : i + 5]) for i in range(len(found) - 4))
+    covered = {j for i in range(len(found) - 4) if windows[tuple(found[i : i + 5])] > 1 for j in range(i, i + 5)}
+    return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+
+
 def test_line_counts_equal_brute_force(docs):
     rows = line_frequency.judge_documents(docs).collect()
+    assert sorted((r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows) == sorted(line_counts(t) for _, t in TEXTS)
+    failed = lambda c: c[0] < 10 or 100 * c[4] > 20 * c[0]
+    assert sorted((r.doc_id or 0, r.base_failed) for r in rows) == sorted((i or 0, failed(line_counts(t))) for i, t in TEXTS)
 
-    def expected(text):
-        text = text or ""
-        found, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
-        windows = Counter(tuple(found[i : i + 5]) for i in range(len(found) - 4))
-        covered = {j for i in range(len(found) - 4) if windows[tuple(found[i : i + 5])] > 1 for j in range(i, i + 5)}
-        return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
 
-    assert sorted((r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows) == sorted(expected(t) for _, t in TEXTS)
+def test_repetitions_are_counted_in_texts_of_millions_of_words(spark):
+    text = " ".join(f"{i}" for i in range((1 << 21) + 990)) + " p q r s t p q r s t"
+    row = line_frequency.judge_documents(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).drop("text").collect()[0]
+    assert (row.n_words, row.n_repeat_words) == ((1 << 21) + 1000, 10)
 
 
 def test_documents_of_frequent_lines_are_rejected(spark):
@@ -239,3 +248,38 @@ def test_random_keys_of_each_character_class_are_found(spark):
     rows = secret_spans.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     found = {r.doc_id: [(secret_spans.KINDS[s.kind], texts[r.doc_id][s.start : s.end]) for s in r.secrets] for r in rows}
     assert [found[i] for i in range(len(texts))] == [[x] for x in keys.items()] + [[]] * len(words)
+
+
+def random_spans(text):
+    """Spans by the entropy of each window of each candidate, taken anew."""
+    found = []
+    for c in secret_spans.CLASSES:
+        for match in re.finditer(c.pattern, text):
+            value, own = match[0], []
+            if re.search(c.required, value) and not re.search(re.sub(r"\(\?i\)", "", secret_spans.ALLOWED), value, re.I):
+                for i in range(len(value) - 19):
+                    counts = Counter(value[i : i + 20]).values()
+                    if -sum(n / 20 * math.log2(n / 20) for n in counts) >= c.min_entropy - 1e-9:
+                        start, end = match.start() + i, match.start() + i + 20
+                        own[-1:] = [(own[-1][0], end)] if own and own[-1][1] >= start else [*own[-1:], (start, end)]
+            found += [(start, c.kind, end) for start, end in own]
+    return found
+
+
+def test_random_strings_equal_a_search_of_each_window(spark):
+    # strings made up for the test; some are longer than the pieces that are searched at once
+    random, signs = np.random.default_rng(7), list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+    texts = []
+    for length in (19, 20, 21, 999, 1000, 1001, 1019, 2500, 30, 60):
+        for few in (12, 20, 36, 64):
+            own = random.choice(signs, few, replace=False)
+            texts.append("é " + "".join(random.choice(own, length)) + " und " + "".join(random.choice(list("0123456789abcdef"), length)))
+    rows = secret_spans.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(s) for s in r.secrets if s.kind > 2] for r in rows} == {i: sorted(random_spans(t)) for i, t in enumerate(texts)}
+
+
+def test_time_follows_the_length_of_a_string(spark):
+    # a string made up for the test; a quadratic search would take hours
+    text = "".join(np.random.default_rng(8).choice(list("ABCDEFGHabcdefgh0123456789+/"), 300_000))
+    found = secret_spans.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()[0].secrets
+    assert found and found[-1].end > 290_000
