@@ -8,6 +8,9 @@ Reading is split by byte ranges, without an index. A task scans its range for th
 number, accepts a position if a WARC header can be decoded there, and owns the records that start
 inside the range; its last record may end beyond. A payload that itself holds a stored gzip member
 with a WARC header could be mistaken for a record at the start of a range.
+
+Nothing is skipped in silence: a record that breaks off or fails its checksum, and bytes that follow a
+record without being one, give a row of type "damaged" that says where they are.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -28,14 +32,17 @@ from tablelens.session import job_folder
 from tablelens.sources.tables import read_table
 
 MAGIC = b"\x1f\x8b\x08"
+WARC = b"WARC/"
 READ_BYTES = 1 << 20
 RANGE_BYTES = 16 << 20
+RANGES_PER_TASK = 8  # fewer while there are idle cores
+HEADER_BYTES = 1 << 12  # of a damaged record, packed
 
 #: The text writer ends each value with this byte, which is the last one of a gzip member whose
 #: content is shorter than 16 MiB; longer ones get an empty member behind them that ends likewise.
 LAST_BYTE = "\x00"
 
-RECORD = "record_id long, uri string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+RECORD = "record_id long, uri string, record_type string, refers_to long, payload_bytes long, payload_digest string, problem string, payload binary"
 
 
 def _gzip(content: bytes) -> bytes:
@@ -101,63 +108,108 @@ def _open(path: str):
     return store.open_input_file(inside)
 
 
-def _record_at(file, position: int) -> tuple[bytes, int] | None:
-    """The content of the WARC record whose gzip member starts there, and the position behind it."""
-    unpacker, parts, at, seen = zlib.decompressobj(31), [], position, 0
+class Member(NamedTuple):
+    """A gzip member: where it starts and ends, its content, and what is wrong with it."""
+
+    start: int
+    end: int
+    content: bytes
+    problem: str | None = None
+
+
+def _header(packed: bytes) -> bytes:
+    """What can be unpacked of a damaged member's first bytes, taken one by one."""
+    unpacker, parts = zlib.decompressobj(31), []
+    try:
+        for i in range(min(len(packed), HEADER_BYTES)):
+            parts.append(unpacker.decompress(packed[i : i + 1]))
+    except zlib.error:
+        pass  # the fault that the caller reports
+    return b"".join(parts)
+
+
+def _member_at(file, position: int) -> Member | None:
+    """The member that starts there if it is empty or holds a WARC record, perhaps a damaged one."""
+    first = file.read_at(READ_BYTES, position)
+    try:
+        begins = zlib.decompressobj(31).decompress(first, len(WARC))
+    except zlib.error:
+        return None
+    if begins and begins != WARC:
+        return None
+    unpacker, parts, at = zlib.decompressobj(31), [], position
     while not unpacker.eof:
         packed = file.read_at(READ_BYTES, at)
-        if not packed:
-            return None
+        at += len(packed)
         try:
             parts.append(unpacker.decompress(packed))
-        except zlib.error:
-            return None
-        at += len(packed)
-        seen += len(parts[-1])
-        if seen >= 5 and not b"".join(parts[:2])[:5] == b"WARC/":
-            return None
-    content = b"".join(parts)
-    return (content, at - len(unpacker.unused_data)) if content.startswith(b"WARC/") else None
+            problem = None if packed else "the file ends inside the record"
+        except zlib.error as error:
+            problem = str(error)
+        if problem:
+            return Member(position, at, _header(first), problem) if begins else None
+    return Member(position, at - len(unpacker.unused_data), b"".join(parts))
 
 
-def records_in_range(path: str, start: int, end: int) -> Iterator[bytes]:
-    """The records whose gzip members start at start <= position < end of the file."""
+def records_in_range(path: str, start: int, end: int) -> Iterator[Member]:
+    """The records whose gzip members start at start <= position < end of the file.
+
+    What follows a record, or stands at the start of the file, must be a record too: if not, it is
+    given as damaged, even if it starts at end.
+    """
     with _open(path) as file:
-        position = start
-        while position < end:
-            window = file.read_at(min(READ_BYTES, end - position) + len(MAGIC) - 1, position)
-            if len(window) < len(MAGIC):
-                break  # the file ends here
-            found = window.find(MAGIC)
-            if found < 0:
-                position += len(window) - len(MAGIC) + 1
-                continue
-            record = _record_at(file, position + found)
-            if record:
-                yield record[0]
-            position = record[1] if record else position + found + 1
-
-
-def _fields(record: bytes) -> dict:
-    head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        position, size, expected = start, file.size(), start == 0
+        while position < size and (expected or position < end):
+            if not expected:
+                window = file.read_at(min(READ_BYTES, end - position) + len(MAGIC) - 1, position)
+                found = window.find(MAGIC)
+                if found < 0:
+                    position += max(1, len(window) - len(MAGIC) + 1)
+                    continue
+                position += found
+            member = _member_at(file, position)
+            if member is None:
+                if expected:
+                    yield Member(position, position + 1, b"", "no record starts here")
+                position, expected = position + 1, False
+            elif not member.content:
+                position = member.end
+            elif position >= end:
+                return
+            else:
+                yield member
+                position, expected = (position + 1, False) if member.problem else (member.end, True)
+
+
+def _fields(path: str, member: Member) -> dict:
+    """The record's columns; of a damaged one just the id and address, if they can be read."""
+    head, _, block = member.content.partition(b"\r\n\r\n")
+    fields = dict(line.split(": ", 1) for line in head.decode(errors="replace").split("\r\n")[1:] if ": " in line)
+    number = lambda urn: int(digits) if urn and (digits := urn.removeprefix("<urn:record:").rstrip(">")).isdigit() else None
+    known = {"record_id": number(fields.get("WARC-Record-ID")), "uri": unquote(fields.get("WARC-Target-URI", ""))}
+    nothing = dict.fromkeys(("refers_to", "payload_bytes", "payload_digest", "payload"))
+    damaged = lambda problem: known | nothing | {"record_type": "damaged", "problem": f"{problem}: byte {member.start} of {path}"}
+    if member.problem:
+        return damaged(member.problem)
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda urn: int(digits) if urn and (digits := urn.removeprefix("<urn:record:").rstrip(">")) else None
-    return {
-        "record_id": number(fields["WARC-Record-ID"]),
-        "uri": unquote(fields.get("WARC-Target-URI", "")),
+    digest, whole = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "response"
+    if whole and payload_digest(payload) != digest:
+        return damaged("the payload doesn't match its digest")
+    return known | {
         "record_type": fields["WARC-Type"],
         "refers_to": number(fields.get("WARC-Refers-To")),
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload": payload if fields["WARC-Type"] == "response" else None,
+        "payload_digest": digest,
+        "problem": None,
+        "payload": payload if whole else None,
     }
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES, payloads: bool = True) -> DataFrame:
-    """All records below folder, in tasks of range_bytes each; payload is null for revisits.
+    """All records below folder, read in ranges of range_bytes; payload is null for revisits.
 
-    An empty folder of archives gives no rows. The digest of every stored payload is checked.
+    An empty folder of archives gives no rows. The digest of every stored payload is checked. What
+    can't be read is kept as record_type "damaged", with the problem and its place.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "length").where("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
@@ -170,10 +222,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
         kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
         for path, start in (pair for b in batches for pair in zip(*(c.to_pylist() for c in b.columns))):
             rows, size = [], 0
-            for record in records_in_range(path, start, start + range_bytes):
-                fields = _fields(record)
-                if fields["payload"] is not None and payload_digest(fields["payload"]) != fields["payload_digest"]:
-                    raise ValueError(f"the payload of record {fields['record_id']} in {path} doesn't match its digest")
+            for member in records_in_range(path, start, start + range_bytes):
+                fields = _fields(path, member)
                 size += len(fields["payload"] or b"")
                 rows.append(fields if payloads else {k: v for k, v in fields.items() if k != "payload"})
                 if size > READ_BYTES:
@@ -182,7 +232,9 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
             if rows:
                 yield batch(rows)
 
-    return ranges.repartitionByRange(max(1, ranges.count()), "path", "start").mapInArrow(read, schema)
+    count, cores = ranges.count(), spark.sparkContext.defaultParallelism
+    tasks = max(1, min(count, 4 * cores), count // RANGES_PER_TASK)
+    return ranges.repartitionByRange(tasks, "path", "start").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
