@@ -7,6 +7,10 @@ Within an occurrence the replaced values must correspond: one value of the quest
 the same value of the document. A document leaks a question if the windows that pass in one occurrence
 make up four fifths of the question's.
 
+Names are told by their capital letters, which a copy may have lost. So windows of the plain words, in
+lower case, are looked up in the same way. A question shorter than a window is found where its words
+stand as a sentence or line of their own.
+
 The benchmark is shared with all tasks in blocks of bounded size, each compared with all documents.
 """
 
@@ -69,18 +73,19 @@ class Templates:
         unit[1:] = number[:-1] & np.isin(values[1:], _UNIT_HASHES) & ~begins[1:]
         codes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values | _LITERAL)))
         keep = ~joined
-        self.first, self.codes, self.values = first, codes[keep], values[keep]
+        self.first, self.codes, self.values, self.begins = first, codes[keep], values[keep], begins[keep]
+        self.plain = self.values | _LITERAL
         self.rows = np.searchsorted(starts[keep], edges)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the windows that lie in one row and have enough literal words."""
-        n = self.codes.size - WINDOW + 1
+        n = codes.size - WINDOW + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         hashes, literal = np.zeros(n, np.uint64), np.zeros(n, np.int8)
         for k in range(WINDOW):
-            hashes += mix(self.codes[k : k + n] ^ _PLACES[k])
-            literal += self.codes[k : k + n] > _NAME
+            hashes += mix(codes[k : k + n] ^ _PLACES[k])
+            literal += codes[k : k + n] > _NAME
         whole = literal >= MIN_LITERAL
         for k in range(1, WINDOW):
             inner = self.rows[1:-1] - k
@@ -88,6 +93,23 @@ class Templates:
         starts = np.flatnonzero(whole)
         return starts, mix(hashes[starts])
 
+    def short_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, starts, ends and hashes of the runs of whole sentences that are shorter than a window."""
+        breaks = np.append(self.begins, True)
+        starts = np.flatnonzero(self.begins)
+        found = []
+        for size in range(1, WINDOW):
+            own = starts[starts + size <= self.plain.size]
+            own = own[breaks[own + size]]
+            row = np.searchsorted(self.rows, own, side="right") - 1
+            inside = own + size <= self.rows[row + 1]
+            own, row = own[inside], row[inside]
+            hashes = np.full(own.size, size, np.uint64)
+            for k in range(size):
+                hashes = mix(hashes) ^ self.plain[own + k]
+            found.append((row, own, own + size, mix(hashes)))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
 
 def templates(texts: pa.Array) -> Iterator[Templates]:
     data, offsets = text_bytes(texts)
@@ -96,49 +118,46 @@ def templates(texts: pa.Array) -> Iterator[Templates]:
             yield Templates(low, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
 
 
-class Questions:
-    """The windows of a block of benchmark items, for lookup by hash."""
+class Windows:
+    """The windows of a block of benchmark items in one reading of their words, for lookup by hash."""
 
-    def __init__(self, items: pa.Table):
-        ids, hashes, codes, values = items["item_id"].to_pylist(), [], [], []
-        owners, places = [], []
-        for part in templates(items["text"]):
-            starts, found = part.windows()
+    def __init__(self, parts: list[Templates], items: int, reading: str):
+        owners, places, hashes, codes, values = [], [], [], [], []
+        for part in parts:
+            starts, found = part.windows(getattr(part, reading))
             rows = np.searchsorted(part.rows, starts, side="right") - 1
             owners.append(rows + part.first)
             places.append(starts - part.rows[rows])
             hashes.append(found)
             at = starts[:, None] + np.arange(WINDOW)
-            codes.append(part.codes[at])
+            codes.append(getattr(part, reading)[at])
             values.append(part.values[at])
         none = np.zeros((0, WINDOW), np.uint64)
-        self.ids, self.owners = ids, np.concatenate([*owners, np.zeros(0, np.int64)])
         hashes = np.concatenate([*hashes, none[:, 0]])
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owners = hashes[order], self.owners[order]
-        self.places = np.concatenate([*places, np.zeros(0, np.int64)])[order]
-        self.codes, self.values = np.concatenate([*codes, none])[order], np.concatenate([*values, none])[order]
-        self.totals = np.bincount(self.owners, minlength=len(ids))
+        self.reading, self.hashes = reading, hashes[order]
+        self.owners, self.places = (np.concatenate([*x, np.zeros(0, np.int64)])[order] for x in (owners, places))
+        self.codes, self.values = (np.concatenate([*x, none])[order] for x in (codes, values))
+        self.totals = np.bincount(self.owners, minlength=items)
         self._known = np.zeros(1 << 22, bool)  # spares most windows the search
         self._known[self.hashes & np.uint64((1 << 22) - 1)] = True
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, object, float, int]]:
-        """(row, item_id, coverage, replaced values) of every question that a row leaks."""
-        for part in templates(texts):
-            starts, hashes = part.windows()
-            maybe = np.flatnonzero(self._known[hashes & np.uint64((1 << 22) - 1)])
-            low, high = (np.searchsorted(self.hashes, hashes[maybe], side=s) for s in ("left", "right"))
-            hits = defaultdict(list)
-            for i in np.flatnonzero(high > low):
-                start = starts[maybe[i]]
-                row = int(np.searchsorted(part.rows, start, side="right")) - 1
-                for window in range(low[i], high[i]):
-                    hits[row, int(self.owners[window])].append((int(start), window))
-            for (row, item), pairs in hits.items():
-                found = [self._consistent(part, own, self.totals[item]) for own in self._occurrences(pairs, self.totals[item])]
-                coverage, replaced = max(found, key=lambda x: (x[0], -x[1]), default=(0.0, 0))
-                if coverage >= MIN_COVERAGE:
-                    yield row + part.first, self.ids[item], coverage, replaced
+    def leaks(self, part: Templates) -> Iterator[tuple[int, int, float, int]]:
+        """(row, item, coverage, replaced values) of every item that a row leaks."""
+        starts, hashes = part.windows(getattr(part, self.reading))
+        maybe = np.flatnonzero(self._known[hashes & np.uint64((1 << 22) - 1)])
+        low, high = (np.searchsorted(self.hashes, hashes[maybe], side=s) for s in ("left", "right"))
+        hits = defaultdict(list)
+        for i in np.flatnonzero(high > low):
+            start = starts[maybe[i]]
+            row = int(np.searchsorted(part.rows, start, side="right")) - 1
+            for window in range(low[i], high[i]):
+                hits[row, int(self.owners[window])].append((int(start), window))
+        for (row, item), pairs in hits.items():
+            found = [self._consistent(part, own, self.totals[item]) for own in self._occurrences(pairs, self.totals[item])]
+            coverage, replaced = max(found, key=lambda x: (x[0], -x[1]), default=(0.0, 0))
+            if coverage >= MIN_COVERAGE:
+                yield row, item, coverage, replaced
 
     def _occurrences(self, pairs: list[tuple[int, int]], total: int) -> Iterator[list[tuple[int, int]]]:
         """Groups of hits with enough of the question's windows, at distances that differ by little.
@@ -173,11 +192,40 @@ class Questions:
         return len(passed) / total, sum(a != b for a, b in usual.items())
 
 
+class Questions:
+    """A block of benchmark items, to be found in texts."""
+
+    def __init__(self, items: pa.Table):
+        self.ids, parts = items["item_id"].to_pylist(), list(templates(items["text"]))
+        self.readings = [Windows(parts, len(self.ids), reading) for reading in ("codes", "plain")]
+        self.short = defaultdict(list)
+        for part in parts:
+            rows, starts, ends, hashes = part.short_runs()
+            whole = (part.rows[rows] == starts) & (part.rows[rows + 1] == ends)
+            for row, own in zip(rows[whole].tolist(), hashes[whole].tolist()):
+                self.short[own].append(row + part.first)
+        self._short = np.fromiter(self.short, np.uint64, len(self.short))
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, object, float, int]]:
+        """(row, item_id, coverage, replaced values) of every question that a row leaks."""
+        for part in templates(texts):
+            best = {}
+            for reading in self.readings:
+                for row, item, coverage, replaced in reading.leaks(part):
+                    best[row, item] = max(best.get((row, item), (0.0, 0)), (coverage, -replaced))
+            if self.short:
+                rows, _, _, hashes = part.short_runs()
+                for i in np.flatnonzero(np.isin(hashes, self._short)):
+                    best |= {(int(rows[i]), item): (1.0, 0) for item in self.short[int(hashes[i])]}
+            for (row, item), (coverage, replaced) in best.items():
+                yield row + part.first, self.ids[item], coverage, -replaced
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, n_replaced) for each document and question that it leaks.
 
-    docs has doc_id and text, benchmark item_id and text. Null and empty texts, and questions of
-    fewer than five words, match nothing. Repeated rows of docs give repeated results.
+    docs has doc_id and text, benchmark item_id and text. Null and empty texts match nothing.
+    Repeated rows of docs give repeated results; an empty table on either side gives none.
     """
     spark, kind = docs.sparkSession, benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.select("item_id", "text").where("text is not null").distinct()

@@ -97,6 +97,23 @@ def test_archives_are_read_whole_from_ranges_of_any_size(spark, scratch):
             assert rows[i].payload == (payload if first[payload] == i else None)
 
 
+def test_damaged_and_cut_records_are_reported(spark, scratch):
+    # the damage is made for the test
+    members = [warc_files._gzip(warc_files.warc_record(i, f"u{i}", b"payload %d " % i * 40, None)) for i in range(6)]
+    members[1] = members[1][:-6] + b"\x00\x01" + members[1][-4:]
+    members[3] = b"\x00" + members[3][1:]
+    members[5] = members[5][:-12]
+    os.mkdir(f"{scratch}/warc")
+    with open(f"{scratch}/warc/part", "wb") as file:
+        file.write(b"".join(members))
+    place = lambda i: sum(map(len, members[:i]))
+    for size in (50, 333, 1 << 24):
+        rows = warc_files.read_archives(spark, f"{scratch}/warc", range_bytes=size).collect()
+        assert sorted(r.record_id for r in rows if r.record_type == "response") == [0, 2, 4]
+        damaged = sorted((int(re.search(r"byte (\d+)", r.problem)[1]), r.record_id) for r in rows if r.record_type == "damaged")
+        assert damaged == [(place(1), 1), (place(3), None), (place(5), 5)]
+
+
 def test_near_copies_equal_brute_force(docs):
     rows = near_copies.group_near_copies(docs).collect()
     assert len(rows) == len(TEXTS)
@@ -169,6 +186,24 @@ def test_a_repeated_phrase_with_another_name_hides_no_question():
     assert list(items.leaks(pa.array(texts))) == [(0, "q", 1.0, 0)]
 
 
+def test_verbatim_questions_of_every_kind_are_found():
+    # questions and texts made up for the test
+    random, names = np.random.default_rng(9), ["Anna", "Peter", "Maria", "Smith"]
+    nouns = ["river", "apple", "train", "garden", "window", "letter", "stone", "market", "winter", "bridge"]
+    long = [f"What does {random.choice(names)} sell to {random.choice(names)} for {i} euros near the {' '.join(random.choice(nouns, 6))}?" for i in range(40)]
+    short = ["Who is Anna?", "Why?", "12 kg. How much?", "the old stone bridge"]
+    items = template_leaks.Questions(pa.table({"item_id": [*range(len(long + short)), 99], "text": [*long, *short, ""]}))
+
+    def recall(texts):
+        return np.mean([i in {item for row, item, _, _ in items.leaks(pa.array(texts)) if row == i} for i in range(len(texts))])
+
+    kinds = [str, str.lower, str.upper, lambda q: f"Yesterday they asked {q} and left", lambda q: f"LAST YEAR he wrote {q.upper()}", lambda q: q.replace("Anna", "Clara").replace("Smith", "Jones")]
+    assert [recall([change(q) for q in long]) for change in kinds] == [1.0] * len(kinds)
+    sentence = lambda q: f"One more. {q}\nAnother line"
+    assert set(range(len(long), len(long + short))) == {item for _, item, _, _ in items.leaks(pa.array([sentence(q) for q in short]))}
+    assert not list(items.leaks(pa.array(["Nobody knows why the old stone bridge fell", "Tell me who is Anna", "Why not?", "", None])))
+
+
 def test_quality_ranks_held_out_rows_and_survives_missing_labels(spark, docs):
     random = np.random.default_rng(6)
     good = [" ".join(random.choice(["river", "the", "stone", "walks", "over", "green"], 60)) + "." for _ in range(200)]
