@@ -55,6 +55,7 @@ DATA_SCHEMA = StructType(
     ]
 )
 DATA_COLUMNS = tuple(f.name for f in DATA_SCHEMA.fields)
+NUMERIC_COLUMNS = tuple(f.name for f in DATA_SCHEMA.fields if not isinstance(f.dataType, StringType))
 MONEY = ("gross", "budget")
 
 # Analysis constants: a row needs 22 present data values to count as not sparse; release

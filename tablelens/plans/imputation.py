@@ -1,4 +1,4 @@
-"""Filling budget and gross: year-bin means and the cell regression tree."""
+"""Filling gaps: budget and gross by group means and trees, all numeric columns from each other."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.encode import code_of
 from tablelens.operators.impute import group_mean_fill
+from tablelens.operators.leave_out import leave_one_out_errors
+from tablelens.operators.normal_fill import fill_gaps, fit_normal_fill
 from tablelens.plans.catalog import (
     KEY,
+    MONEY,
+    NUMERIC_COLUMNS,
     SCORE_EDGES,
     YEAR_EDGES,
     cleaned,
@@ -19,6 +23,7 @@ from tablelens.plans.catalog import (
     year_bin,
 )
 from tablelens.plans.preparer import _CELL_KEY, fit_preparation
+from tablelens.session import materialize
 
 N_YEAR_BINS = len(YEAR_EDGES) - 1
 
@@ -81,6 +86,30 @@ def gross_tree_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def numeric_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue row with the gaps of its numeric columns filled from its other values.
+
+    The filled values are those expected under one normal distribution of the log-scaled columns, so
+    incomplete records can be projected instead of dropped.
+    """
+    films = materialize(read_catalog(spark, data_dir).select(KEY, *NUMERIC_COLUMNS), "numeric_columns")
+    return fill_gaps(films, NUMERIC_COLUMNS, fit_normal_fill(films, NUMERIC_COLUMNS))
+
+
+def imputation_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the group means used for budget and gross miss known values of films they don't know.
+
+    Each known value is predicted from other films of its group, and for comparison from all other
+    films. Budgets are grouped by year bin, gross by score and year bin.
+    """
+    films = _binned_cells(spark, data_dir)
+    groups = {"budget": F.col("year_range"), "gross": F.col("imdb_score_bin") * _CELL_KEY + F.col("year_range")}
+    known = films.select("title_link", F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), groups[c].alias("cell"), F.col(c).alias("value")) for c in sorted(MONEY)))).alias("x"))
+    errors = leave_one_out_errors(known.select("title_link", "x.*"), "column_name", "cell", "title_link", "value")
+    names = spark.createDataFrame([(c,) for c in sorted(MONEY)], "column_name string")
+    return names.join(errors, "column_name", "left").na.fill(0, ["n_tested", "n_untested"])
+
+
 _YEAR = sql_bin("title_year", YEAR_EDGES)
 _SCORE = sql_bin("imdb_score", SCORE_EDGES)
 
@@ -99,3 +128,17 @@ WITH c AS (SELECT *, {_SCORE} AS imdb_score_bin, {_YEAR} AS year_range FROM ({sq
 SELECT imdb_score_bin, year_range, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(gross) AS BIGINT) AS n_known_gross,
        CAST(count(*) FILTER (WHERE gross IS NULL) AS BIGINT) AS n_missing_gross, avg(gross) AS mean_gross
 FROM c WHERE imdb_score_bin IS NOT NULL AND year_range IS NOT NULL GROUP BY imdb_score_bin, year_range"""
+
+
+IMPUTATION_ERROR_REPORT_SQL = f"""
+WITH c AS (SELECT title_link, budget, gross, {_YEAR} AS y, {_SCORE} AS s FROM ({sql_cleaned()}) c),
+k AS (SELECT title_link, 'budget' AS column_name, y AS cell, budget AS v FROM c WHERE y IS NOT NULL AND s IS NOT NULL AND budget IS NOT NULL
+      UNION ALL SELECT title_link, 'gross', s * 1000 + y, gross FROM c WHERE y IS NOT NULL AND s IS NOT NULL AND gross IS NOT NULL),
+p AS (SELECT a.column_name, a.v,
+             (SELECT avg(b.v) FROM k b WHERE b.column_name = a.column_name AND b.cell = a.cell AND b.title_link <> a.title_link) AS near,
+             (SELECT avg(b.v) FROM k b WHERE b.column_name = a.column_name AND b.title_link <> a.title_link) AS far
+      FROM k a)
+SELECT n.column_name, count(near) AS n_tested, count(v) - count(near) AS n_untested,
+       sqrt(avg((v - near) ** 2)) AS rmse, avg(abs(v - near)) AS mean_abs_error,
+       sqrt(avg((v - far) ** 2) FILTER (WHERE near IS NOT NULL)) AS baseline_rmse, avg(abs(v - far)) FILTER (WHERE near IS NOT NULL) AS baseline_abs_error
+FROM (VALUES ('budget'), ('gross')) n(column_name) LEFT JOIN p USING (column_name) GROUP BY n.column_name"""

@@ -23,6 +23,7 @@ CASES = {
     "budget_gaps_by_period": (bins.budget_gaps_by_period, bins.BUDGET_GAPS_BY_PERIOD_SQL),
     "budget_group_mean_fill": (imputation.budget_group_mean_fill, imputation.BUDGET_GROUP_MEAN_FILL_SQL),
     "year_bin_budget_join": (imputation.year_bin_budget_join, imputation.YEAR_BIN_BUDGET_JOIN_SQL),
+    "imputation_error_report": (imputation.imputation_error_report, imputation.IMPUTATION_ERROR_REPORT_SQL),
     "tree_cell_coverage": (imputation.tree_cell_coverage, imputation.TREE_CELL_COVERAGE_SQL),
     "catalog_shape": (profiling.catalog_shape, profiling.CATALOG_SHAPE_SQL),
     "null_profile": (profiling.null_profile, profiling.NULL_PROFILE_SQL),
