@@ -69,6 +69,7 @@ YEAR_EDGES_WIDE = step_edges(1900, 2020, 5)
 SCORE_EDGES = step_edges(1, 10, 1)
 CLASS_EDGES = [0.0, 4.0, 6.0, 7.0, 8.0, 10.0]
 PROJECTION_COMPONENTS = 3
+CLUSTERS = 5
 CURVE_COMPONENTS = 20
 RETAINED_COMPONENTS = 10
 TOP_DIRECTORS = 5

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators.clusters import fit_clusters, nearest_centre
 from tablelens.operators.pca import PcaModel, fit_pca, spectrum_rows, standardized_covariance
 from tablelens.operators.scale import fit_standardizer
 from tablelens.plans.catalog import (
+    CLUSTERS,
     CURVE_COMPONENTS,
     KEY,
     PROJECTION_COMPONENTS,
@@ -91,6 +93,17 @@ def labelled_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_rows(table, model, [KEY], job_folder(spark, "labelled_projection") + "/scores")
 
 
+def projection_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
+    """The labelled projection with a cluster for each film, from 0 for the largest one.
+
+    Clusters are groups of near neighbours among the three components; score classes play no part.
+    """
+    scores = labelled_projection(spark, data_dir)
+    centres = fit_clusters(scores, [f"pc{i + 1}" for i in range(PROJECTION_COMPONENTS)], k)
+    cluster = nearest_centre([f"pc{i + 1}" for i in range(PROJECTION_COMPONENTS)], centres)["cluster"] if centres else F.lit(0)
+    return scores.withColumn("cluster", cluster.cast("int"))
+
+
 def projection_class_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean component scores and size of each score class."""
     scores = labelled_projection(spark, data_dir)
