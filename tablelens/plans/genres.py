@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +15,11 @@ from tablelens.plans.catalog import (
     read_catalog,
     sql_value,
 )
+from tablelens.session import materialize
 from tablelens.sources.tables import read_table
 
+MIN_SUPPORT = 0.01
+
 
 def tokens_long(df: DataFrame, col: str, key: str = KEY) -> DataFrame:
     """One row per piece of each non-null list: key, position (from 0) and token ('' kept)."""
@@ -54,6 +58,35 @@ def multi_hot(df: DataFrame, col: str, vocabulary: list[str], keep: list[str], o
     return df.where(F.col(col).isNotNull()).select(*keep, *counts, rest)
 
 
+def token_rules(df: DataFrame, col: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """How strongly some tokens of a list imply another, for every set of tokens that is frequent.
+
+    One row for each set in at least min_support of the rows with a token, and each of its tokens as
+    consequent; sets may have any size. Confidence is the share of rows with the antecedent that also
+    hold the consequent, lift how much more that is than among all rows.
+    """
+    tokens = F.array_distinct(F.filter(split_literal(col, TOKEN_SEPARATOR), lambda t: t != ""))
+    baskets = materialize(df.select(F.sort_array(tokens).alias("items")).where(F.size("items") > 0), "token_sets")
+    total = baskets.count()
+    # The miner rounds its limit up from an inexact product, so it gets a slightly lower one.
+    mined = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9)).fit(baskets).freqItemsets
+    frequent = materialize(mined.select(F.sort_array("items").alias("items"), F.col("freq").alias("n")).where(F.col("n") >= min_support * total), "frequent_sets")
+    each = frequent.where(F.size("items") > 1).select("items", F.col("n").alias("n_rows"), F.explode("items").alias("consequent"))
+    split = each.select("n_rows", "consequent", F.array_remove("items", F.col("consequent")).alias("given"))
+    having = frequent.select(F.col("items").alias("given"), F.col("n").alias("n_given"))
+    alone = frequent.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("consequent"), F.col("n").alias("n_alone"))
+    confidence = F.col("n_rows") / F.col("n_given")
+    return split.join(having, "given").join(alone, "consequent").select(
+        F.array_join("given", TOKEN_SEPARATOR).alias("antecedent"), "consequent", "n_rows",
+        (F.col("n_rows") / F.lit(total)).alias("support"), confidence.alias("confidence"), (confidence / (F.col("n_alone") / F.lit(total))).alias("lift"),
+    )
+
+
+def genre_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Genres that occur together in at least one percent of the films, and how they imply each other."""
+    return token_rules(read_catalog(spark, data_dir), "genres", min_support)
+
+
 def genre_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film with genres: occurrences of each curated genre (one column each, in
     vocabulary order) and of unlisted tokens. The curated list has a row for each column of

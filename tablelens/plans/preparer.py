@@ -110,6 +110,18 @@ def fit_preparation(df: DataFrame, year_edges: Sequence[float] = YEAR_EDGES, as_
         )
         .collect()
     )
+    if as_of_year is None:  # fixed here, so that a saved fit gives the same ages next year
+        as_of_year = df.sparkSession.range(1).select(F.year(F.current_date())).first()[0]
+    return preparation_of(groups, year_edges, as_of_year, with_pc_imdb)
+
+
+def preparation_of(groups: Sequence, year_edges: Sequence[float], as_of_year: int, with_pc_imdb: bool = False) -> PreparedFit:
+    """The fit that follows from the statistics of each year, score and class bin.
+
+    Each group has ``__year``, ``__score``, ``__class`` and its rows' ``n``; ``nb`` and ``sb``, number
+    and sum of known budgets; ``ng``, ``mg``, ``m2``, ``lo`` and ``hi``, number, mean, squared
+    deviations and range of known gross.
+    """
     kept = [r for r in groups if r["__year"] is not None]
     budget_sum: dict[int, float] = {}
     budget_n: dict[int, int] = {}
@@ -135,8 +147,6 @@ def fit_preparation(df: DataFrame, year_edges: Sequence[float] = YEAR_EDGES, as_
         group = sorted(parts[codes], key=lambda c: (c.mean, c.n))
         n, mean, m2 = merge_cells(group)
         cells.append(Cell(codes, n, mean, m2, min(c.lo for c in group), max(c.hi for c in group)))
-    if as_of_year is None:  # fixed here, so that a saved fit gives the same ages next year
-        as_of_year = df.sparkSession.range(1).select(F.year(F.current_date())).first()[0]
     if not cells:
         raise ValueError("no cleaned rows with a known gross to fit the tree")
     tree = CellTree(["imdb_score_bin", "year_range"], grow_tree(cells, 2), {c.codes for c in cells})
