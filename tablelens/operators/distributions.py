@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.ordering import running_totals
+from tablelens.session import materialize
 
 
 def value_counts_by_side(first: DataFrame, second: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def distribution_distances(first: DataFrame, second: DataFrame, cols: Sequence[s
     Equal values are counted first; running totals then follow the sorted values over range
     partitions, so no task holds a whole column.
     """
-    counts = running_totals(value_counts_by_side(first, second, cols), "name", "value", ["a", "b"])
+    counts = materialize(running_totals(value_counts_by_side(first, second, cols), ["name"], "value", ["a", "b"]), "distributions")
     totals = counts.groupBy("name").agg(F.max("a_total").alias("all_a"), F.max("b_total").alias("all_b"))  # one row a column
     shares = counts.join(F.broadcast(totals), "name").where("all_a > 0 AND all_b > 0")
     return shares.groupBy("name").agg(F.max(F.abs(F.col("a_total") / F.col("all_a") - F.col("b_total") / F.col("all_b"))).alias("distance"))

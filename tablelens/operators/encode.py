@@ -12,21 +12,17 @@ MAX_DICTIONARY = 100_000
 
 
 def observed_values(df: DataFrame, cols: Sequence[str], max_size: int = MAX_DICTIONARY) -> dict[str, list]:
-    """Sorted distinct non-null values of each column, fitted in one aggregation job.
+    """Sorted distinct non-null values of each column.
 
-    Meant for bounded-cardinality columns such as bin indexes; a larger dictionary raises
-    rather than being gathered on the driver.
+    Meant for bounded-cardinality columns such as bin indexes. At most one value more than
+    max_size is gathered; a larger dictionary raises.
     """
-    if not cols:
-        return {}
-    aggs = [F.array_sort(F.collect_set(F.col(c))).alias(c) for c in cols]
-    row = df.agg(*aggs).first()
     out = {}
     for c in cols:
-        values = list(row[c] or [])
-        if len(values) > max_size:
-            raise ValueError(f"{c} has {len(values)} distinct values, more than {max_size}")
-        out[c] = values
+        rows = df.select(c).where(F.col(c).isNotNull()).distinct().limit(max_size + 1).collect()
+        if len(rows) > max_size:
+            raise ValueError(f"{c} has more than {max_size} distinct values")
+        out[c] = sorted(r[0] for r in rows)
     return out
 
 

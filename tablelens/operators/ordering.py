@@ -88,26 +88,21 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     return out.drop("__pid", "__before")
 
 
-def running_totals(df: DataFrame, group_col: str, order_col: str, value_cols: Sequence[str]) -> DataFrame:
+def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str]) -> DataFrame:
     """Add ``<value>_total`` = sum of ``value`` over the group's rows up to this one in ``order_col`` order.
 
     Rows are range-partitioned by group and order column, so a group of any size spreads over many
-    tasks. Each partition's sums per group are gathered (the number of partitions plus groups bounds
-    them) and added to the running sums of later partitions. ``order_col`` must be unique in a group.
+    tasks. Each partition's sums per group are added to the running sums of the group's later
+    partitions. ``order_col`` must be unique in a group, and no column may hold a null.
     """
     from pyspark.sql import Window
 
-    tagged = materialize(df.repartitionByRange(group_col, order_col).withColumn("__pid", F.spark_partition_id()), "running_totals")
-    sums = tagged.groupBy("__pid", group_col).agg(*[F.sum(v).alias(v) for v in value_cols]).collect()
-    offsets, before = [], {}
-    for row in sorted(sums, key=lambda r: r["__pid"]):
-        seen = before.setdefault(row[group_col], [0] * len(value_cols))
-        offsets.append((row["__pid"], row[group_col], *seen))
-        before[row[group_col]] = [a + row[v] for a, v in zip(seen, value_cols)]
-    kind = df.schema[group_col].dataType.simpleString()
-    schema = ", ".join(["__pid int", f"`{group_col}` {kind}", *(f"__before_{v} long" for v in value_cols)])
-    offs = df.sparkSession.createDataFrame(offsets, schema)
-    w = Window.partitionBy("__pid", group_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = tagged.join(F.broadcast(offs), on=["__pid", group_col])
-    totals = {f"{v}_total": F.col(f"__before_{v}") + F.sum(v).over(w) for v in value_cols}
-    return out.withColumns(totals).drop("__pid", *(f"__before_{v}" for v in value_cols))
+    part = ["__pid", *group_cols]
+    tagged = materialize(df.repartitionByRange(*group_cols, order_col).withColumn("__pid", F.spark_partition_id()), "running_totals")
+    sums = tagged.groupBy(*part).agg(*[F.sum(v).alias(f"__part_{v}") for v in value_cols])
+    # One row for each partition that holds some of the group.
+    earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*part, *[F.coalesce(F.sum(f"__part_{v}").over(earlier), F.lit(0)).alias(f"__before_{v}") for v in value_cols])
+    within = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = tagged.join(before, on=part).withColumns({f"{v}_total": F.col(f"__before_{v}") + F.sum(v).over(within) for v in value_cols})
+    return out.drop("__pid", *(f"__before_{v}" for v in value_cols))

@@ -1,29 +1,24 @@
 """Exact and approximate quantiles, quantile bins and box-plot statistics.
 
 Exact quantiles use linear interpolation: quantile p sits at position p(n-1) of the sorted
-values. Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which fails for a hot group holding a large share of a big table. Here each needed
-rank is first bracketed with ``percentile_approx``, the rows below each bracket are counted
-exactly, and only the rows inside the narrow bracket are ranked, so no task ever holds more
-than a small fraction of a group. If a sketch bracket ever misses its rank, that target
-falls back to its whole group, which is still exact.
+values. Spark's exact ``percentile`` keeps every value of a group in one aggregation buffer,
+which fails for a hot group holding a large share of a big table. Here equal values are counted
+first, and running totals over range partitions then tell which ranks each value takes, so a
+group of any size spreads over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.ordering import running_totals
 from tablelens.operators.relational import join_small
 from tablelens.session import materialize
 
 DEFAULT_ACCURACY = 10_000
-# Most rows ranked in one window partition; larger brackets are narrowed first.
-WINDOW_LIMIT = 1_000_000
-REFINE_BUCKETS = 4096
-MAX_ROUNDS = 6
 
 
 def _values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -46,174 +41,35 @@ def _materialize(data: DataFrame) -> DataFrame:
     return materialize(data, "quantiles")
 
 
-def _targets(probs: Sequence[float]) -> list[tuple[int, str]]:
-    """Two exact ranks per probability: the floor and the ceiling of p(n - 1)."""
-    return [(i, side) for i in range(len(probs)) for side in ("lo", "hi")]
-
-
 def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
-    max_groups: int | None = None,
-    window_limit: int = WINDOW_LIMIT,
-    buckets: int = REFINE_BUCKETS,
-    data: DataFrame | None = None,
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), max_groups: int | None = None, data: DataFrame | None = None
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     Returns the group columns, ``n`` and one column ``q{i}`` per entry of ``probs``.
     NULL and NaN values are ignored; groups with a NULL key are ignored. ``max_groups``
-    is a proven bound on the number of groups; without it the group table is counted
-    before it is broadcast.
-
-    Each needed rank starts from a sketch bracket; exact counts below and inside place
-    the rank. While some bracket still holds more than ``window_limit`` rows, one pass
-    splits those brackets into ``buckets`` value buckets, keeps the bucket holding the
-    rank and narrows the bracket to that bucket's observed minimum and maximum. A
-    bracket whose minimum equals its maximum is answered directly; the rest are ranked
-    in a window over at most ``window_limit`` rows each.
+    is a proven bound on the number of groups, whose sizes are then broadcast.
     """
     if data is None:
         data, keys = _values(df, value, by)
-        data = _materialize(data)
     else:
         keys = list(by) or ["__g"]
-    if not by:
-        max_groups = 1
-    targets = _targets(probs)
-    T = len(targets)
-    delta = 3.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    levels = sorted(set(lows + highs))
-    stats = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("__v").alias("__min"),
-        F.max("__v").alias("__max"),
-        F.percentile_approx("__v", levels, accuracy).alias("__sk"),
-    )
-    cols = []
+    counts = data.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    placed = materialize(running_totals(counts, keys, "__v", ["__c"]), "quantiles")
+    sizes = placed.groupBy(*keys).agg(F.max("__c_total").alias("n"))
+    ranked = join_small(placed, sizes, on=keys, bounded=max_groups is not None or not by)
+    picks = []
     for i, p in enumerate(probs):
-        cols.append((F.lit(p) * (F.col("n") - 1)).alias(f"__pos{i}"))
-    for t, (i, side) in enumerate(targets):
-        pos = F.lit(probs[i]) * (F.col("n") - 1)
-        k = F.floor(pos) if side == "lo" else F.ceil(pos)
-        a = F.col("__min") if lows[i] == 0.0 else F.col("__sk")[levels.index(lows[i])]
-        b = F.col("__max") if highs[i] == 1.0 else F.col("__sk")[levels.index(highs[i])]
-        cols += [k.cast("long").alias(f"__k{t}"), a.alias(f"__a{t}"), b.alias(f"__b{t}")]
-    stats = stats.select(*keys, "n", "__min", "__max", *cols)
-    if max_groups is None:
-        # One row per group: written once and counted once, so the joins below broadcast
-        # it under a known bound instead of recomputing the sketches to size it.
-        stats = materialize(stats, "quantile_stats")
-        max_groups = stats.count()
-
-    v = F.col("__v")
-    joined = join_small(data, stats, on=keys, bounded=max_groups is not None)
-    count_aggs = []
-    for t in range(T):
-        count_aggs += [
-            F.count_if(v < F.col(f"__a{t}")).alias(f"__below{t}"),
-            F.count_if((v >= F.col(f"__a{t}")) & (v <= F.col(f"__b{t}"))).alias(f"__in{t}"),
-        ]
-    counts = joined.groupBy(*keys).agg(*count_aggs)
-    state = stats.join(counts, on=keys, how="inner")
-    fixes = {}
-    for t in range(T):
-        below, inside, k = F.col(f"__below{t}"), F.col(f"__in{t}"), F.col(f"__k{t}")
-        ok = (below <= k) & (below + inside > k)
-        fixes[f"__a{t}"] = F.when(ok, F.col(f"__a{t}")).otherwise(F.col("__min"))
-        fixes[f"__b{t}"] = F.when(ok, F.col(f"__b{t}")).otherwise(F.col("__max"))
-        fixes[f"__below{t}"] = F.when(ok, below).otherwise(F.lit(0).cast("long"))
-        fixes[f"__in{t}"] = F.when(ok, inside).otherwise(F.col("n"))
-    state = _materialize(state.withColumns(fixes))
-
-    for _ in range(MAX_ROUNDS):
-        open_in = [F.when(F.col(f"__a{t}") < F.col(f"__b{t}"), F.col(f"__in{t}")).otherwise(F.lit(0)) for t in range(T)]
-        widest = state.agg(F.max(F.greatest(*open_in)).alias("m")).first()["m"] or 0
-        if widest <= window_limit:
-            break
-        state = _refine(data, keys, state, T, window_limit, buckets, max_groups)
-
-    # Brackets holding one distinct value answer their rank directly; others are ranked.
-    joined = join_small(data, state, on=keys, bounded=max_groups is not None)
-    member = F.array(
-        *[
-            F.when((F.col(f"__a{t}") < F.col(f"__b{t}")) & (v >= F.col(f"__a{t}")) & (v <= F.col(f"__b{t}")), F.lit(t))
-            for t in range(T)
-        ]
-    )
-    k = below = F.lit(None).cast("long")
-    for t in range(T):
-        here = F.col("__t") == t
-        k = F.when(here, F.col(f"__k{t}")).otherwise(k)
-        below = F.when(here, F.col(f"__below{t}")).otherwise(below)
-    cand = joined.select(*keys, "__v", F.explode(F.array_compact(member)).alias("__t"), *[F.col(f"__{x}{t}") for t in range(T) for x in ("k", "below")])
-    cand = cand.select(*keys, "__v", "__t", k.alias("__k"), below.alias("__below"))
-    w = Window.partitionBy(*keys, "__t").orderBy("__v")
-    ranked = cand.withColumn("__rank", F.row_number().over(w) - 1 + F.col("__below"))
-    picked = ranked.where(F.col("__rank") == F.col("__k"))
-    ends = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("__t") == t, v)).alias(f"__r{t}") for t in range(T)])
-    result = state.join(ends, on=keys, how="left")
+        at = F.lit(float(p)) * (F.col("n") - 1)
+        for side, rank in (("lo", F.floor(at)), ("hi", F.ceil(at))):
+            picks.append(F.max(F.when((F.col("__c_total") - F.col("__c") <= rank) & (rank < F.col("__c_total")), F.col("__v"))).alias(f"__{side}{i}"))
+    found = ranked.groupBy(*keys, "n").agg(*picks)
     outs = []
-    for i in range(len(probs)):
-        tl, th = targets.index((i, "lo")), targets.index((i, "hi"))
-        vals = []
-        for t in (tl, th):
-            single = F.col(f"__a{t}") == F.col(f"__b{t}")
-            vals.append(F.when(single, F.col(f"__a{t}")).otherwise(F.col(f"__r{t}")))
-        vlo, vhi = vals
-        frac = F.col(f"__pos{i}") - F.col(f"__k{tl}")
-        outs.append(F.when(frac == 0, vlo).otherwise(vlo + frac * (vhi - vlo)).alias(f"q{i}"))
-    return result.select(*by, "n", *outs)
-
-
-def _refine(data: DataFrame, keys: list[str], state: DataFrame, T: int, limit: int, buckets: int, max_groups: int | None) -> DataFrame:
-    """Narrow every bracket holding more than ``limit`` rows to one value bucket."""
-    v = F.col("__v")
-    joined = join_small(data, state, on=keys, bounded=max_groups is not None)
-    member = []
-    for t in range(T):
-        a, b, inside = F.col(f"__a{t}"), F.col(f"__b{t}"), F.col(f"__in{t}")
-        wide = (a < b) & (inside > limit) & (v >= a) & (v <= b)
-        bucket = F.least(F.floor((v - a) / (b - a) * buckets), F.lit(buckets - 1)).cast("int")
-        member.append(F.when(wide, F.struct(F.lit(t).alias("t"), bucket.alias("j"))))
-    cand = joined.select(*keys, "__v", F.explode(F.array_compact(F.array(*member))).alias("__m"))
-    hist = cand.groupBy(*keys, F.col("__m.t").alias("__t"), F.col("__m.j").alias("__j")).agg(
-        F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
-    )
-    # At most `buckets` rows per (group, target): the running count is a small window.
-    w = Window.partitionBy(*keys, "__t").orderBy("__j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("__cum", F.sum("__c").over(w))
-    k = below = F.lit(None).cast("long")
-    for t in range(T):
-        here = F.col("__t") == t
-        k = F.when(here, F.col(f"__k{t}")).otherwise(k)
-        below = F.when(here, F.col(f"__below{t}")).otherwise(below)
-    info = state.select(*keys, *[F.col(f"__{x}{t}") for t in range(T) for x in ("k", "below")])
-    hist = join_small(hist, info, on=keys, bounded=max_groups is not None).withColumn("__kk", k).withColumn("__bb", below)
-    start = F.col("__bb") + F.col("__cum") - F.col("__c")
-    chosen = hist.where((start <= F.col("__kk")) & (F.col("__bb") + F.col("__cum") > F.col("__kk")))
-    chosen = chosen.select(*keys, "__t", "__lo", "__hi", start.alias("__nb"), F.col("__c").alias("__nc"))
-    wide = chosen.groupBy(*keys).agg(
-        *[
-            F.max(F.when(F.col("__t") == t, F.struct("__lo", "__hi", "__nb", "__nc"))).alias(f"__x{t}")
-            for t in range(T)
-        ]
-    )
-    out = state.join(wide, on=keys, how="left")
-    updates = {}
-    for t in range(T):
-        hit = F.col(f"__x{t}").isNotNull()
-        updates[f"__a{t}"] = F.when(hit, F.col(f"__x{t}.__lo")).otherwise(F.col(f"__a{t}"))
-        updates[f"__b{t}"] = F.when(hit, F.col(f"__x{t}.__hi")).otherwise(F.col(f"__b{t}"))
-        updates[f"__below{t}"] = F.when(hit, F.col(f"__x{t}.__nb")).otherwise(F.col(f"__below{t}"))
-        updates[f"__in{t}"] = F.when(hit, F.col(f"__x{t}.__nc")).otherwise(F.col(f"__in{t}"))
-    out = out.withColumns(updates).drop(*[f"__x{t}" for t in range(T)])
-    return _materialize(out)
+    for i, p in enumerate(probs):
+        lo, hi, at = F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.lit(float(p)) * (F.col("n") - 1)
+        share = at - F.floor(at)
+        outs.append(F.when(share == 0, lo).otherwise(lo + share * (hi - lo)).alias(f"q{i}"))
+    return found.select(*by, "n", *outs)
 
 
 def approx_quantiles(
@@ -235,7 +91,7 @@ def quantile_edges(df: DataFrame, value: str, q: int, exact: bool = True, accura
     """Edges e0..eq of q equal-frequency bins (e0 the minimum, eq the maximum)."""
     probs = [i / q for i in range(q + 1)]
     if exact:
-        row = exact_quantiles(df, value, probs, accuracy=accuracy).first()
+        row = exact_quantiles(df, value, probs).first()
         if row is None:
             raise ValueError(f"{value} has no values to bin")
         return [float(row[f"q{i}"]) for i in range(q + 1)]
@@ -274,14 +130,11 @@ def box_stats(
     data, keys = _values(df, value, by)
     data = _materialize(data)
     if exact:
-        qs = exact_quantiles(df, value, [0.25, 0.5, 0.75], by, accuracy=accuracy, max_groups=max_groups, data=data)
+        qs = exact_quantiles(df, value, [0.25, 0.5, 0.75], by, max_groups=max_groups, data=data)
     else:
         qs = approx_quantiles(df, value, [0.25, 0.5, 0.75], by, accuracy=accuracy, data=data)
-    # The quartiles are one row per group: materialised once, they are counted and joined
-    # without running the quantile passes again.
+    # One row per group: materialised once, so that Spark knows the size before it joins.
     qs = materialize(qs, "box_quartiles")
-    if max_groups is None:
-        max_groups = qs.count()
     if not by:
         qs = qs.withColumn("__g", F.lit(0))
         max_groups = 1

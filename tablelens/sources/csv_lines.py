@@ -266,7 +266,9 @@ def read_csv_files(
     reason = F.when(F.col(corrupt).isNotNull(), F.lit("malformed record")).when(
         F.size(bad_cols) > 0, F.concat(F.lit("unparseable number in "), F.array_join(bad_cols, ","))
     )
-    parsed = raw.select("file_name", F.col(corrupt).alias("line"), reason.alias("reason"), F.struct(*values).alias("__row"))
+    # Only a malformed record comes with its line; that of another rejected one is written anew from its fields.
+    line = F.coalesce(F.col(corrupt), F.when(reason.isNotNull(), F.to_csv(F.struct(*header), {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})))
+    parsed = raw.select("file_name", line.alias("line"), reason.alias("reason"), F.struct(*values).alias("__row"))
     rows = parsed.where(F.col("reason").isNull()).select("file_name", *[F.col(f"__row.{f.name}").alias(f.name) for f in schema.fields])
     quarantine = parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
     return CsvParse(rows, quarantine)

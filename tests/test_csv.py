@@ -5,6 +5,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablelens.plans import csv_jobs
 from tablelens.plans.catalog import DATA_SCHEMA
@@ -187,3 +188,16 @@ def test_csv_files_quarantine_and_inference(spark, scratch):
     assert rows == {" B": (None, 'x "y", z'), "C": (1, "w")}
     assert parsed.rows.schema["a"].dataType.typeName() == "long"
     assert [r["reason"] for r in parsed.quarantine.collect()] == ["malformed record"]
+
+
+def test_records_with_unparseable_numbers_keep_their_text(spark, scratch):
+    # Made-up CSV content for the test.
+    path = os.path.join(scratch, "t.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('a,b\n1,x\nabc," say ""hi"", now"\n')
+    from tablelens.sources.csv_lines import read_csv_files
+
+    parsed = read_csv_files(spark, path, StructType([StructField("a", LongType()), StructField("b", StringType())]))
+    rejected = parsed.quarantine.collect()
+    assert [(r["line"], r["reason"]) for r in rejected] == [('abc," say ""hi"", now"', "unparseable number in a")]
+    assert [(r["a"], r["b"]) for r in parsed.rows.collect()] == [(1, "x")]

@@ -155,15 +155,14 @@ def test_running_max_before(spark):
         best = max(best, v)
 
 
-@pytest.mark.parametrize("accuracy,limit", [(10, 1_000_000), (10_000, 1_000_000), (10, 50), (10_000, 7)])
-def test_exact_quantiles_with_a_hot_group(spark, accuracy, limit):
+def test_exact_quantiles_with_a_hot_group(spark):
     rng = np.random.default_rng(11)
-    rows = [("hot", float(v)) for v in rng.integers(0, 50, 6000)]
+    rows = [("hot", float(v)) for v in [*rng.integers(0, 50, 3000), *rng.normal(25, 9, 3000)]]
     rows += [("warm", float(v)) for v in rng.normal(0, 1e6, 700)]
     rows += [("one", 3.5), ("odd", None), ("odd", float("nan")), ("odd", 2.0), ("odd", 2.0), (None, 1.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], accuracy=accuracy, window_limit=limit, buckets=8).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
     assert set(got) == {"hot", "warm", "one", "odd"}
     for g in got:
         values = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
@@ -199,3 +198,25 @@ def test_split_on_null_treats_nan_as_missing(spark):
     known, missing = split_on_null(df, "y")
     assert [r["i"] for r in known.collect()] == [1]
     assert sorted(r["i"] for r in missing.collect()) == [2, 3]
+
+
+def test_running_totals_of_a_group_that_spreads_over_partitions(spark):
+    from tablelens.operators.ordering import running_totals
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [("hot", i, i % 7) for i in range(900)] + [("b", i, 1) for i in range(3)]
+        found = running_totals(spark.createDataFrame(rows, "g string, at long, n long"), ["g"], "at", ["n"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for group in ("hot", "b"):
+        own = sorted((r["at"], r["n"], r["n_total"]) for r in found if r["g"] == group)
+        assert [total for _, _, total in own] == np.cumsum([n for _, n, _ in own]).tolist()
+
+
+def test_a_large_dictionary_is_not_gathered(spark):
+    from tablelens.operators.encode import observed_values
+
+    assert observed_values(spark.createDataFrame([(2,), (None,), (1,), (2,)], "a int"), ["a"]) == {"a": [1, 2]}
+    with pytest.raises(ValueError, match="more than 10"):
+        observed_values(spark.range(11), ["id"], max_size=10)
