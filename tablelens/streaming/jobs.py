@@ -186,25 +186,59 @@ def stream_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, late records and distinct films per export day, as records stream in.
 
     A record is late when its export time is more than 24 hours before the latest export
-    time among records with a smaller record number, in whatever order files arrive. Each
-    batch appends its records' narrow columns; the day totals are taken over all of them.
+    time among the records before it: those of earlier batches, and those of its own batch
+    with a smaller record number.
     """
     return run_daily_exports(spark, data_dir, job_folder(spark, "stream_daily_exports"))
 
 
-def run_daily_exports(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    stream = read_stream(spark, source, "film_catalog").select(KEY, "exported_at", "title_link")
+def _day_totals_sink(path: str, summarise: Callable[[DataFrame, DataFrame | None], DataFrame]):
+    """A sink that keeps one row of running totals per export day.
+
+    ``summarise`` gives a batch's own day rows, and may look at the totals before it. They are
+    added to the totals after the batch before and written under this batch's number, so a batch
+    costs its own records and one row per day, and a replayed one writes the same totals again.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/records/batch={batch_id}")
+        before = batch.sparkSession.read.parquet(f"{path}/batch={batch_id - 1}") if batch_id else None
+        days = summarise(batch, before)
+        days = days if before is None else days.unionByName(before)
+        sums = [F.sum(c).alias(c) for c in days.columns if c.startswith("n_")]
+        latest = [F.max(c).alias(c) for c in days.columns if c == "latest"]
+        days.groupBy("export_day").agg(*sums, *latest).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return sink
+
 
-    run_stream(stream, sink, folder)
-    received = spark.read.parquet(f"{folder}/records").drop("batch")
-    flagged = running_max_before(received, KEY, "exported_at", "__latest")
+def _records_by_day(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+    latest = before.agg(F.max("latest")).first()[0] if before is not None else None
+    flagged = running_max_before(batch, KEY, "exported_at", "__latest", initial=latest)
     late = F.col("exported_at") < F.col("__latest") - F.expr(LATE_AFTER)
-    return flagged.groupBy(F.to_date("exported_at").alias("export_day")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(late).alias("n_late"), F.countDistinct("title_link").alias("n_films")
-    )
+    return flagged.groupBy("export_day").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(late).alias("n_late"), F.max("exported_at").alias("latest"))
+
+
+def _films_by_day(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+    return batch.groupBy("export_day").agg(F.count("title_link").alias("n_films"))
+
+
+def run_daily_exports(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """The totals after every record now in ``source``; rerunning with the same ``folder`` resumes.
+
+    Old records are never read again. Which films a day has seen is state of the stream, one key
+    for each day and film.
+    """
+    stream = read_stream(spark, source, "film_catalog").select(KEY, "exported_at", "title_link", F.to_date("exported_at").alias("export_day"))
+    run_stream(stream, _day_totals_sink(f"{folder}/records/days", _records_by_day), f"{folder}/records")
+    films = stream.select("export_day", "title_link").dropDuplicates()
+    run_stream(films, _day_totals_sink(f"{folder}/films/days", _films_by_day), f"{folder}/films")
+
+    def current(part: str) -> DataFrame:
+        days = spark.read.parquet(f"{folder}/{part}/days")
+        return days.where(F.col("batch") == (days.agg(F.max("batch")).first()[0] or 0))
+
+    both = current("records").unionByName(current("films"), allowMissingColumns=True)
+    return both.groupBy("export_day").agg(*[F.sum(c).alias(c) for c in ("n_records", "n_late", "n_films")])
 
 
 # Checking SQL (DuckDB dialect): a stream's final result equals the batch answer.

@@ -3,7 +3,9 @@ restart from the saved progress with more files arriving in between."""
 
 import os
 import tempfile
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from compare import diff_rows, duck
@@ -66,6 +68,27 @@ def test_catalog_streams_resume(spark, data_root, scale):
         assert not problems, (name, problems)
 
 
+def test_late_records_update_their_day_without_the_old_files(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="daily-")
+    at = lambda day, hour: datetime(2020, 5, day, hour)
+
+    def arrive(name, rows):  # records made up for the test
+        path = os.path.join(src, f"film_catalog-{name}.parquet")
+        ids, times, films = zip(*rows)
+        pq.write_table(pa.table({"record_id": ids, "exported_at": pa.array(times, pa.timestamp("us")), "title_link": pa.array(films, pa.string())}), path)
+        return path
+
+    def days():
+        return sorted(((r.export_day.day, r.n_records, r.n_late, r.n_films) for r in jobs.run_daily_exports(spark, src, out).collect()))
+
+    first = arrive("a", [(1, at(1, 8), "x"), (2, at(1, 9), "y"), (3, at(3, 8), "x"), (4, at(1, 10), None)])
+    assert days() == [(1, 3, 1, 2), (3, 1, 0, 1)]
+    os.unlink(first)
+    arrive("b", [(6, at(2, 9), "z"), (5, at(1, 11), "x"), (7, at(1, 12), "new"), (8, at(4, 1), "x")])
+    assert days() == [(1, 5, 3, 3), (2, 1, 0, 1), (3, 1, 0, 1), (4, 1, 0, 1)]
+    assert days() == [(1, 5, 3, 3), (2, 1, 0, 1), (3, 1, 0, 1), (4, 1, 0, 1)]
+
+
 def test_csv_ingest_resumes_and_counts_redelivery_once(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     staged = tempfile.mkdtemp(prefix="stage-")
