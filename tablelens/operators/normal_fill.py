@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-7
 MAX_COLUMNS = 24  # a pattern is one bit a column
 PATTERNS_AT_ONCE = 4096
+DETERMINED = 1e-4  # a column with a smaller share of its deviation left is settled by the others
 _RIDGE = 1e-10  # keeps columns that determine each other solvable
 
 
@@ -79,6 +80,28 @@ class NormalFill:
         return out
 
 
+    def surprise(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each present value should be given the row's others, and its distance from that in deviations.
+
+        Both are NaN for gaps, constant columns and values that the others determine.
+        """
+        live = np.flatnonzero(self.deviations > 0)
+        units = (scaled(values[:, live]) - self.centres[live]) / self.deviations[live]
+        expected, distance = np.full(values.shape, np.nan), np.full(values.shape, np.nan)
+        patterns, rows = np.unique(~np.isnan(units), axis=0, return_inverse=True)
+        for number, pattern in enumerate(patterns):
+            own, known = np.flatnonzero(rows.ravel() == number), np.flatnonzero(pattern)
+            covariance = self.covariance[np.ix_(known, known)]
+            precision = np.linalg.inv(covariance + _RIDGE * np.eye(known.size))
+            spread = 1 / np.sqrt(np.diag(precision))  # of a value given the others
+            gap = (units[np.ix_(own, known)] - self.mean[known]) @ precision * spread**2
+            free = spread >= DETERMINED * np.sqrt(np.diag(covariance))
+            place = np.ix_(own, live[known[free]])
+            hoped = (units[np.ix_(own, known)] - gap) * self.deviations[live[known]] + self.centres[live[known]]
+            expected[place], distance[place] = unscaled(hoped)[:, free], (gap / spread)[:, free]
+        return expected, distance
+
+
 def regressions(mean: np.ndarray, covariance: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each pattern, base and weights with which base + weights @ x is the expected row given the present x."""
     both = present[:, :, None] & present[:, None, :]
@@ -175,3 +198,20 @@ def fill_gaps(df: DataFrame, cols: Sequence[str], model: NormalFill) -> DataFram
 
     filled = df.select(*others, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(fill, schema)
     return filled.select(*others, *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in cols])
+
+
+def unlikely_values(df: DataFrame, key: str, cols: Sequence[str], model: NormalFill, min_deviation: float) -> DataFrame:
+    """One row for each value of cols at least min_deviation from what the row's other values suggest; map-only."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            values = _matrix(pdf[list(cols)])
+            expected, distance = model.surprise(values)
+            row, col = np.nonzero(np.abs(distance) >= min_deviation)  # NaN is never beyond the limit
+            yield pd.DataFrame({
+                key: pdf[key].to_numpy()[row], "column_name": np.array(cols, object)[col], "value": values[row, col],
+                "expected_value": expected[row, col], "deviation": distance[row, col],
+            })
+
+    schema = f"`{key}` {df.schema[key].dataType.simpleString()}, column_name string, value double, expected_value double, deviation double"
+    return df.select(key, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(find, schema)

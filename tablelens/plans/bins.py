@@ -11,7 +11,8 @@ from tablelens.functions.binning import bin_bounds
 from tablelens.functions.missing import nan_to_null
 from tablelens.operators.encode import code_of, observed_values
 from tablelens.operators.profile import bin_summary
-from tablelens.operators.quantiles import quantile_bin, quantile_edges
+from tablelens.operators.quantiles import exact_quantiles, quantile_bin, quantile_edges
+from tablelens.operators.relational import join_small
 from tablelens.plans.catalog import (
     CLASS_EDGES,
     KEY,
@@ -29,6 +30,7 @@ from tablelens.plans.catalog import (
     sql_value,
     year_bin,
 )
+from tablelens.session import materialize
 from tablelens.sources.tables import read_table
 
 
@@ -158,6 +160,25 @@ def budget_gaps_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_quantile_bins_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five equal-frequency score bins within each five-year release period, to compare eras.
+
+    Edges may be equal when many films share a score; a bin between equal edges is empty, but the
+    first bin always holds the values at its edge.
+    """
+    films = cleaned(read_catalog(spark, data_dir)).select(year_bin(YEAR_EDGES).alias("period"), "imdb_score").where("period is not null")
+    films = materialize(films, "period_scores")
+    periods = len(YEAR_EDGES) - 1
+    edges = exact_quantiles(films, "imdb_score", [k / 5 for k in range(6)], by=["period"], max_groups=periods)
+    placed = join_small(films, edges, on="period", bounded=True)  # one row for each period
+    score = F.col("imdb_score")
+    inside = [score <= F.col("q1"), *[(score > F.col(f"q{k}")) & (score <= F.col(f"q{k + 1}")) for k in range(1, 5)]]
+    counts = placed.groupBy("period", *[f"q{k}" for k in range(6)]).agg(*[F.count_if(c).alias(f"n{k}") for k, c in enumerate(inside)])
+    rows = F.array(*[F.struct(F.lit(k).alias("qbin"), F.col(f"q{k}").alias("lo"), F.col(f"q{k + 1}").alias("hi"), F.col(f"n{k}").alias("n_rows")) for k in range(5)])
+    start, end = bin_bounds("period", YEAR_EDGES)
+    return counts.select(start.cast("int").alias("period_start"), end.cast("int").alias("period_end"), F.inline(rows))
+
+
 _YEAR = sql_bin("title_year", YEAR_EDGES)
 _YEAR_WIDE = sql_bin("title_year", YEAR_EDGES_WIDE)
 _SCORE = sql_bin("imdb_score", SCORE_EDGES)
@@ -185,6 +206,14 @@ SCORE_QUANTILE_BINS_SQL = f"""
 WITH src AS (SELECT record_id, imdb_score AS v FROM ({sql_cleaned()}) c),{_QUANTILE_BINS}
 SELECT record_id, qbin, q[qbin + 1] AS lo, q[qbin + 2] AS hi FROM b"""
 
+SCORE_QUANTILE_BINS_BY_PERIOD_SQL = f"""
+WITH src AS (SELECT {_YEAR} AS p, imdb_score AS v FROM ({sql_cleaned()}) c),
+e AS (SELECT p, quantile_cont(v, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM src WHERE p IS NOT NULL GROUP BY p)
+SELECT CAST({sql_edge("p", YEAR_EDGES, 1)} AS INTEGER) AS period_start, CAST({sql_edge("p", YEAR_EDGES, 2)} AS INTEGER) AS period_end,
+       CAST(k AS INTEGER) AS qbin, q[k + 1] AS lo, q[k + 2] AS hi,
+       (SELECT count(*) FROM src WHERE src.p = e.p AND v <= q[k + 2] AND (v > q[k + 1] OR k = 0)) AS n_rows
+FROM e, range(5) t(k)"""
+
 PRICE_QUANTILE_BINS_SQL = f"""
 WITH src AS (SELECT l_extendedprice AS v FROM lineitem WHERE l_extendedprice IS NOT NULL AND NOT isnan(l_extendedprice)),{_QUANTILE_BINS}
 SELECT qbin, q[qbin + 1] AS lo, q[qbin + 2] AS hi, CAST(count(*) AS BIGINT) AS n_rows FROM b GROUP BY qbin, q"""

@@ -1,4 +1,4 @@
-"""New CSV exports beside the catalogue: how far they differ from it, and one merged record per film."""
+"""Exports over time: how far new ones differ from the catalogue, one merged record per film, and its history."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.missing import nan_to_null
 from tablelens.operators.distributions import distribution_distances
-from tablelens.plans.catalog import DATA_COLUMNS, DATA_SCHEMA, NUMERIC_COLUMNS, read_catalog
+from tablelens.operators.versions import record_versions
+from tablelens.plans.catalog import DATA_COLUMNS, DATA_SCHEMA, KEY, NUMERIC_COLUMNS, read_catalog, sql_value
 from tablelens.plans.csv_jobs import load_catalog_lines
 from tablelens.session import job_folder, materialize
 from tablelens.sources.csv_lines import parse_frame, write_parse
@@ -61,3 +62,27 @@ def film_master(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = records.groupBy("title_link").agg(F.max_by("record", "place").alias("record"), F.count(F.lit(1)).alias("n_records"))
     merged = chosen.select("record.*", "n_records")
     return materialize(merged, "film_master")
+
+
+def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each film's catalogue record changed over its exports, one row per version.
+
+    Tells which values were corrected and when. Successive exports of a film that agree in all data
+    columns are one version; a return to earlier values is a new one.
+    """
+    films = nan_to_null(read_catalog(spark, data_dir))
+    return record_versions(films, "title_link", ["exported_at", KEY], "exported_at", DATA_COLUMNS)
+
+
+_OTHERS = [c for c in DATA_COLUMNS if c != "title_link"]
+_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ("exported_at", KEY, *_OTHERS))
+_CHANGES = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _OTHERS)
+
+FILM_HISTORY_SQL = f"""
+WITH c AS (SELECT record_id, exported_at, title_link, {", ".join(f"{sql_value(c)} AS {c}" for c in _OTHERS)} FROM film_catalog WHERE title_link IS NOT NULL),
+m AS (SELECT *, row_number() OVER w AS place, concat_ws(',', {_CHANGES}) AS changes FROM c WINDOW w AS (PARTITION BY title_link ORDER BY {_ORDER})),
+v AS (SELECT *, count(*) FILTER (WHERE place = 1 OR changes <> '') OVER (PARTITION BY title_link ORDER BY place) AS version FROM m),
+n AS (SELECT title_link, version, count(*) AS n_records FROM v GROUP BY title_link, version)
+SELECT v.title_link, CAST(v.version AS INTEGER) AS version, exported_at AS valid_from, lead(exported_at) OVER (PARTITION BY v.title_link ORDER BY v.version) AS valid_to,
+       n_records, CASE WHEN place > 1 THEN changes END AS changed_columns, {", ".join(_OTHERS)}
+FROM v JOIN n ON n.title_link = v.title_link AND n.version = v.version WHERE place = 1 OR changes <> ''"""

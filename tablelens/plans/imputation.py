@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablelens.operators.encode import code_of
 from tablelens.operators.impute import group_mean_fill
 from tablelens.operators.leave_out import leave_one_out_errors
-from tablelens.operators.normal_fill import fill_gaps, fit_normal_fill
+from tablelens.operators.normal_fill import fill_gaps, fit_normal_fill, unlikely_values
 from tablelens.plans.catalog import (
     KEY,
     MONEY,
@@ -26,6 +26,7 @@ from tablelens.plans.preparer import _CELL_KEY, fit_preparation
 from tablelens.session import materialize
 
 N_YEAR_BINS = len(YEAR_EDGES) - 1
+MIN_DEVIATION = 4.0
 
 
 def budget_group_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,16 @@ def numeric_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(films, NUMERIC_COLUMNS, fit_normal_fill(films, NUMERIC_COLUMNS))
 
 
+def suspect_values(spark: SparkSession, data_dir: str, min_deviation: float = MIN_DEVIATION) -> DataFrame:
+    """Recorded values that contradict the rest of their record, such as budgets in small-unit currencies.
+
+    Judged by the distribution that fills the gaps, so that errors are found before they distort
+    fills and projections.
+    """
+    films = materialize(read_catalog(spark, data_dir).select(KEY, *NUMERIC_COLUMNS), "numeric_columns")
+    return unlikely_values(films, KEY, NUMERIC_COLUMNS, fit_normal_fill(films, NUMERIC_COLUMNS), min_deviation)
+
+
 def imputation_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the group means used for budget and gross miss known values of films they don't know.
 

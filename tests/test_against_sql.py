@@ -7,13 +7,15 @@ import os
 import pytest
 from compare import diff_rows, duck
 
-from tablelens.plans import bins, directors, distributions, genres, imputation, profiling
+from tablelens.plans import bins, directors, distributions, exports, genres, imputation, profiling
 from tablelens.streaming import jobs as stream_jobs
 
 CASES = {
     "year_range_bins": (bins.year_range_bins, bins.YEAR_RANGE_BINS_SQL),
     "score_fixed_bins": (bins.score_fixed_bins, bins.SCORE_FIXED_BINS_SQL),
     "score_quantile_bins": (bins.score_quantile_bins, bins.SCORE_QUANTILE_BINS_SQL),
+    "score_quantile_bins_by_period": (bins.score_quantile_bins_by_period, bins.SCORE_QUANTILE_BINS_BY_PERIOD_SQL),
+    "film_history": (exports.film_history, exports.FILM_HISTORY_SQL),
     "price_quantile_bins": (bins.price_quantile_bins, bins.PRICE_QUANTILE_BINS_SQL),
     "year_bin_codes": (bins.year_bin_codes, bins.YEAR_BIN_CODES_SQL),
     "film_age": (bins.film_age, bins.FILM_AGE_SQL),

@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from tablelens.operators.normal_fill import fill_gaps, fit_normal_fill, scaled, unscaled
+from tablelens.operators.normal_fill import fill_gaps, fit_normal_fill, scaled, unlikely_values, unscaled
 from tablelens.plans.imputation import numeric_gap_fill
 from tablelens.plans.catalog import NUMERIC_COLUMNS, read_catalog
 
@@ -67,3 +67,25 @@ def test_catalogue_has_no_gaps_left(spark, data_root, scale):
     for r in rows:
         assert all(v is not None and math.isfinite(v) for v in r[1:])
         assert any(all(old is None or old != old or old == new for old, new in zip(was[1:], r[1:])) for was in before[r.record_id])
+
+
+def test_unlikely_values_equal_a_regression_of_each_value_on_the_others(spark):
+    random = np.random.default_rng(4)
+    rows = unscaled(random.normal(size=(200, 2)) @ random.normal(size=(2, 3)) + 0.3 * random.normal(size=(200, 3)) + 2)
+    rows[random.random(rows.shape) < 0.2] = np.nan
+    rows[7] = [-900.0, 5.0, 5.0]
+    table = spark.createDataFrame([(i, 1.0, None, *map(float, r)) for i, r in enumerate(rows)], "id long, constant double, empty double, a double, b double, c double")
+    cols = ["constant", "empty", "a", "b", "c"]
+    model = fit_normal_fill(table, cols)
+    expected = {}
+    for i, row in enumerate((scaled(rows) - model.centres[2:]) / model.deviations[2:]):
+        for c in np.flatnonzero(~np.isnan(row)):
+            others = [o for o in np.flatnonzero(~np.isnan(row)) if o != c]
+            weights = model.covariance[c, others] @ np.linalg.inv(model.covariance[np.ix_(others, others)])
+            mean = model.mean[c] + weights @ (row[others] - model.mean[others])
+            expected[i, "abc"[c]] = (row[c] - mean) / math.sqrt(model.covariance[c, c] - weights @ model.covariance[others, c])
+    found = {(r.id, r.column_name): r for r in unlikely_values(table, "id", cols, model, 1.5).collect()}
+    assert (7, "a") in found and set(found) == {k for k, d in expected.items() if abs(d) >= 1.5}
+    for k, r in found.items():
+        assert r.deviation == pytest.approx(expected[k], abs=1e-5) and (r.value > r.expected_value) == (r.deviation > 0)
+    assert unlikely_values(table.limit(0), "id", cols, model, 1.5).count() == 0
