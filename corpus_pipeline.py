@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents that go on, with the columns
 doc_id, text, lang, source and n_chars; the last one returns the tokens of each document.
+
+Null and empty texts pass through every stage that doesn't reject them by their score, and end
+without tokens. Rows that repeat an id are one document and stay or go together. Rows without an id
+are never near copies or leaks, since no report can name them. Empty tables give no rows.
 """
 
 from __future__ import annotations
