@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.ordering import row_index, running_totals
 
-BLOCK_ROWS = 100_000  # numbered rows that one task compares with their neighbours
+BLOCK_ROWS = 10_000  # numbered rows that one task compares with their neighbours
 
 
 def with_neighbour(df: DataFrame, number: str, step: int, cols: Sequence[str], name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
