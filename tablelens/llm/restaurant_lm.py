@@ -1,25 +1,28 @@
-"""A hierarchical Pitman-Yor language model, fitted and applied by distributed passes.
-
-A word is drawn in the restaurant of its context, the ending of the word before it; all context
-restaurants share one parent, whose own base is uniform over the known words and one for all
-others. In each restaurant customers (word occurrences) sit at tables, and each table is a customer
-of the parent. Seatings are sampled by Gibbs sweeps: given the table totals of the sweep before,
-the seatings of different words are independent, so words are dealt out over tasks and only one
-total for each context is exchanged between sweeps. Probabilities are averaged over several
-seatings.
-
-Nothing of the size of the vocabulary is broadcast. Texts are reduced to chunks that list each
-(word, context) pair once; chunks ask the tasks that own the words for the pairs' probabilities.
-A frequent word costs a chunk at most one entry for each context.
+"""A hierarchical Pitman-Yor language model, fitted and applied by joins and grouped sums.
+
+Every word is a context with a restaurant of its own, in which the words that follow it are served;
+the start of a text is one more context. In each restaurant customers (occurrences of a word) sit at
+tables, and each table is a customer of the parent that all restaurants share. The parent holds one
+table for each known word and keeps the rest of its probability for all unknown words together.
+
+Seatings are sampled by Gibbs sweeps. A sweep takes all customers of one word in one restaurant away
+and draws the number of tables at which they sit anew from its exact distribution, given the tables
+of all others. That is done for all pairs of context and word at once, with the others' tables as the
+sweep before left them. Occurrences that stand alone always have one table and are never drawn.
+Predictive probabilities are averaged over several sweeps.
+
+Pairs, contexts and words are ordinary rows, which Spark joins and adds up; only a few sums over the
+whole corpus reach the driver. Draws depend on the pair and the sweep alone, so a task that runs
+again gives the same tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,274 +30,188 @@ from tablelens.llm.words import hashed_words, mix
 from tablelens.session import materialize
 from tablelens.sources.tables import read_table
 
-CONTEXT_BITS = 5
-CONTEXTS = 1 << CONTEXT_BITS  # classes of word endings; one more total each is exchanged
-PAIRS_PER_BUCKET = 1_000_000
-SWEEPS, SAMPLES = 3, 4
+BURN_IN, SAMPLES = 2, 2  # sweeps that are passed over, and sweeps that are averaged
 STRENGTH = 1.0
-BATCHING = 16  # customers arrive in batches of 1/16 of those seated, at the chances of the first
+EXACT_CUSTOMERS = 512  # beyond, table numbers follow the limit for many customers
 
-_LOW = np.uint64(CONTEXTS - 1)
-_END = mix(np.array([0xE0F], np.uint64))[0] & ~_LOW
+_START, _END = mix(np.array([0x57A, 0xE0F], np.uint64))
+END = int(_END.view(np.int64))
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Integers as compressed planes of bytes of their differences."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T)
-    return len(values).to_bytes(8, "little") + (pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b"")
+def neighbours(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each row its number, and its distinct pairs as contexts, words and how often they occur."""
+    for part in hashed_words(texts):
+        edges = part.offsets.tolist()
+        for row, (a, b) in enumerate(zip(edges, edges[1:]), part.first):
+            line = np.concatenate([[_START], part.hashes[a:b], [_END]])
+            _, first, counts = np.unique(mix(line[:-1]) + line[1:], return_index=True, return_counts=True)
+            yield row, line[first], line[first + 1], counts
 
 
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
-    if not size:
-        return np.zeros(0, kind)
-    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd", asbytes=True), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel(), dtype=kind)
+_PAIRS_SQL = "key long, context long, word long, n long, learned long"
 
 
-def text_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's (word, context) pair, and the number of tokens of each text with its end."""
-    pairs, counts = [], []
-    for part in hashed_words(texts):
-        rows = np.diff(part.offsets) + 1
-        ends = np.cumsum(rows) - 1
-        words = np.full(int(ends[-1]) + 1, _END)
-        inside = np.ones(words.size, bool)
-        inside[ends] = False
-        words[inside] = part.hashes & ~_LOW
-        ending = np.zeros(words.size, np.uint64)
-        ending[inside] = part.endings & _LOW | np.uint64(1)  # never that of an end
-        context = np.zeros(words.size, np.uint64)  # 0: nothing before
-        context[1:] = ending[:-1]
-        pairs.append(words | context)
-        counts.append(rows)
-    return np.concatenate([*pairs, np.zeros(0, np.uint64)]), np.concatenate([*counts, np.zeros(0, np.int64)])
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, counts = text_pairs(batch.column(2))
-        held = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
-        pairs, place, uses = np.unique(tokens, return_inverse=True, return_counts=True)
-        learned = np.bincount(place[np.repeat(~held, counts)], minlength=pairs.size)
-        rank = np.empty(pairs.size, np.int32)  # frequent pairs get small numbers, which compress well
-        rank[np.argsort(-uses, kind="stable")] = np.arange(pairs.size, dtype=np.int32)
-        yield pa.RecordBatch.from_pylist([{
-            "chunk": number, "doc_ids": batch.column(0).to_pylist(), "held": held.tolist(), "counts": pack(counts), "n_pairs": pairs.size,
-            "tokens": pa.compress(np.ascontiguousarray(rank[place].view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True),
-            "pairs": pack(pairs), "uses": pack(uses.astype(np.int64)), "learned": pack(learned.astype(np.int64)),
-        }], _CHUNK)
-        number += 1
-
-
-_CHUNK = pa.schema([
-    ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("counts", pa.binary()), ("n_pairs", pa.int64()),
-    ("tokens", pa.binary()), ("pairs", pa.binary()), ("uses", pa.binary()), ("learned", pa.binary()),
-])
-_CHUNK_SQL = "chunk long, doc_ids array<long>, held array<boolean>, counts binary, n_pairs long, tokens binary, pairs binary, uses binary, learned binary"
-
-
-def _requests(buckets: int):
-    """Split each chunk's pairs among the buckets; a bucket is a range of word hashes."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, pairs, learned in zip(*(c.to_pylist() for c in batch.columns)):
-                pairs, learned = unpack(pairs, np.uint64), unpack(learned, np.int64)
-                bucket = ((pairs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                own, starts = np.unique(bucket, return_index=True)
-                edges = [*starts.tolist(), pairs.size]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(own.astype(np.int32)), pa.array([chunk] * own.size, pa.int64()),
-                    pa.array([pack(pairs[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()), pa.array([pack(learned[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
-                ], ["bucket", "chunk", "pairs", "learned"])
-
-    return split
-
-
-def _gather(table: pa.Table) -> pa.Table:
-    """All pairs of a bucket with their total counts, and which of them each chunk asks for."""
-    asked = [unpack(x, np.uint64) for x in table["pairs"].to_pylist()]
-    pairs, place = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([unpack(x, np.int64) for x in table["learned"].to_pylist()]), pairs.size).astype(np.int64)
-    edges = np.cumsum([0, *map(len, asked)]).tolist()
-    places = [pack(place[a:b].astype(np.int64)) for a, b in zip(edges, edges[1:])]
-    return pa.Table.from_pylist([{"bucket": table["bucket"][0].as_py(), "pairs": pack(pairs), "counts": pack(counts), "chunks": table["chunk"].to_pylist(), "places": places}], _BUCKET)
-
-
-_BUCKET = pa.schema([("bucket", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary()), ("chunks", pa.list_(pa.int64())), ("places", pa.list_(pa.binary()))])
-
-
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Sampled numbers of tables at which the customers of each dish sit.
-
-    A customer opens a table with weight opening and joins one with weight (seated - discount * tables).
+        keys, held = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        rows, size = [], 0
+
+        def gathered() -> pa.RecordBatch:
+            sizes = [r[1].size for r in rows]
+            at = np.repeat([r[0] for r in rows], sizes)
+            contexts, words, counts = (np.concatenate([r[i] for r in rows]).view(np.int64) for i in (1, 2, 3))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[at], contexts, words, counts, np.where(held[at], 0, counts))], ["key", "context", "word", "n", "learned"])
+
+        for found in neighbours(batch.column(2)):
+            rows.append(found)
+            size += found[1].size
+            if size > 100_000:
+                yield gathered()
+                rows, size = [], 0
+        if rows:
+            yield gathered()
+
+
+@lru_cache(maxsize=2)
+def seating_weights(discount: float, size: int = EXACT_CUSTOMERS) -> np.ndarray:
+    """[n, t]: the log of the summed weights of all ways to seat n customers at t tables."""
+    logs = np.full((size + 1, size + 1), -np.inf)
+    logs[1, 1] = 0.0
+    for n in range(1, size):
+        logs[n + 1, 1 : n + 2] = np.logaddexp(logs[n, : n + 1], np.log(np.maximum(n - discount * np.arange(1, n + 2), 1e-300)) + logs[n, 1 : n + 2])
+    return logs
+
+
+def draw_tables(customers: np.ndarray, in_context: np.ndarray, in_parent: np.ndarray, everywhere: np.ndarray, uniform: np.ndarray, discount: float, parent_discount: float) -> np.ndarray:
+    """The number of tables for the customers of each pair, by a uniform number in [0, 1).
+
+    in_context, in_parent and everywhere count the tables of other pairs: in the same restaurant, with
+    the same word, and all.
     """
-    tables, seated = np.minimum(customers, 1), 1
-    active = np.flatnonzero(customers > 1)
-    while active.size:
-        arriving = np.minimum(max(1, seated // BATCHING), customers[active] - seated)
-        new = opening[active]
-        tables[active] += random.binomial(arriving, new / (new + seated - discount * tables[active]))
-        seated += max(1, seated // BATCHING)
-        active = active[customers[active] > seated]
+
+    def steps(rows: np.ndarray, size: int) -> np.ndarray:
+        """Log weights of 1 to size tables without the ways to seat customers at them."""
+        more = np.arange(1, size)
+        context, parent, total = (x[rows, None] + more for x in (in_context, in_parent, everywhere))
+        gains = np.log((STRENGTH + discount * context) * (parent - parent_discount) / (STRENGTH + total))
+        return np.concatenate([np.zeros((len(rows), 1)), np.cumsum(gains, axis=1)], axis=1)
+
+    def chosen(logs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
+        return 1 + np.sum(sums[:, :-1] <= uniform[rows, None] * sums[:, -1:], axis=1)
+
+    tables = np.minimum(customers, 1)
+    order = np.argsort(customers, kind="stable")
+    values, starts = np.unique(customers[order], return_index=True)
+    for n, rows in zip(values.tolist(), np.split(order, starts[1:])):
+        if 1 < n <= EXACT_CUSTOMERS:
+            tables[rows] = chosen(steps(rows, n) + seating_weights(discount)[n, 1 : n + 1], rows)
+        elif n > 1:
+            for row in rows[:, None]:
+                size = 0
+                while size < n:  # until more tables have no chance
+                    size = min(n, max(256, 2 * size))
+                    logs = steps(row, size)
+                    logs[:, 1:] -= np.cumsum(np.log(discount * np.arange(1, size)))
+                    if logs[0, -1] < logs.max() - 40:
+                        break
+                tables[row] = chosen(logs, row)
     return tables
 
 
+def _discount(once: int | None, twice: int | None) -> float:
+    """The usual estimate from how many counts are one and two."""
+    return float(np.clip((once or 0) / max((once or 0) + 2 * (twice or 0), 1), 0.05, 0.95))
+
+
 class Restaurants:
-    """The words of one bucket with their seatings, given the totals over all buckets."""
-
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, totals: dict[str, np.ndarray]):
-        self.counts, self.context, self.totals = counts, (pairs & _LOW).astype(np.int64), totals
-        _, first, self.word = np.unique(pairs & ~_LOW, return_index=True, return_inverse=True)
-        self.words = np.add.reduceat(counts, first) if first.size else counts
-        self.uniform = 1 / (totals["known"][0] + 1)
-        self._settle(np.minimum(counts, 1), np.minimum(self.words, 1))
-
-    def _settle(self, tables: np.ndarray, shared: np.ndarray) -> None:
-        """Take a seating: tables of each pair, and the parent's tables of each word."""
-        totals = self.totals
-        self.tables, self.shared = tables, shared
-        self.sent = np.bincount(self.word, tables, self.words.size).astype(np.int64)
-        all_sent, discount = totals["tables"].sum(), totals["parent_discount"][0]
-        self.parent = (self.sent - discount * shared + (STRENGTH + discount * totals["shared"][0]) * self.uniform) / (STRENGTH + all_sent)
-
-    def sweep(self, random: np.random.Generator) -> None:
-        totals = self.totals
-        opening = (STRENGTH + totals["discount"][0] * totals["tables"][self.context]) * self.parent[self.word]
-        tables = seat(self.counts, opening, totals["discount"][0], random)
-        sent = np.bincount(self.word, tables, self.words.size).astype(np.int64)
-        opening = np.full(sent.size, (STRENGTH + totals["parent_discount"][0] * totals["shared"][0]) * self.uniform)
-        self._settle(tables, seat(sent, opening, totals["parent_discount"][0], random))
-
-    def chances(self) -> np.ndarray:
-        """The probability of each pair's word in its context under the present seating."""
-        totals, discount = self.totals, self.totals["discount"][0]
-        fresh = STRENGTH + discount * totals["tables"][self.context]
-        return (self.counts - discount * self.tables + fresh * self.parent[self.word]) / (STRENGTH + totals["customers"][self.context])
-
-
-def _measure(totals: dict[str, np.ndarray] | None, seed: int):
-    """Totals over a bucket's words: plain counts without totals, else those of a new seating."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, pairs, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                pairs, counts = unpack(pairs, np.uint64), unpack(counts, np.int64)
-                context = (pairs & _LOW).astype(np.int64)
-                if totals is None:
-                    _, first = np.unique(pairs & ~_LOW, return_index=True)
-                    words, kinds = np.add.reduceat(counts, first), np.add.reduceat(np.minimum(counts, 1), first)
-                    found = {
-                        "customers": np.bincount(context, counts, CONTEXTS), "tables": np.bincount(context, counts > 0, CONTEXTS),
-                        "known": [np.count_nonzero(words)], "shared": [np.count_nonzero(words)],
-                        "once": [np.count_nonzero(counts == 1)], "twice": [np.count_nonzero(counts == 2)],
-                        "parent_once": [np.count_nonzero(kinds == 1)], "parent_twice": [np.count_nonzero(kinds == 2)],
-                    }
-                else:
-                    restaurants, random = Restaurants(pairs, counts, totals), np.random.default_rng([seed, bucket])
-                    restaurants.sweep(random)
-                    restaurants.sweep(random)
-                    found = {"tables": np.bincount(context, restaurants.tables, CONTEXTS), "shared": [restaurants.shared.sum()]}
-                rows = [(name, place, float(x)) for name, values in found.items() for place, x in enumerate(values)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["name", "place", "value"])
-
-    return measure
-
-
-def _totals(buckets: DataFrame, totals: dict[str, np.ndarray] | None = None, seed: int = 0) -> dict[str, np.ndarray]:
-    """Sums over all buckets, a few values for each context."""
-    measured = buckets.select("bucket", "pairs", "counts").mapInArrow(_measure(totals, seed), "name string, place long, value double")
-    out = {name: np.zeros(CONTEXTS) for name in ("customers", "tables", "known", "shared", "once", "twice", "parent_once", "parent_twice")}
-    for name, place, value in measured.groupBy("name", "place").agg(F.sum("value")).collect():
-        out[name][place] = value
-    return out
-
-
-def fit_totals(buckets: DataFrame, sweeps: int = SWEEPS) -> dict[str, np.ndarray]:
-    """Discounts from how many counts are one and two, then Gibbs sweeps for the table totals."""
-    totals = _totals(buckets)
-    for name, once, twice in (("discount", "once", "twice"), ("parent_discount", "parent_once", "parent_twice")):
-        totals[name] = np.clip(totals[once] / np.maximum(totals[once] + 2 * totals[twice], 1), 0.05, 0.95)
-    for sweep in range(sweeps):
-        seated = _totals(buckets, totals, sweep)
-        totals |= {"tables": seated["tables"], "shared": seated["shared"]}
-    return totals
-
-
-def _answers(totals: dict[str, np.ndarray], samples: int):
-    """For each chunk that asks a bucket: its pairs' log10 probabilities and their words' counts."""
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, pairs, counts, chunks, places in zip(*(c.to_pylist() for c in batch.columns)):
-                restaurants, random = Restaurants(unpack(pairs, np.uint64), unpack(counts, np.int64), totals), np.random.default_rng([SWEEPS, bucket])
-                mean = np.zeros(restaurants.counts.size)
-                restaurants.sweep(random)
-                for _ in range(samples):
-                    restaurants.sweep(random)
-                    mean += restaurants.chances() / samples
-                scores, words = np.log10(mean).astype(np.float32), restaurants.words[restaurants.word]
-                for chunk, place in zip(chunks, places):
-                    own = unpack(place, np.int64)
-                    yield pa.RecordBatch.from_pylist([{"chunk": chunk, "bucket": bucket, "scores": scores[own].tobytes(), "words": pack(words[own])}], _ANSWER)
-
-    return answer
-
-
-_ANSWER = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("scores", pa.binary()), ("words", pa.binary())])
-
-
-def _summed(tokens: float, known: float):
-    """Add up the answers over the tokens of each document of a chunk."""
-
-    def add(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        row, answers = chunk.to_pylist()[0], answers.sort_by("bucket")
-        scores = np.concatenate([np.frombuffer(x, np.float32) for x in answers["scores"].to_pylist()]).astype(float)
-        words = np.concatenate([unpack(x, np.int64) for x in answers["words"].to_pylist()])
-        by_rank = np.argsort(-unpack(row["uses"], np.int64), kind="stable")
-        counts = unpack(row["counts"], np.int64)
-        size = int(counts.sum())
-        planes = np.frombuffer(pa.decompress(row["tokens"], size * 4, "zstd", asbytes=True), np.uint8).reshape(4, size)
-        pair = by_rank[np.ascontiguousarray(planes.T).view(np.int32).ravel()]
-        starts = np.cumsum(counts) - counts
-        total = lambda values: np.add.reduceat(values[pair], starts)
-        return pa.table({
-            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held"], pa.bool_()), "n_tokens": counts,
-            "n_known": total((words > 0).astype(np.int64)), "train_tokens": np.full(counts.size, int(tokens)),
-            "base_score": total(np.log10((words + 1) / (tokens + known + 1))), "score": total(scores),
-        })
-
-    return add
-
-
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-
-
-def score_texts(docs: DataFrame, held_out: Column, sweeps: int = SWEEPS, samples: int = SAMPLES) -> DataFrame:
+    """Counted pairs (context, word, n) and their seating.
+
+    `seated` has the pairs with two or more customers, their present number of tables, and in `draws`
+    those of the sweeps to be averaged.
+    """
+
+    def __init__(self, pairs: DataFrame):
+        self.pairs = pairs
+        alone = F.count_if(F.col("n") == 1).alias("alone")
+        self.contexts = materialize(pairs.groupBy("context").agg(F.sum("n").alias("customers"), alone), "lm_contexts")
+        self.words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("count"), alone, F.count_if(F.col("n") > 0).alias("kinds")), "lm_words")
+        twice = pairs.agg(F.count_if(F.col("n") == 2)).first()[0]
+        sums = self.words.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("alone"), F.count_if(F.col("kinds") == 1), F.count_if(F.col("kinds") == 2)).first()
+        self.tokens, self.known, self.alone = (x or 0 for x in sums[:3])
+        self.discount, self.parent_discount = _discount(self.alone, twice), _discount(*sums[3:])
+        self.seated = pairs.where("n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("tables"), F.array().cast("array<long>").alias("draws"))
+
+    def _tables(self, totals: DataFrame, key: str) -> DataFrame:
+        """totals with the present number of tables of each context or word, as `<key>_tables`."""
+        drawn = self.seated.groupBy(key).agg(F.sum("tables").alias("drawn"))
+        return totals.join(drawn, key, "left").select(key, (F.col("alone") + F.coalesce("drawn", F.lit(0))).alias(f"{key}_tables"))
+
+    def sweep(self, number: int, keep: bool) -> None:
+        """Seat the customers of every pair anew; keep tells whether this seating is averaged."""
+        everywhere = self.alone + (self.seated.agg(F.sum("tables")).first()[0] or 0)
+        discount, parent_discount = self.discount, self.parent_discount
+
+        @F.arrow_udf("long")
+        def draw(customers: pa.Array, tables: pa.Array, context: pa.Array, word: pa.Array, random: pa.Array) -> pa.Array:
+            n, own, in_context, in_parent = (x.to_numpy(zero_copy_only=False) for x in (customers, tables, context, word))
+            uniform = (random.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(11)) / 2.0**53
+            return pa.array(draw_tables(n, in_context - own, in_parent - own, everywhere - own, uniform, discount, parent_discount))
+
+        joined = self.seated.join(self._tables(self.contexts, "context"), "context").join(self._tables(self.words, "word"), "word")
+        drawn = joined.withColumn("tables", draw("n", "tables", "context_tables", "word_tables", F.xxhash64("context", "word", F.lit(number))))
+        draws = F.concat("draws", F.array("tables")) if keep else F.col("draws")
+        self.seated = materialize(drawn.select("context", "word", "n", "tables", draws.alias("draws")), "lm_seated")
+
+    def chances(self, samples: int) -> DataFrame:
+        """context, word, the word's count, and its probability in the context, averaged over the kept draws."""
+        each = range(samples)
+        drawn = lambda key: self.seated.groupBy(key).agg(*(F.sum(F.get("draws", F.lit(i))).alias(f"d{i}") for i in each))
+        sums = self.seated.agg(*(F.sum(F.get("draws", F.lit(i))) for i in each)).first()
+        tables = lambda i: F.col("alone") + F.coalesce(f"d{i}", F.lit(0))
+        fresh = F.array(*(STRENGTH + self.discount * tables(i) for i in each))
+        unknown = F.lit(STRENGTH + self.parent_discount * self.known)
+        parent = F.array(*(F.when(F.col("count") > 0, tables(i) - self.parent_discount).otherwise(unknown) / (STRENGTH + self.alone + (sums[i] or 0)) for i in each))
+        contexts = self.contexts.join(drawn("context"), "context", "left").select("context", "customers", fresh.alias("fresh"))
+        words = self.words.join(drawn("word"), "word", "left").select("word", "count", parent.alias("parent"))
+
+        mean = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / samples
+        single = self.pairs.where("n < 2").select("context", "word", (F.col("n") * (1 - self.discount)).alias("own"))
+        several = self.seated.select("context", "word", (F.col("n") - self.discount * mean(F.col("draws").cast("array<double>"))).alias("own"))
+        joined = single.union(several).join(contexts, "context").join(words, "word")
+        chance = (F.col("own") + mean(F.zip_with("fresh", "parent", lambda a, b: a * b))) / (STRENGTH + F.col("customers"))
+        return joined.select("context", "word", "count", chance.alias("chance"))
+
+
+def score_texts(docs: DataFrame, held_out: Column, burn_in: int = BURN_IN, samples: int = SAMPLES) -> DataFrame:
     """Learn from the rows where held_out is false and score all rows (doc_id, text).
 
     Each row gives its number of tokens (words and one end), how many of them occur in the training
     rows, the log10 probability of the text under add-one smoothed word frequencies (base_score) and
     under the model (score). Null and empty texts have just an end. Repeated rows count and are
-    scored each; an empty table gives no rows.
+    scored each; an empty table gives no rows. Other columns are ignored.
     """
-    chosen = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held"), "text")
-    chunks = materialize(chosen.mapInArrow(_chunks, _CHUNK_SQL), "lm_chunks")
-    buckets = 1 + (chunks.agg(F.sum("n_pairs")).first()[0] or 0) // PAIRS_PER_BUCKET
-    asked = chunks.select("chunk", "pairs", "learned").mapInArrow(_requests(buckets), "bucket int, chunk long, pairs binary, learned binary")
-    store = materialize(asked.groupBy("bucket").applyInArrow(_gather, "bucket int, pairs binary, counts binary, chunks array<long>, places array<binary>"), "lm_buckets")
-    totals = fit_totals(store, sweeps)
-    answers = store.mapInArrow(_answers(totals, samples), "chunk long, bucket int, scores binary, words binary")
-    own = chunks.select("chunk", "doc_ids", "held", "counts", "tokens", "uses")
-    return own.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_summed(totals["customers"].sum(), totals["known"][0]), SCORES)
-
-
-def perplexity(scores: DataFrame) -> DataFrame:
+    chosen = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64("doc_id", "text").alias("key"), "text")
+    found = chosen.select("key", "held_out", "text").mapInArrow(_text_pairs, _PAIRS_SQL)
+    restaurants = Restaurants(materialize(found.groupBy("context", "word").agg(F.sum("learned").alias("n")), "lm_pairs"))
+    for number in range(burn_in + samples):
+        restaurants.sweep(number, number >= burn_in)
+
+    base = F.log10((F.col("count") + 1) / F.lit(float(restaurants.tokens + restaurants.known + 1)))
+    n, rows = F.col("n"), F.sum(F.when(F.col("word") == END, F.col("n")))  # a text has one end, so ends count repeated rows
+    scores = found.join(restaurants.chances(samples), ["context", "word"]).groupBy("key").agg(
+        (F.sum(n) / rows).cast("long").alias("n_tokens"),
+        (F.sum(F.when(F.col("count") > 0, n).otherwise(0)) / rows).cast("long").alias("n_known"),
+        F.lit(restaurants.tokens).cast("long").alias("train_tokens"),
+        (F.sum(n * base) / rows).alias("base_score"),
+        (F.sum(n * F.log10("chance")) / rows).alias("score"),
+    )
+    return chosen.select("doc_id", "held_out", "key").join(scores, "key").drop("key")
+
+
+def perplexity(scores: DataFrame, score: str = "score") -> DataFrame:
     """One row: the perplexity of all held-out texts together (null without any)."""
-    return scores.where("held_out").select(F.pow(F.lit(10.0), -F.sum("score") / F.sum("n_tokens")).alias("perplexity"))
+    return scores.where("held_out").select(F.pow(F.lit(10.0), -F.sum(score) / F.sum("n_tokens")).alias("perplexity"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,17 +154,64 @@ def test_language_model_base_and_distribution(docs):
     assert restaurant_lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
-def test_seatings_give_a_distribution():
-    counts = np.random.default_rng(5).integers(0, 9, 300)
-    pairs = (np.arange(100, dtype=np.uint64).repeat(3) << np.uint64(restaurant_lm.CONTEXT_BITS)) | np.tile(np.arange(3, dtype=np.uint64), 100)
-    context, one = (pairs % 32).astype(int), np.ones(1)
-    words_known = np.count_nonzero(np.add.reduceat(counts, np.arange(0, 300, 3)))
-    totals = {"customers": np.bincount(context, counts, 32), "tables": np.bincount(context, counts > 0, 32), "known": one * words_known, "shared": one * words_known, "discount": one * 0.5, "parent_discount": one * 0.6}
-    restaurants = restaurant_lm.Restaurants(pairs, counts, totals)
-    unknown = (restaurant_lm.STRENGTH + 0.6 * words_known) / (words_known + 1) / (restaurant_lm.STRENGTH + totals["tables"].sum())
-    fresh = (restaurant_lm.STRENGTH + 0.5 * totals["tables"][0]) / (restaurant_lm.STRENGTH + totals["customers"][0])
-    known = restaurants.words[restaurants.word] > 0
-    assert restaurants.chances()[(context == 0) & known].sum() + fresh * unknown == pytest.approx(1)
+def test_chances_of_a_context_sum_to_one(spark):
+    random = np.random.default_rng(5)
+    counted = [(c, w, int(n)) for c in range(4) for w, n in enumerate(random.integers(0, 9, 30))] + [(c, 99, 0) for c in range(5)]
+    restaurants = restaurant_lm.Restaurants(spark.createDataFrame(counted, "context long, word long, n long"))
+    for number in range(3):
+        restaurants.sweep(number, number > 0)
+    rows = restaurants.chances(2).collect()
+    known = {r.word for r in rows if r["count"] > 0}
+    for context in range(4):
+        assert sum(r.chance for r in rows if r.context == context and (r.word in known or r.word == 99)) == pytest.approx(1)
+
+
+def seatings(n):
+    """All ways to seat n customers, as lists of table sizes."""
+    ways = [[]]
+    for _ in range(n):
+        ways = [w[:i] + [w[i] + 1] + w[i + 1 :] for w in ways for i in range(len(w))] + [w + [1] for w in ways]
+    return ways
+
+
+def test_table_numbers_follow_their_exact_distribution():
+    discount, parent_discount, context, parent, everywhere, n = 0.6, 0.4, 7, 3, 40, 7
+    weights = np.zeros(n + 1)
+    for sizes in seatings(n):
+        weight = math.prod(math.prod(k - discount for k in range(1, size)) for size in sizes)
+        for more in range(1, len(sizes)):
+            weight *= (1 + discount * (context + more)) * (parent + more - parent_discount) / (1 + everywhere + more)
+        weights[len(sizes)] += weight
+    size = 20_000
+    same = lambda x: np.full(size, x)
+    drawn = restaurant_lm.draw_tables(same(n), same(context), same(parent), same(everywhere), (np.arange(size) + 0.5) / size, discount, parent_discount)
+    assert np.allclose(np.bincount(drawn, minlength=n + 1) / size, weights / weights.sum(), atol=2 / size)
+
+
+def test_table_numbers_of_many_customers():
+    size = 400
+    same = lambda x: np.full(size, x)
+    uniform = (np.arange(size) + 0.5) / size
+    # about 50 for each new table, which gives 73 tables on average for any large number of customers
+    means = [restaurant_lm.draw_tables(same(n), same(10**9), same(10**5), same(14 * 10**11), uniform, 0.7, 0.5).mean() for n in (500, 512, 513, 3000, 10**7)]
+    assert means == pytest.approx([73] * 5, abs=1.5)
+
+
+def test_language_model_learns_which_words_follow(spark):
+    # sentences made up for the test: each word has three likely followers
+    random = np.random.default_rng(3)
+    after = random.integers(0, 200, (200, 3))
+
+    def text():
+        word, out = int(random.integers(200)), []
+        for _ in range(60):
+            out.append(f"w{word}")
+            word = int(after[word, random.integers(3)])
+        return " ".join(out)
+
+    scores = restaurant_lm.score_texts(spark.createDataFrame([(i, text()) for i in range(300)], "doc_id long, text string"), F.col("doc_id") % 5 == 0).cache()
+    model, base = restaurant_lm.perplexity(scores).first()[0], restaurant_lm.perplexity(scores, "base_score").first()[0]
+    assert model < 5 < 100 < base
 
 
 def test_leaks_are_found_with_other_numbers_and_names(spark):
