@@ -2,13 +2,15 @@
 
 Each pair holds a document marked good and one marked bad. The probability that the first is
 preferred is the logistic function of the difference of their scores, and a score is a weighted sum
-of features of style, so the weights follow from logistic loss on feature differences. The cut
-between accepted and rejected documents is a quantile of the scores of the training documents.
+of features of style, so the weights follow from logistic loss on feature differences. They are fitted
+on a bounded number of labelled documents. The cut between accepted and rejected documents is a
+quantile of the scores of all labelled documents outside the held-out fold.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import blocks, hashed_words, text_bytes
+from tablelens.operators.quantiles import exact_quantiles
+from tablelens.session import materialize
 from tablelens.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 20_000  # labelled documents fetched for the fit
@@ -68,7 +72,7 @@ class QualityModel:
 
 
 def fit_pairs(features: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit by Newton's method on sampled pairs. Without both kinds of labels every text gets ACCEPT."""
+    """Fit the weights by Newton's method on sampled pairs. Without both kinds of labels they are 0."""
     centre = features.mean(axis=0) if len(features) else np.zeros(features.shape[1])
     scale = np.maximum(features.std(axis=0), 1e-3) if len(features) else np.ones(features.shape[1])
     weights, better, worse = np.zeros(features.shape[1]), np.flatnonzero(good), np.flatnonzero(~good)
@@ -85,8 +89,7 @@ def fit_pairs(features: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityM
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    model = QualityModel(centre, scale, weights, 0.0)
-    return QualityModel(centre, scale, weights, float(np.quantile(model.raw(features), worse.size / len(features))))
+    return replace(model, weights=weights)
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -94,11 +97,32 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+def _with_feature_score(docs: DataFrame, name: str, rate: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(rate(style_features(texts)))
+
+    return docs.withColumn(name, score(F.coalesce("text", F.lit(""))))
+
+
+def quality_cut(docs: DataFrame, known: DataFrame, model: QualityModel) -> float | None:
+    """The raw score below which lies the share of bad documents, over all rows of known (doc_id, quality).
+
+    Null if none of them is in docs.
+    """
+    rated = _with_feature_score(docs.select("doc_id", "text"), "raw", model.raw).drop("text")
+    rated = materialize(rated.join(known.select("doc_id", "quality"), "doc_id").select("raw", "quality"), "rated_labels")
+    bad = rated.agg(F.avg((F.col("quality") <= 0).cast("int"))).first()[0]
+    return None if bad is None else exact_quantiles(rated, "raw", [bad], max_groups=1).first()["q0"]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
-    """Learn from the texts of at most max_rows labelled documents (doc_id, quality) outside the held-out fold.
+    """Learn from the labelled documents (doc_id, quality) outside the held-out fold.
 
-    Rows are picked by the hash of their id, so the choice is the same each time. Labels of other
-    documents, null labels and null ids are passed over.
+    The weights come from the texts of at most max_rows of them, picked by the hash of their id, so the
+    choice is the same each time; the cut comes from all. Labels of other documents, null labels and
+    null ids are passed over. Repeated rows of documents or labels count each. Without both kinds of
+    labels, and so with an empty table, every text gets the score at the cut.
     """
     known = labels.where("quality is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
     picked = known.select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
@@ -110,17 +134,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(list(rows), pa.list_(pa.float64()))], ["quality", "features"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", F.col("quality").cast("int")).mapInArrow(features, "quality int, features array<double>").toArrow()
-    return fit_pairs(np.array(rows["features"].to_pylist(), float).reshape(-1, width), rows["quality"].to_numpy() > 0)
+    model = fit_pairs(np.array(rows["features"].to_pylist(), float).reshape(-1, width), rows["quality"].to_numpy() > 0)
+    return replace(model, cut=quality_cut(docs, known, model)) if model.weights.any() else model
 
 
 def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
-    """Add the score (0 to 1) of each row's whole text; nulls count as empty texts."""
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(style_features(texts)))
+    """Add the score (0 to 1) of each row's whole text; nulls count as empty texts.
 
-    return docs.withColumn(name, score(F.coalesce("text", F.lit(""))))
+    A column of that name is replaced.
+    """
+    return _with_feature_score(docs, name, model.score)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

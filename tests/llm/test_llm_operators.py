@@ -6,6 +6,7 @@ All texts, credentials among them, are made up for the tests.
 import math
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -251,6 +252,17 @@ def test_verbatim_questions_of_every_kind_are_found():
     assert not list(items.leaks(pa.array(["Nobody knows why the old stone bridge fell", "Tell me who is Anna", "Why not?", "", None])))
 
 
+def test_quality_cut_covers_all_labelled_rows(spark):
+    # texts made up for the test, from clean to full of symbols
+    rows = [(i, "a few plain words stand here " * 3 + "#$% " * (i % 97)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 97 < 60)) for i in range(600)], "doc_id long, quality int")
+    model = pairwise_quality.fit_quality(table, labels, max_rows=50)
+    known = [(i, t) for i, t in rows if zlib.crc32(str(i).encode()) % 5]
+    raw = model.raw(pairwise_quality.style_features(pa.array([t for _, t in known])))
+    assert model.cut == pytest.approx(np.quantile(raw, np.mean([i % 97 >= 60 for i, _ in known])))
+
+
 def test_quality_ranks_held_out_rows_and_survives_missing_labels(spark, docs):
     random = np.random.default_rng(6)
     good = [" ".join(random.choice(["river", "the", "stone", "walks", "over", "green"], 60)) + "." for _ in range(200)]
