@@ -31,6 +31,7 @@ from tablelens.sources.tables import read_table
 BANDS, ROWS = 64, 8
 SIMILAR_PERCENT = 80
 BLOCK_DOCUMENTS = 1024  # of one family that a task compares with as many others
+LARGE_SHARE = 1000  # a class with more than this part of all documents is large, so there are fewer than that
 MAP_BITS = 1 << 26  # of the map that tells which texts are worth comparing
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -139,6 +140,18 @@ def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(marked(place("doc_id")))
 
 
+def _with_component(rows: DataFrame, roots: DataFrame, equal: list[str]) -> DataFrame:
+    """Give each row the component of its class of equal sets.
+
+    The few large classes are broadcast, so that their members stay where they are; only the others
+    are joined by a shuffle.
+    """
+    total = roots.agg(F.sum("members")).first()[0] or 0
+    large = F.broadcast(roots.where(F.col("members") * LARGE_SHARE > total).drop("members"))
+    small = roots.where(F.col("members") * LARGE_SHARE <= total).drop("members")
+    return rows.join(large, equal).unionByName(rows.join(large, equal, "left_anti").join(small, equal))
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of docs (doc_id, text).
 
@@ -149,10 +162,12 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sketches = materialize(docs.mapInArrow(_sketched, "doc_id long, n_shingles long, set_sum long, set_test long, bands array<long>"), "sketches")
     equal = ["n_shingles", "set_sum", "set_test"]
-    filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy(*equal).agg(F.min("doc_id").alias("class_id"))
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    filled = sketches.where(linkable)
+    classes = filled.groupBy(*equal).agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("members"))
 
-    members = filled.select("doc_id", F.explode("bands").alias("key"), *equal).join(classes, equal).where("doc_id = class_id").select("key", "doc_id").distinct()
+    first = classes.select(F.col("class_id").alias("doc_id"), *equal)
+    members = filled.join(first, ["doc_id", *equal]).select(F.explode("bands").alias("key"), "doc_id").distinct()
     buckets = members.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     family = materialize(components(members.join(buckets, "key").select("doc_id", "hub")), "families")
     family = family.union(family.select(F.col("root").alias("node"), "root").distinct())
@@ -166,8 +181,10 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     candidates = _possible(docs, family.select(F.col("node").alias("doc_id"))).join(blocks, "doc_id").dropDuplicates(["doc_id", "root", "low", "high"])
     confirmed = components(candidates.groupBy("root", "low", "high").applyInArrow(_verified, "a long, b long"))
 
-    resolved = sketches.select("doc_id", *equal).join(classes, equal, "left").join(confirmed.withColumnRenamed("node", "class_id"), "class_id", "left")
-    component = F.coalesce("root", "class_id", "doc_id")
+    roots = classes.join(confirmed.withColumnRenamed("node", "class_id"), "class_id", "left").select(*equal, "members", F.coalesce("root", "class_id").alias("component"))
+    alone = sketches.where(~linkable).select("doc_id", *equal, F.col("doc_id").alias("component"))
+    resolved = _with_component(filled.select("doc_id", *equal), materialize(roots, "copy_classes"), equal).unionByName(alone)
+    component = F.col("component")
     return resolved.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
