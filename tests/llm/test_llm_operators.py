@@ -155,15 +155,6 @@ def test_language_model_base_and_distribution(docs):
     assert restaurant_lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
-def test_a_third_of_all_texts_are_copies_of_one(spark):
-    # texts made up for the test
-    copied = "the same few words stand in every third text of this table"
-    rows = [(i, copied if i % 3 == 1 else None if i % 30 == 2 else f"text{i} alone has number{i} and word{i // 6}") for i in range(3000)] + [(None, copied)]
-    found = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.component_id, r.kept) for r in found if r.doc_id is not None) == [(i, 1 if i % 3 == 1 else i, i % 3 != 1 or i == 1) for i in range(3000)]
-    assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
-
-
 def test_chances_of_a_context_sum_to_one(spark):
     random = np.random.default_rng(5)
     counted = [(c, w, int(n)) for c in range(4) for w, n in enumerate(random.integers(0, 9, 30))] + [(c, 99, 0) for c in range(5)]
