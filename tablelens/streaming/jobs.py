@@ -203,14 +203,19 @@ def _day_totals_sink(path: str, summarise: Callable[[DataFrame, DataFrame | None
     def sink(batch: DataFrame, batch_id: int) -> None:
         before = batch.sparkSession.read.parquet(f"{path}/batch={batch_id - 1}") if batch_id else None
         days = summarise(batch, before)
-        days = days if before is None else days.unionByName(before)
-        sums = [F.sum(c).alias(c) for c in days.columns if c.startswith("n_")]
-        latest = [F.max(c).alias(c) for c in days.columns if c == "latest"]
-        days.groupBy("export_day").agg(*sums, *latest).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        day_totals(days if before is None else days.unionByName(before)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return sink
 
 
+def day_totals(days: DataFrame) -> DataFrame:
+    """One row per export day, in one partition. The sums are finished before they are brought together:
+    a task that merged all partitions would hold the memory of all their aggregations at once."""
+    sums = [F.sum(c).alias(c) for c in days.columns if c.startswith("n_")]
+    latest = [F.max(c).alias(c) for c in days.columns if c == "latest"]
+    return days.groupBy("export_day").agg(*sums, *latest).repartition(1)
+
+
 def _records_by_day(batch: DataFrame, before: DataFrame | None) -> DataFrame:
     latest = before.agg(F.max("latest")).first()[0] if before is not None else None
     flagged = running_max_before(batch, KEY, "exported_at", "__latest", initial=latest)

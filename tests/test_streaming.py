@@ -105,3 +105,10 @@ def test_csv_ingest_resumes_and_counts_redelivery_once(spark, data_root):
     want = csv_jobs.catalog_csv_load(spark, folder)
     _same(got, want)
     assert jobs.csv_ingest_quarantine(spark, out).count() > 0
+
+
+def test_day_totals_are_finished_before_they_are_brought_together(spark):
+    days = spark.createDataFrame([(1, 2, 5), (1, 3, 4), (2, 1, 1)], "export_day int, n_records long, latest long").repartition(4)
+    totals = jobs.day_totals(days)
+    assert "Coalesce" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert totals.rdd.getNumPartitions() == 1 and sorted(map(tuple, totals.collect())) == [(1, 5, 5), (2, 1, 1)]
