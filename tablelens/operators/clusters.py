@@ -6,9 +6,11 @@ reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 STARTS = 4
@@ -52,6 +54,33 @@ def _spread_centres(df: DataFrame, cols: Sequence[str], k: int, starts: int) ->
     return found
 
 
+def _assigned(points: DataFrame, centres: Mapping[int, Sequence[Centre]]) -> list[Row]:
+    """For each start and cluster: its number of rows, their squared distances, their mean and the farthest of them.
+
+    Each batch of rows is added up where it is read, so only a few sums are grouped.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            out = []
+            for start, own in centres.items():
+                distances = sum((rows[:, i, None] - c) ** 2 for i, c in enumerate(np.array(own).T))
+                nearest, least = distances.argmin(axis=1), distances.min(axis=1)
+                for cluster in np.unique(nearest).tolist():
+                    inside = nearest == cluster
+                    cost, members = least[inside], rows[inside]
+                    far = max(members[cost == cost.max()].tolist())
+                    out.append({"start": start, "cluster": cluster, "n": len(members), "cost": cost.sum(), "total": members.sum(axis=0).tolist(), "distance": cost.max(), "far": far})
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+    numbers = pa.list_(pa.float64())
+    schema = pa.schema({"start": pa.int32(), "cluster": pa.int32(), "n": pa.int64(), "cost": pa.float64(), "total": numbers, "distance": pa.float64(), "far": numbers})
+    sums = points.mapInArrow(add_up, "start int, cluster int, n long, cost double, total array<double>, distance double, far array<double>")
+    mean = F.array(*(F.sum(F.get("total", F.lit(i))) / F.sum("n") for i in range(len(points.columns))))
+    return sums.groupBy("start", "cluster").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), mean.alias("mean"), F.max(F.struct("distance", "far")).alias("far")).collect()
+
+
 def fit_clusters(df: DataFrame, cols: Sequence[str], k: int, starts: int = STARTS, tolerance: float = TOLERANCE) -> list[Centre]:
     """Centres of k clusters of the rows (fewer if there are fewer distinct points), largest cluster first.
 
@@ -66,13 +95,10 @@ def fit_clusters(df: DataFrame, cols: Sequence[str], k: int, starts: int = START
     moving = set(range(starts))
     costs, sizes = [0.0] * starts, [[0] * len(c) for c in centres]
     while moving:
-        found = F.explode(F.array(*(F.struct(F.lit(s).alias("start"), nearest_centre(cols, centres[s]).alias("at")) for s in sorted(moving))))
-        sums = points.select(*cols, found.alias("__found")).groupBy("__found.start", "__found.at.cluster").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("__found.at.distance").alias("cost"), F.array(*(F.avg(c) for c in cols)).alias("mean"), F.max(F.struct("__found.at.distance", *cols)).alias("far")
-        ).collect()
+        sums = _assigned(points, {s: centres[s] for s in sorted(moving)})
         for start in sorted(moving):
             own = {r["cluster"]: r for r in sums if r["start"] == start}
-            far = sorted((tuple(r["far"]) for r in own.values()), reverse=True)
+            far = sorted(((r["far"]["distance"], *r["far"]["far"]) for r in own.values()), reverse=True)
             costs[start], sizes[start] = sum(r["cost"] for r in own.values()), [own[i]["n"] if i in own else 0 for i in range(len(centres[start]))]
             moved = [tuple(own[i]["mean"]) if i in own else far.pop(0)[1:] for i in range(len(centres[start]))]
             shift = max(sum((a - b) ** 2 for a, b in zip(old, new)) ** 0.5 for old, new in zip(centres[start], moved))

@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tablelens.operators.clusters import fit_clusters, nearest_centre
+from tablelens.operators.clusters import _assigned, fit_clusters, nearest_centre
 from tablelens.plans.projection import projection_clusters
 
 
@@ -40,6 +40,19 @@ def test_fewer_points_than_clusters_and_none(spark):
     assert fit_clusters(spark.createDataFrame([], "x double"), ["x"], 3) == []
 
 
+def test_rows_are_added_up_for_all_starts_at_once(spark):
+    points = np.random.default_rng(3).normal(size=(500, 2)).round(1)
+    starts = {0: [(0.0, 0.0), (1.0, 1.0)], 2: [(-1.0, 0.0), (9.0, 9.0), (1.0, 0.0)]}
+    found = _assigned(spark.createDataFrame(points.tolist(), "x double, y double").repartition(4), starts)
+    assert sorted((r["start"], r["cluster"]) for r in found) == [(0, 0), (0, 1), (2, 0), (2, 2)]
+    for r in found:
+        distances = ((points[:, None] - np.array(starts[r["start"]])) ** 2).sum(axis=2)
+        own = distances.argmin(axis=1) == r["cluster"]
+        cost = distances[own, r["cluster"]]
+        assert r["n"] == own.sum() and r["cost"] == pytest.approx(cost.sum()) and r["mean"] == pytest.approx(points[own].mean(axis=0).tolist())
+        assert tuple(r["far"]["far"]) == max(map(tuple, points[own][cost == cost.max()]))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_films_are_split_whole(spark, data_root, scale):
     rows = projection_clusters(spark, os.path.join(data_root, scale))
