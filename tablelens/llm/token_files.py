@@ -27,7 +27,7 @@ from tablelens.session import job_folder
 from tablelens.sources.tables import read_table
 
 JOINED_PIECES = 200
-CACHED_PIECES = 3_000_000  # distinct pieces that a worker remembers before it starts afresh
+CACHED_BYTES = 20 << 20  # distinct pieces and their ids that a worker remembers before it starts afresh
 
 WRITER = {
     "parquet.writer.version": "v2",  # delta encoding for numbers
@@ -81,7 +81,7 @@ class PieceEncoder:
         ids, counts = [], []
         for part in hashed_pieces(data, offsets):
             keys, first, inverse = np.unique(part.hashes, return_index=True, return_inverse=True)
-            if self._keys.size > CACHED_PIECES:
+            if sum(x.nbytes for x in (self._keys, self._starts, self._counts, self._ids)) > CACHED_BYTES:
                 self._forget()
             at = np.searchsorted(self._keys, keys)
             known = np.zeros(keys.size, bool)
@@ -134,7 +134,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = ordered.mapInArrow(encode, "doc_id long, part int, start_in_part long, n_tokens long, token_ids array<int>")
     encoded.write.options(**WRITER).parquet(f"{folder}/tokens")
-    spark.read.parquet(f"{folder}/tokens").groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).coalesce(1).write.parquet(f"{folder}/parts")
+    spark.read.parquet(f"{folder}/tokens").groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).repartition(1).write.parquet(f"{folder}/parts")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

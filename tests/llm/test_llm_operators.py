@@ -64,6 +64,19 @@ def test_tree_encoding_equals_encoding_at_once():
         assert small.decode(small.encode(text)) == text.encode()
 
 
+def test_remembered_pieces_are_bounded_by_their_size(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "CACHED_BYTES", 10_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, plain = token_files.PieceEncoder(definition), Tokenizer.from_str(definition)
+    for i in range(5):  # long texts without white space, made up for this test
+        text = "".join(f"{(i * 7919 + j) % 9973}x" for j in range(3000))
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert encoder._keys.size == 1
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
 
