@@ -12,13 +12,13 @@ sweep before left them. Occurrences that stand alone always have one table and a
 Predictive probabilities are averaged over several sweeps.
 
 Pairs, contexts and words are ordinary rows, which Spark joins and adds up; only a few sums over the
-whole corpus reach the driver. Draws depend on the pair and the sweep alone, so a task that runs
+whole corpus and a short list of its most frequent words reach the driver. Draws depend on the pair and the sweep alone, so a task that runs
 again gives the same tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,49 +27,141 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import hashed_words, mix
-from tablelens.session import materialize
+from tablelens.session import WorkFiles
 from tablelens.sources.tables import read_table
 
 BURN_IN, SAMPLES = 2, 2  # sweeps that are passed over, and sweeps that are averaged
 STRENGTH = 1.0
 EXACT_CUSTOMERS = 512  # beyond, table numbers follow the limit for many customers
+BLOCK_TOKENS = 1 << 19  # texts scored together; memory of a task follows it
+SLICES = 4  # parts of all contexts that are moved one after the other; a power of two
 
 _START, _END = mix(np.array([0x57A, 0xE0F], np.uint64))
 END = int(_END.view(np.int64))
 
 
-def neighbours(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each row its number, and its distinct pairs as contexts, words and how often they occur."""
-    for part in hashed_words(texts):
-        edges = part.offsets.tolist()
-        for row, (a, b) in enumerate(zip(edges, edges[1:]), part.first):
-            line = np.concatenate([[_START], part.hashes[a:b], [_END]])
-            _, first, counts = np.unique(mix(line[:-1]) + line[1:], return_index=True, return_counts=True)
-            yield row, line[first], line[first + 1], counts
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy() if isinstance(column, pa.ChunkedArray) else column.to_numpy(zero_copy_only=False)
 
 
-_PAIRS_SQL = "key long, context long, word long, n long, learned long"
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """The values as one list from each start to the next."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, values.size), pa.int32()), pa.array(values))
 
 
-def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and the length of each list."""
+    chunks = column.chunks or [pa.array([], column.type)]
+    return np.concatenate([_numbers(c.flatten()) for c in chunks]), np.concatenate([_numbers(c.value_lengths()) for c in chunks])
+
+
+def _positions(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key stands among distinct keys; their number if it is missing."""
+    order = np.argsort(keys)
+    at = np.append(order, keys.size)[np.searchsorted(keys, wanted, sorter=order)]
+    return np.where(np.append(keys, keys.dtype.type(0))[at] == wanted, at, keys.size)
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (doc_id, held_out, text) gathered into blocks, one row each.
+
+    A block has the ids and marks of its texts, its distinct words, and all texts behind each other as
+    numbers of these words, each text between a start and an end.
+    """
+    ids, held, lines, size = [], [], [], 0
+
+    def block() -> pa.RecordBatch:
+        words, tokens = np.unique(np.concatenate(lines), return_inverse=True)
+        columns = [pa.concat_arrays(ids), pa.concat_arrays(held), pa.array(words.view(np.int64)), pa.array(tokens.astype(np.int32))]
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], ["doc_id", "held_out", "words", "tokens"])
+
     for batch in batches:
-        keys, held = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-        rows, size = [], 0
+        for part in hashed_words(batch.column(2)):
+            rows = part.offsets.size - 1
+            starts, ends = part.offsets[:-1] + 2 * np.arange(rows), part.offsets[1:] + 2 * np.arange(rows) + 1
+            line, inside = np.empty(part.hashes.size + 2 * rows, np.uint64), np.ones(part.hashes.size + 2 * rows, bool)
+            inside[starts] = inside[ends] = False
+            line[starts], line[ends], line[inside] = _START, _END, part.hashes
+            ids.append(batch.column(0).slice(part.first, rows))
+            held.append(batch.column(1).slice(part.first, rows))
+            lines.append(line)
+            size += line.size
+            if size >= BLOCK_TOKENS:
+                yield block()
+                ids, held, lines, size = [], [], [], 0
+    if lines:
+        yield block()
+
+
+class Followers:
+    """The distinct pairs of neighbours in a block whose contexts belong to one of the slices.
+
+    Pairs are ordered by context and word. `rows` has the first pair of each context, or of each part
+    of a frequent context, whose pairs are dealt over 64 parts by the word.
+    """
+
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, held: np.ndarray, number: int, frequent: np.ndarray):
+        begins = tokens == np.searchsorted(words, _START)
+        self.texts = np.cumsum(begins) - 1
+        self.at = np.flatnonzero(~begins[1:] & (words % np.uint64(SLICES) == number)[tokens[:-1]])
+        codes, self.pair = np.unique(tokens[self.at].astype(np.int64) * words.size + tokens[self.at + 1], return_inverse=True)
+        self.learned = np.bincount(self.pair, ~held[self.texts[self.at]], codes.size).astype(np.int64)
+        self.context, self.word = np.divmod(codes, words.size)
+        self.part = np.where(np.isin(words, frequent)[self.context], words[self.word] >> np.uint64(58), 0).astype(np.int64)
+        first = np.ones(codes.size, bool)
+        first[1:] = (np.diff(self.context) != 0) | (np.diff(self.part) != 0)
+        self.rows = np.flatnonzero(first)
+
+
+def _block(words: pa.Array, tokens: pa.Array, held: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return _numbers(words).view(np.uint64), _numbers(tokens), _numbers(held)
+
+
+def _frequent_words(blocks: DataFrame) -> np.ndarray:
+    """Up to 1,000 words that make up a thousandth of some block, the most frequent ones of all."""
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, tokens in zip(*batch.columns):
+                counts = np.bincount(_numbers(tokens.values))
+                many = np.flatnonzero(counts * 1000 > len(tokens))
+                yield pa.RecordBatch.from_arrays([pa.array(_numbers(words.values)[many]), pa.array(counts[many])], ["word", "n"])
 
-        def gathered() -> pa.RecordBatch:
-            sizes = [r[1].size for r in rows]
-            at = np.repeat([r[0] for r in rows], sizes)
-            contexts, words, counts = (np.concatenate([r[i] for r in rows]).view(np.int64) for i in (1, 2, 3))
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[at], contexts, words, counts, np.where(held[at], 0, counts))], ["key", "context", "word", "n", "learned"])
+    found = blocks.select("words", "tokens").mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.array([r.word for r in found.orderBy(F.desc("n"), "word").limit(1000).collect()], np.int64).view(np.uint64)
 
-        for found in neighbours(batch.column(2)):
-            rows.append(found)
-            size += found[1].size
-            if size > 100_000:
-                yield gathered()
-                rows, size = [], 0
-        if rows:
-            yield gathered()
+
+def _asked(blocks: DataFrame, number: int, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """Each block's contexts of one slice with the words that follow, and how often in training texts."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, held, words, tokens in zip(*batch.columns):
+                words, tokens, held = _block(words.values, tokens.values, held.values)
+                found = Followers(words, tokens, held, number, frequent)
+                rows = found.rows
+                columns = [np.full(rows.size, block.as_py()), np.arange(rows.size), words.view(np.int64)[found.context[rows]], found.part[rows]]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), _lists(words.view(np.int64)[found.word], rows), _lists(found.learned, rows)], ["block", "row", "context", "part", "words", "learned"]
+                )
+
+    rows = blocks.select("block", "held_out", "words", "tokens").mapInArrow(asked, "block long, row long, context long, part long, words array<long>, learned array<long>")
+    return rows.withColumn("bucket", _bucket(buckets))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("context", "part"), F.lit(buckets))
+
+
+def _counted(asked: pa.Table) -> pa.Table:
+    """The pairs of a bucket that occur in training texts; `sought` if a block has them only in others."""
+    words, sizes = _flat(asked["words"])
+    learned, contexts = _flat(asked["learned"])[0], np.repeat(_numbers(asked["context"]), sizes)
+    _, first, at = np.unique(mix(contexts.view(np.uint64)) + words.view(np.uint64), return_index=True, return_inverse=True)
+    n, sought = np.bincount(at, learned, first.size).astype(np.int64), np.bincount(at, learned == 0, first.size) > 0
+    order = np.argsort(contexts[first], kind="stable")
+    order = order[n[order] > 0]
+    return pa.table({"context": contexts[first][order], "word": words[first][order], "n": n[order], "sought": sought[order]})
 
 
 @lru_cache(maxsize=2)
@@ -132,20 +224,20 @@ class Restaurants:
     """
 
     def __init__(self, pairs: DataFrame):
-        self.pairs = pairs
+        self.pairs, self.files = pairs, WorkFiles(pairs.sparkSession, "lm_restaurants")
         alone = F.count_if(F.col("n") == 1).alias("alone")
-        self.contexts = materialize(pairs.groupBy("context").agg(F.sum("n").alias("customers"), alone), "lm_contexts")
-        self.words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("count"), alone, F.count_if(F.col("n") > 0).alias("kinds")), "lm_words")
+        self.contexts = self.files.add("contexts", pairs.groupBy("context").agg(F.sum("n").alias("customers"), alone))
+        self.words = self.files.add("words", pairs.groupBy("word").agg(F.sum("n").alias("count"), alone, F.count_if(F.col("n") > 0).alias("kinds")))
         twice = pairs.agg(F.count_if(F.col("n") == 2)).first()[0]
         sums = self.words.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("alone"), F.count_if(F.col("kinds") == 1), F.count_if(F.col("kinds") == 2)).first()
         self.tokens, self.known, self.alone = (x or 0 for x in sums[:3])
         self.discount, self.parent_discount = _discount(self.alone, twice), _discount(*sums[3:])
-        self.seated = pairs.where("n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("tables"), F.array().cast("array<long>").alias("draws"))
+        self.seated = self.files.add("seated", pairs.where("n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("tables"), F.array().cast("array<long>").alias("draws")))
 
     def _tables(self, totals: DataFrame, key: str) -> DataFrame:
-        """totals with the present number of tables of each context or word, as `<key>_tables`."""
+        """The present number of tables of each context or word with seated pairs, as `<key>_tables`."""
         drawn = self.seated.groupBy(key).agg(F.sum("tables").alias("drawn"))
-        return totals.join(drawn, key, "left").select(key, (F.col("alone") + F.coalesce("drawn", F.lit(0))).alias(f"{key}_tables"))
+        return drawn.join(totals, key).select(key, (F.col("alone") + F.col("drawn")).alias(f"{key}_tables"))
 
     def sweep(self, number: int, keep: bool) -> None:
         """Seat the customers of every pair anew; keep tells whether this seating is averaged."""
@@ -158,29 +250,89 @@ class Restaurants:
             uniform = (random.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(11)) / 2.0**53
             return pa.array(draw_tables(n, in_context - own, in_parent - own, everywhere - own, uniform, discount, parent_discount))
 
-        joined = self.seated.join(self._tables(self.contexts, "context"), "context").join(self._tables(self.words, "word"), "word")
+        joined = self.seated.join(self._tables(self.contexts, "context").hint("shuffle_hash"), "context").join(self._tables(self.words, "word").hint("shuffle_hash"), "word")
         drawn = joined.withColumn("tables", draw("n", "tables", "context_tables", "word_tables", F.xxhash64("context", "word", F.lit(number))))
         draws = F.concat("draws", F.array("tables")) if keep else F.col("draws")
-        self.seated = materialize(drawn.select("context", "word", "n", "tables", draws.alias("draws")), "lm_seated")
+        self.seated = self.files.replace("seated", drawn.select("context", "word", "n", "tables", draws.alias("draws")))
 
-    def chances(self, samples: int) -> DataFrame:
-        """context, word, the word's count, and its probability in the context, averaged over the kept draws."""
+    def totals(self, samples: int) -> tuple[DataFrame, DataFrame, list[float]]:
+        """What the kept draws give for contexts (customers, fresh), for words (count, parent), and for unknown words.
+
+        fresh is the weight of a new table in the context, parent the word's probability at the parent.
+        """
         each = range(samples)
         drawn = lambda key: self.seated.groupBy(key).agg(*(F.sum(F.get("draws", F.lit(i))).alias(f"d{i}") for i in each))
         sums = self.seated.agg(*(F.sum(F.get("draws", F.lit(i))) for i in each)).first()
         tables = lambda i: F.col("alone") + F.coalesce(f"d{i}", F.lit(0))
+        everywhere = [STRENGTH + self.alone + (sums[i] or 0) for i in each]
+        unknown = [(STRENGTH + self.parent_discount * self.known) / x for x in everywhere]
         fresh = F.array(*(STRENGTH + self.discount * tables(i) for i in each))
-        unknown = F.lit(STRENGTH + self.parent_discount * self.known)
-        parent = F.array(*(F.when(F.col("count") > 0, tables(i) - self.parent_discount).otherwise(unknown) / (STRENGTH + self.alone + (sums[i] or 0)) for i in each))
+        parent = F.array(*(F.when(F.col("count") > 0, (tables(i) - self.parent_discount) / everywhere[i]).otherwise(unknown[i]) for i in each))
         contexts = self.contexts.join(drawn("context"), "context", "left").select("context", "customers", fresh.alias("fresh"))
-        words = self.words.join(drawn("word"), "word", "left").select("word", "count", parent.alias("parent"))
+        return contexts, self.words.join(drawn("word"), "word", "left").select("word", "count", parent.alias("parent")), unknown
+
+    def own(self, samples: int) -> DataFrame:
+        """The customers of each pair with several of them, less the discounts of its tables."""
+        mean = F.aggregate(F.col("draws").cast("array<double>"), F.lit(0.0), lambda a, b: a + b) / samples
+        return self.seated.select("context", "word", (F.col("n") - self.discount * mean).alias("own"))
 
-        mean = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / samples
+    def chances(self, samples: int) -> DataFrame:
+        """context, word, the word's count, and its probability in the context, averaged over the kept draws."""
+        contexts, words, _ = self.totals(samples)
         single = self.pairs.where("n < 2").select("context", "word", (F.col("n") * (1 - self.discount)).alias("own"))
-        several = self.seated.select("context", "word", (F.col("n") - self.discount * mean(F.col("draws").cast("array<double>"))).alias("own"))
-        joined = single.union(several).join(contexts, "context").join(words, "word")
-        chance = (F.col("own") + mean(F.zip_with("fresh", "parent", lambda a, b: a * b))) / (STRENGTH + F.col("customers"))
-        return joined.select("context", "word", "count", chance.alias("chance"))
+        joined = single.union(self.own(samples)).join(contexts, "context").join(words, "word")
+        fresh = F.aggregate(F.zip_with("fresh", "parent", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b) / samples
+        return joined.select("context", "word", "count", ((F.col("own") + fresh) / (STRENGTH + F.col("customers"))).alias("chance"))
+
+
+def _answers(unseen: list[float], number: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Give each row asked for its context's values, and for its words what the pairs have of their own."""
+
+    def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+        values, sizes = _flat(model["values"])
+        starts, contexts = np.cumsum(sizes) - sizes, _numbers(model["context"]).view(np.uint64)
+        is_pair = sizes == 1
+        words, followers = _flat(asked["words"])
+        wanted = _numbers(asked["context"]).view(np.uint64)
+        pairs = mix(contexts[is_pair]) + _numbers(model["word"])[is_pair].view(np.uint64)
+        own = np.append(values[starts[is_pair]], 0)[_positions(pairs, np.repeat(mix(wanted), followers) + words.view(np.uint64))]
+        table = np.append(values[starts[~is_pair][:, None] + np.arange(len(unseen))], [unseen], axis=0)
+        found = table[_positions(contexts[~is_pair], wanted)]
+        columns = [asked["block"], pa.array(np.full(len(wanted), number)), asked["row"], _lists(found.ravel(), len(unseen) * np.arange(len(wanted))), _lists(own.astype(np.float32), np.cumsum(followers) - followers)]
+        return pa.table(columns, ["block", "slice", "row", "values", "own"])
+
+    return answer
+
+
+def _scores(restaurants: Restaurants, frequent: np.ndarray, ending: list[float], samples: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Score the texts of a block with the answers to what it asked."""
+    tokens_learned, known, alone = restaurants.tokens, restaurants.known, 1 - restaurants.discount
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        doc_ids, held_out, words, tokens = (block[c].combine_chunks().flatten() for c in ("doc_id", "held_out", "words", "tokens"))
+        words, tokens, held = _block(words, tokens, held_out)
+        answers = answers.sort_by([("slice", "ascending"), ("row", "ascending")])
+        own, values = _flat(answers["own"])[0].astype(float), _flat(answers["values"])[0].reshape(-1, len(ending))
+        slices = [Followers(words, tokens, held, i, frequent) for i in range(SLICES)]
+        table = np.empty((words.size, len(ending)))
+        table[np.searchsorted(words, _END)] = ending
+        table[np.concatenate([x.context[x.rows] for x in slices])] = values
+        count, customers, fresh, parent = table[:, 0], table[:, 1], table[:, 2 : 2 + samples], table[:, 2 + samples :]
+        logs, first = np.zeros(tokens.size), 0
+        for x in slices:
+            mine = own[first : first + x.word.size]
+            mine = np.where((mine == 0) & (x.learned > 0), alone, mine)  # seen once, here
+            chance = (mine + np.mean(fresh[x.context] * parent[x.word], axis=1)) / (STRENGTH + customers[x.context])
+            logs[x.at + 1] = np.log10(chance)[x.pair]
+            first += x.word.size
+        texts, inside = slices[0].texts, tokens != np.searchsorted(words, _START)
+        add = lambda x: np.bincount(texts, np.where(inside, x, 0), len(doc_ids))
+        base = np.log10((count + 1) / (tokens_learned + known + 1))
+        whole = lambda x: pa.array(x.astype(np.int64))
+        columns = [doc_ids, held_out, whole(add(1)), whole(add(count[tokens] > 0)), whole(np.full(len(doc_ids), tokens_learned)), pa.array(add(base[tokens])), pa.array(add(logs))]
+        return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return score
 
 
 def score_texts(docs: DataFrame, held_out: Column, burn_in: int = BURN_IN, samples: int = SAMPLES) -> DataFrame:
@@ -190,23 +342,57 @@ def score_texts(docs: DataFrame, held_out: Column, burn_in: int = BURN_IN, sampl
     rows, the log10 probability of the text under add-one smoothed word frequencies (base_score) and
     under the model (score). Null and empty texts have just an end. Repeated rows count and are
     scored each; an empty table gives no rows. Other columns are ignored.
+
+    Texts are kept as blocks of numbered words. Blocks ask for the pairs that they have, one slice of
+    all contexts after the other, so that only a part of the pairs is on its way at any time.
     """
-    chosen = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64("doc_id", "text").alias("key"), "text")
-    found = chosen.select("key", "held_out", "text").mapInArrow(_text_pairs, _PAIRS_SQL)
-    restaurants = Restaurants(materialize(found.groupBy("context", "word").agg(F.sum("learned").alias("n")), "lm_pairs"))
+    files, kind = WorkFiles(docs.sparkSession, "lm_scores"), docs.schema["doc_id"].dataType.simpleString()
+    chosen = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    found = chosen.mapInArrow(text_blocks, f"doc_id array<{kind}>, held_out array<boolean>, words array<long>, tokens array<int>")
+    blocks = files.add("blocks", found.withColumn("block", F.monotonically_increasing_id()))
+    buckets, frequent = max(8, blocks.count()), _frequent_words(blocks)
+
+    for number in range(SLICES):
+        asked = _asked(blocks, number, frequent, buckets).select("bucket", "context", "words", "learned")
+        pairs = files.add("pairs", asked.groupBy("bucket").applyInArrow(_counted, "context long, word long, n long, sought boolean"))
+    restaurants = Restaurants(pairs)
+    sought = files.add("sought", pairs.where("n = 1 and sought").select("context", "word", F.lit(1 - restaurants.discount).alias("own")))
+    files.drop("pairs")
     for number in range(burn_in + samples):
         restaurants.sweep(number, number >= burn_in)
 
-    base = F.log10((F.col("count") + 1) / F.lit(float(restaurants.tokens + restaurants.known + 1)))
-    n, rows = F.col("n"), F.sum(F.when(F.col("word") == END, F.col("n")))  # a text has one end, so ends count repeated rows
-    scores = found.join(restaurants.chances(samples), ["context", "word"]).groupBy("key").agg(
-        (F.sum(n) / rows).cast("long").alias("n_tokens"),
-        (F.sum(F.when(F.col("count") > 0, n).otherwise(0)) / rows).cast("long").alias("n_known"),
-        F.lit(restaurants.tokens).cast("long").alias("train_tokens"),
-        (F.sum(n * base) / rows).alias("base_score"),
-        (F.sum(n * F.log10("chance")) / rows).alias("score"),
+    contexts, words, unknown = restaurants.totals(samples)
+    unseen = [0.0, 0.0, *[STRENGTH] * samples, *unknown]
+    often = F.col("context").isin(frequent.view(np.int64).tolist())
+    parts = F.when(often, F.array(*(F.lit(i).cast("long") for i in range(64)))).otherwise(F.array(F.lit(0).cast("long")))
+    numbers = F.concat(
+        F.array(F.coalesce("count", F.lit(0)).cast("double"), F.coalesce("customers", F.lit(0)).cast("double")),
+        F.coalesce("fresh", F.array(*map(F.lit, unseen[2 : 2 + samples]))),
+        F.coalesce("parent", F.array(*map(F.lit, unknown))),
     )
-    return chosen.select("doc_id", "held_out", "key").join(scores, "key").drop("key")
+    each = contexts.join(words.withColumnRenamed("word", "context"), "context", "full").select("context", F.lit(0).cast("long").alias("word"), numbers.alias("values"))
+    own = restaurants.own(samples).union(sought).select("context", "word", F.array("own").alias("values"))
+    own = own.withColumn("part", F.when(often, F.shiftrightunsigned("word", 58)).otherwise(0).cast("long"))
+    model = files.add("model", each.withColumn("part", F.explode(parts)).unionByName(own))
+    restaurants.files.drop("contexts", "words", "seated")
+    files.drop("sought")
+    ending = next((r["values"] for r in model.where((F.col("context") == END) & (F.size("values") > 1)).limit(1).collect()), unseen)
+
+    for number in range(SLICES):
+        asked = _asked(blocks, number, frequent, buckets).select("bucket", "block", "row", "context", "words")
+        known = model.where(F.col("context").bitwiseAND(F.lit(SLICES - 1)) == number).select(_bucket(buckets).alias("bucket"), "context", "word", "values")
+        given = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answers(unseen, number), "block long, slice long, row long, values array<double>, own array<float>")
+        answers = files.add("answers", given)
+    files.drop("model")
+
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    score = _scores(restaurants, frequent, list(ending), samples)
+    for number in range(SLICES):
+        some = F.pmod(F.xxhash64("block"), F.lit(SLICES)) == number
+        scored = blocks.where(some).groupBy("block").cogroup(answers.where(some).groupBy("block")).applyInArrow(score, schema)
+        scores = files.add("scores", scored)
+    files.drop("blocks", "answers")
+    return scores
 
 
 def perplexity(scores: DataFrame, score: str = "score") -> DataFrame:

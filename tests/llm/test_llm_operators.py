@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.llm import line_frequency, near_copies, pairwise_quality, permuted_shards, restaurant_lm, secret_spans, template_leaks, token_files, tree_bpe, warc_files
+from tablelens.session import job_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"word{i} stands here" for i in range(60))
@@ -228,6 +229,15 @@ def test_language_model_learns_which_words_follow(spark):
     assert model < 5 < 100 < base
 
 
+def test_language_model_leaves_only_its_scores_on_disk(spark, docs):
+    root = os.path.dirname(os.path.dirname(job_folder(spark, "lm")))
+    written = lambda: {os.path.join(folder, f) for folder, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
+    before = written()
+    scores = restaurant_lm.score_texts(docs, F.col("doc_id") % 3 == 0)
+    assert scores.count() == len(TEXTS)
+    assert written() - before == {f.removeprefix("file://") for f in scores.inputFiles()}
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     question = "A farmer called Anna sells 12 kg of fresh apples to her neighbour Peter, and Anna keeps 3.5 kg for the long winter months"
     texts = [
