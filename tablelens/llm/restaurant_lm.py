@@ -298,7 +298,7 @@ def _answers(unseen: list[float], number: int) -> Callable[[pa.Table, pa.Table],
         own = np.append(values[starts[is_pair]], 0)[_positions(pairs, np.repeat(mix(wanted), followers) + words.view(np.uint64))]
         table = np.append(values[starts[~is_pair][:, None] + np.arange(len(unseen))], [unseen], axis=0)
         found = table[_positions(contexts[~is_pair], wanted)]
-        columns = [asked["block"], pa.array(np.full(len(wanted), number)), asked["row"], _lists(found.ravel(), len(unseen) * np.arange(len(wanted))), _lists(own.astype(np.float32), np.cumsum(followers) - followers)]
+        columns = [asked["block"], pa.array(np.full(len(wanted), number)), asked["row"], _lists(found.ravel(), len(unseen) * np.arange(len(wanted))), _lists(own, np.cumsum(followers) - followers)]
         return pa.table(columns, ["block", "slice", "row", "values", "own"])
 
     return answer
@@ -312,7 +312,7 @@ def _scores(restaurants: Restaurants, frequent: np.ndarray, ending: list[float],
         doc_ids, held_out, words, tokens = (block[c].combine_chunks().flatten() for c in ("doc_id", "held_out", "words", "tokens"))
         words, tokens, held = _block(words, tokens, held_out)
         answers = answers.sort_by([("slice", "ascending"), ("row", "ascending")])
-        own, values = _flat(answers["own"])[0].astype(float), _flat(answers["values"])[0].reshape(-1, len(ending))
+        own, values = _flat(answers["own"])[0], _flat(answers["values"])[0].reshape(-1, len(ending))
         slices = [Followers(words, tokens, held, i, frequent) for i in range(SLICES)]
         table = np.empty((words.size, len(ending)))
         table[np.searchsorted(words, _END)] = ending
@@ -381,7 +381,7 @@ def score_texts(docs: DataFrame, held_out: Column, burn_in: int = BURN_IN, sampl
     for number in range(SLICES):
         asked = _asked(blocks, number, frequent, buckets).select("bucket", "block", "row", "context", "words")
         known = model.where(F.col("context").bitwiseAND(F.lit(SLICES - 1)) == number).select(_bucket(buckets).alias("bucket"), "context", "word", "values")
-        given = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answers(unseen, number), "block long, slice long, row long, values array<double>, own array<float>")
+        given = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answers(unseen, number), "block long, slice long, row long, values array<double>, own array<double>")
         answers = files.add("answers", given)
     files.drop("model")
 
