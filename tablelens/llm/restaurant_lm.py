@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +36,32 @@ STRENGTH = 1.0
 EXACT_CUSTOMERS = 512  # beyond, table numbers follow the limit for many customers
 BLOCK_TOKENS = 1 << 19  # texts scored together; memory of a task follows it
 SLICES = 4  # parts of all contexts that are moved one after the other; a power of two
+ROWS = 1024  # rows, at most, in which a block asks for a slice, unless there are more buckets
 
 _START, _END = mix(np.array([0x57A, 0xE0F], np.uint64))
 END = int(_END.view(np.int64))
+_SPREAD = 0x9E3779B1  # sets the parts of a context apart
 
 
 def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy() if isinstance(column, pa.ChunkedArray) else column.to_numpy(zero_copy_only=False)
 
 
-def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    """The values as one list from each start to the next."""
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, values.size), pa.int32()), pa.array(values))
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each start to the next, as one binary value each."""
+    offsets = np.append(starts, values.size) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of lists, and the length of each list."""
-    chunks = column.chunks or [pa.array([], column.type)]
-    return np.concatenate([_numbers(c.flatten()) for c in chunks]), np.concatenate([_numbers(c.value_lengths()) for c in chunks])
+def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed ones, and how many each row has."""
+    values, sizes = [np.zeros(0, kind)], [np.zeros(0, np.int64)]
+    for chunk in column.cast(pa.large_binary()).chunks:
+        if len(chunk):
+            offsets = np.frombuffer(chunk.buffers()[1], np.int64)[chunk.offset : chunk.offset + len(chunk) + 1]
+            values.append(np.frombuffer(chunk.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind))
+            sizes.append(np.diff(offsets) // np.dtype(kind).itemsize)
+    return np.concatenate(values), np.concatenate(sizes)
 
 
 def _positions(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -71,9 +80,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, held, lines, size = [], [], [], 0
 
     def block() -> pa.RecordBatch:
-        words, tokens = np.unique(np.concatenate(lines), return_inverse=True)
-        columns = [pa.concat_arrays(ids), pa.concat_arrays(held), pa.array(words.view(np.int64)), pa.array(tokens.astype(np.int32))]
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], ["doc_id", "held_out", "words", "tokens"])
+        found = pa.array(np.concatenate(lines)).dictionary_encode()
+        words, places = np.unique(_numbers(found.dictionary), return_inverse=True)
+        tokens = places.astype(np.int32)[_numbers(found.indices)]
+        rows = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (pa.concat_arrays(ids), pa.concat_arrays(held))]
+        return pa.RecordBatch.from_arrays([*rows, _packed(words, [0]), _packed(tokens, [0])], ["doc_id", "held_out", "words", "tokens"])
 
     for batch in batches:
         for part in hashed_words(batch.column(2)):
@@ -93,28 +104,51 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+class Buckets(NamedTuple):
+    """How contexts are dealt over tasks; the pairs of a frequent context are dealt over 64 parts by the word."""
+
+    number: int
+    frequent: np.ndarray
+
+    def of_pairs(self, contexts: np.ndarray, words: np.ndarray, often: np.ndarray) -> np.ndarray:
+        """Numbers whose remainder by the number of buckets is the bucket, and which are finer than it in small inputs."""
+        finer = self.number * -(-ROWS // self.number)
+        return ((contexts >> np.uint64(32)) + np.where(often, words >> np.uint64(58), np.uint64(0)) * np.uint64(_SPREAD)) % np.uint64(finer)
+
+    def of_rows(self) -> Column:
+        """The bucket of rows with a context and a part."""
+        return F.pmod(F.shiftrightunsigned("context", 32) + F.col("part") * F.lit(_SPREAD), F.lit(self.number)).cast("int")
+
+
 class Followers:
     """The distinct pairs of neighbours in a block whose contexts belong to one of the slices.
 
-    Pairs are ordered by context and word. `rows` has the first pair of each context, or of each part
-    of a frequent context, whose pairs are dealt over 64 parts by the word.
+    Pairs are ordered by bucket, context and word. `rows` has the first pair of each row that is sent
+    to a bucket, and `first` the first pair of each context in a row.
     """
 
-    def __init__(self, words: np.ndarray, tokens: np.ndarray, held: np.ndarray, number: int, frequent: np.ndarray):
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, held: np.ndarray, number: int, buckets: Buckets):
         begins = tokens == np.searchsorted(words, _START)
         self.texts = np.cumsum(begins) - 1
         self.at = np.flatnonzero(~begins[1:] & (words % np.uint64(SLICES) == number)[tokens[:-1]])
-        codes, self.pair = np.unique(tokens[self.at].astype(np.int64) * words.size + tokens[self.at + 1], return_inverse=True)
-        self.learned = np.bincount(self.pair, ~held[self.texts[self.at]], codes.size).astype(np.int64)
-        self.context, self.word = np.divmod(codes, words.size)
-        self.part = np.where(np.isin(words, frequent)[self.context], words[self.word] >> np.uint64(58), 0).astype(np.int64)
-        first = np.ones(codes.size, bool)
-        first[1:] = (np.diff(self.context) != 0) | (np.diff(self.part) != 0)
-        self.rows = np.flatnonzero(first)
-
-
-def _block(words: pa.Array, tokens: pa.Array, held: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return _numbers(words).view(np.uint64), _numbers(tokens), _numbers(held)
+        codes, pair = np.unique(tokens[self.at].astype(np.int64) * words.size + tokens[self.at + 1], return_inverse=True)
+        context, word = np.divmod(codes, words.size)
+        row = buckets.of_pairs(words[context], words[word], np.isin(words, buckets.frequent)[context])
+        order = np.argsort(row.astype(np.uint16) if row.size and row.max() < 1 << 16 else row, kind="stable")
+        place = np.empty(order.size, np.int64)
+        place[order] = np.arange(order.size)
+        self.pair, self.context, self.word, row = place[pair], context[order], word[order], row[order]
+        self.learned = np.bincount(self.pair, ~held[self.texts[self.at]], codes.size).astype(np.int32)
+        change = np.ones(codes.size, bool)
+        change[1:] = row[1:] != row[:-1]
+        self.rows = np.flatnonzero(change)
+        self.buckets = (row[self.rows] % np.uint64(buckets.number)).astype(np.int32)
+        change[1:] |= self.context[1:] != self.context[:-1]
+        self.first = np.flatnonzero(change)
+
+
+def _block(words: pa.Scalar, tokens: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(tokens.as_buffer(), np.int32)
 
 
 def _frequent_words(blocks: DataFrame) -> np.ndarray:
@@ -122,46 +156,50 @@ def _frequent_words(blocks: DataFrame) -> np.ndarray:
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, tokens in zip(*batch.columns):
-                counts = np.bincount(_numbers(tokens.values))
-                many = np.flatnonzero(counts * 1000 > len(tokens))
-                yield pa.RecordBatch.from_arrays([pa.array(_numbers(words.values)[many]), pa.array(counts[many])], ["word", "n"])
+            for row in zip(*batch.columns):
+                words, tokens = _block(*row)
+                counts = np.bincount(tokens)
+                many = np.flatnonzero(counts * 1000 > tokens.size)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)[many]), pa.array(counts[many])], ["word", "n"])
 
     found = blocks.select("words", "tokens").mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return np.array([r.word for r in found.orderBy(F.desc("n"), "word").limit(1000).collect()], np.int64).view(np.uint64)
 
 
-def _asked(blocks: DataFrame, number: int, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """Each block's contexts of one slice with the words that follow, and how often in training texts."""
+def _asked(blocks: DataFrame, number: int, buckets: Buckets) -> DataFrame:
+    """Each block's contexts of one slice with the words that follow, and how often in training texts.
+
+    A row has several contexts of one bucket, how many words follow each, and all these words.
+    """
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held, words, tokens in zip(*batch.columns):
-                words, tokens, held = _block(words.values, tokens.values, held.values)
-                found = Followers(words, tokens, held, number, frequent)
-                rows = found.rows
-                columns = [np.full(rows.size, block.as_py()), np.arange(rows.size), words.view(np.int64)[found.context[rows]], found.part[rows]]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), _lists(words.view(np.int64)[found.word], rows), _lists(found.learned, rows)], ["block", "row", "context", "part", "words", "learned"]
-                )
+                words, tokens = _block(words, tokens)
+                found = Followers(words, tokens, _numbers(held.values), number, buckets)
+                rows, first = found.rows, found.first
+                contexts = np.searchsorted(first, rows)
+                columns = [
+                    *map(pa.array, (found.buckets, np.full(rows.size, block.as_py()), np.arange(rows.size))),
+                    _packed(words[found.context[first]], contexts), _packed(np.diff(first, append=found.word.size).astype(np.int32), contexts),
+                    _packed(words[found.word], rows), _packed(found.learned, rows),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "row", "contexts", "followers", "words", "learned"])
 
-    rows = blocks.select("block", "held_out", "words", "tokens").mapInArrow(asked, "block long, row long, context long, part long, words array<long>, learned array<long>")
-    return rows.withColumn("bucket", _bucket(buckets))
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("context", "part"), F.lit(buckets))
+    return blocks.select("block", "held_out", "words", "tokens").mapInArrow(asked, "bucket int, block long, row long, contexts binary, followers binary, words binary, learned binary")
 
 
 def _counted(asked: pa.Table) -> pa.Table:
     """The pairs of a bucket that occur in training texts; `sought` if a block has them only in others."""
-    words, sizes = _flat(asked["words"])
-    learned, contexts = _flat(asked["learned"])[0], np.repeat(_numbers(asked["context"]), sizes)
-    _, first, at = np.unique(mix(contexts.view(np.uint64)) + words.view(np.uint64), return_index=True, return_inverse=True)
-    n, sought = np.bincount(at, learned, first.size).astype(np.int64), np.bincount(at, learned == 0, first.size) > 0
-    order = np.argsort(contexts[first], kind="stable")
+    words, learned = _unpacked(asked["words"], np.uint64)[0], _unpacked(asked["learned"], np.int32)[0]
+    contexts = np.repeat(_unpacked(asked["contexts"], np.uint64)[0], _unpacked(asked["followers"], np.int32)[0])
+    pairs, at = np.unique(mix(contexts) + words, return_inverse=True)
+    n, sought, context = np.bincount(at, learned, pairs.size).astype(np.int64), np.zeros(pairs.size, bool), np.empty_like(pairs)
+    context[at], sought[at[learned == 0]] = contexts, True
+    order = np.argsort(context)
     order = order[n[order] > 0]
-    return pa.table({"context": contexts[first][order], "word": words[first][order], "n": n[order], "sought": sought[order]})
+    word = pairs[order] - mix(context[order])
+    return pa.table({"context": context[order].view(np.int64), "word": word.view(np.int64), "n": n[order], "sought": sought[order]})
 
 
 @lru_cache(maxsize=2)
@@ -219,8 +257,9 @@ def _discount(once: int | None, twice: int | None) -> float:
 class Restaurants:
     """Counted pairs (context, word, n) and their seating.
 
-    `seated` has the pairs with two or more customers, their present number of tables, and in `draws`
-    those of the sweeps to be averaged.
+    `seated` has the pairs with two or more customers, how many lone customers their context and their
+    word have, their present number of tables, and in `draw0`, `draw1` and so on those of the sweeps to
+    be averaged.
     """
 
     def __init__(self, pairs: DataFrame):
@@ -232,12 +271,10 @@ class Restaurants:
         sums = self.words.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("alone"), F.count_if(F.col("kinds") == 1), F.count_if(F.col("kinds") == 2)).first()
         self.tokens, self.known, self.alone = (x or 0 for x in sums[:3])
         self.discount, self.parent_discount = _discount(self.alone, twice), _discount(*sums[3:])
-        self.seated = self.files.add("seated", pairs.where("n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("tables"), F.array().cast("array<long>").alias("draws")))
-
-    def _tables(self, totals: DataFrame, key: str) -> DataFrame:
-        """The present number of tables of each context or word with seated pairs, as `<key>_tables`."""
-        drawn = self.seated.groupBy(key).agg(F.sum("tables").alias("drawn"))
-        return drawn.join(totals, key).select(key, (F.col("alone") + F.col("drawn")).alias(f"{key}_tables"))
+        seated = pairs.where("n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("tables"))
+        for totals, key in ((self.contexts, "context"), (self.words, "word")):
+            seated = seated.join(totals.select(key, F.col("alone").alias(f"{key}_alone")).hint("shuffle_hash"), key)
+        self.seated = self.files.add("seated", seated.select("context", "word", "n", "context_alone", "word_alone", "tables"))
 
     def sweep(self, number: int, keep: bool) -> None:
         """Seat the customers of every pair anew; keep tells whether this seating is averaged."""
@@ -250,10 +287,13 @@ class Restaurants:
             uniform = (random.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(11)) / 2.0**53
             return pa.array(draw_tables(n, in_context - own, in_parent - own, everywhere - own, uniform, discount, parent_discount))
 
-        joined = self.seated.join(self._tables(self.contexts, "context").hint("shuffle_hash"), "context").join(self._tables(self.words, "word").hint("shuffle_hash"), "word")
+        joined = self.seated
+        for key in ("context", "word"):
+            drawn = self.seated.groupBy(key).agg(F.sum("tables").alias(f"{key}_drawn"))
+            joined = joined.join(drawn.hint("shuffle_hash"), key).withColumn(f"{key}_tables", F.col(f"{key}_alone") + F.col(f"{key}_drawn"))
         drawn = joined.withColumn("tables", draw("n", "tables", "context_tables", "word_tables", F.xxhash64("context", "word", F.lit(number))))
-        draws = F.concat("draws", F.array("tables")) if keep else F.col("draws")
-        self.seated = self.files.replace("seated", drawn.select("context", "word", "n", "tables", draws.alias("draws")))
+        kept = [F.col("tables").alias(f"draw{len(self.seated.columns) - 6}")] if keep else []
+        self.seated = self.files.replace("seated", drawn.select(*self.seated.columns, *kept))
 
     def totals(self, samples: int) -> tuple[DataFrame, DataFrame, list[float]]:
         """What the kept draws give for contexts (customers, fresh), for words (count, parent), and for unknown words.
@@ -261,8 +301,8 @@ class Restaurants:
         fresh is the weight of a new table in the context, parent the word's probability at the parent.
         """
         each = range(samples)
-        drawn = lambda key: self.seated.groupBy(key).agg(*(F.sum(F.get("draws", F.lit(i))).alias(f"d{i}") for i in each))
-        sums = self.seated.agg(*(F.sum(F.get("draws", F.lit(i))) for i in each)).first()
+        drawn = lambda key: self.seated.groupBy(key).agg(*(F.sum(f"draw{i}").alias(f"d{i}") for i in each))
+        sums = self.seated.agg(*(F.sum(f"draw{i}") for i in each)).first()
         tables = lambda i: F.col("alone") + F.coalesce(f"d{i}", F.lit(0))
         everywhere = [STRENGTH + self.alone + (sums[i] or 0) for i in each]
         unknown = [(STRENGTH + self.parent_discount * self.known) / x for x in everywhere]
@@ -273,7 +313,7 @@ class Restaurants:
 
     def own(self, samples: int) -> DataFrame:
         """The customers of each pair with several of them, less the discounts of its tables."""
-        mean = F.aggregate(F.col("draws").cast("array<double>"), F.lit(0.0), lambda a, b: a + b) / samples
+        mean = sum((F.col(f"draw{i}") for i in range(samples)), F.lit(0.0)) / samples
         return self.seated.select("context", "word", (F.col("n") - self.discount * mean).alias("own"))
 
     def chances(self, samples: int) -> DataFrame:
@@ -289,34 +329,32 @@ def _answers(unseen: list[float], number: int) -> Callable[[pa.Table, pa.Table],
     """Give each row asked for its context's values, and for its words what the pairs have of their own."""
 
     def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-        values, sizes = _flat(model["values"])
-        starts, contexts = np.cumsum(sizes) - sizes, _numbers(model["context"]).view(np.uint64)
-        is_pair = sizes == 1
-        words, followers = _flat(asked["words"])
-        wanted = _numbers(asked["context"]).view(np.uint64)
-        pairs = mix(contexts[is_pair]) + _numbers(model["word"])[is_pair].view(np.uint64)
-        own = np.append(values[starts[is_pair]], 0)[_positions(pairs, np.repeat(mix(wanted), followers) + words.view(np.uint64))]
-        table = np.append(values[starts[~is_pair][:, None] + np.arange(len(unseen))], [unseen], axis=0)
+        is_pair = _numbers(model["word"].is_valid())
+        contexts, size = _numbers(model["context"]).view(np.uint64), len(unseen)
+        (wanted, in_row), (words, words_in_row) = (_unpacked(asked[c], np.uint64) for c in ("contexts", "words"))
+        pairs = mix(contexts[is_pair]) + _numbers(model["word"].drop_null()).view(np.uint64)
+        own = np.append(_numbers(model["value0"])[is_pair], 0.0)[_positions(pairs, np.repeat(mix(wanted), _unpacked(asked["followers"], np.int32)[0]) + words)]
+        table = np.stack([np.append(_numbers(model[f"value{i}"])[~is_pair], unseen[i]) for i in range(size)], axis=1)
         found = table[_positions(contexts[~is_pair], wanted)]
-        columns = [asked["block"], pa.array(np.full(len(wanted), number)), asked["row"], _lists(found.ravel(), len(unseen) * np.arange(len(wanted))), _lists(own, np.cumsum(followers) - followers)]
+        columns = [asked["block"], pa.array(np.full(len(asked), number)), asked["row"], _packed(found.ravel(), size * (np.cumsum(in_row) - in_row)), _packed(own, np.cumsum(words_in_row) - words_in_row)]
         return pa.table(columns, ["block", "slice", "row", "values", "own"])
 
     return answer
 
 
-def _scores(restaurants: Restaurants, frequent: np.ndarray, ending: list[float], samples: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _scores(restaurants: Restaurants, buckets: Buckets, ending: list[float], samples: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Score the texts of a block with the answers to what it asked."""
     tokens_learned, known, alone = restaurants.tokens, restaurants.known, 1 - restaurants.discount
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        doc_ids, held_out, words, tokens = (block[c].combine_chunks().flatten() for c in ("doc_id", "held_out", "words", "tokens"))
-        words, tokens, held = _block(words, tokens, held_out)
+        doc_ids, held_out = (block[c].combine_chunks().flatten() for c in ("doc_id", "held_out"))
+        words, tokens = _block(block["words"][0], block["tokens"][0])
         answers = answers.sort_by([("slice", "ascending"), ("row", "ascending")])
-        own, values = _flat(answers["own"])[0], _flat(answers["values"])[0].reshape(-1, len(ending))
-        slices = [Followers(words, tokens, held, i, frequent) for i in range(SLICES)]
+        own, values = _unpacked(answers["own"], np.float64)[0], _unpacked(answers["values"], np.float64)[0].reshape(-1, len(ending))
+        slices = [Followers(words, tokens, _numbers(held_out), i, buckets) for i in range(SLICES)]
         table = np.empty((words.size, len(ending)))
         table[np.searchsorted(words, _END)] = ending
-        table[np.concatenate([x.context[x.rows] for x in slices])] = values
+        table[np.concatenate([x.context[x.first] for x in slices])] = values
         count, customers, fresh, parent = table[:, 0], table[:, 1], table[:, 2 : 2 + samples], table[:, 2 + samples :]
         logs, first = np.zeros(tokens.size), 0
         for x in slices:
@@ -348,12 +386,12 @@ def score_texts(docs: DataFrame, held_out: Column, burn_in: int = BURN_IN, sampl
     """
     files, kind = WorkFiles(docs.sparkSession, "lm_scores"), docs.schema["doc_id"].dataType.simpleString()
     chosen = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    found = chosen.mapInArrow(text_blocks, f"doc_id array<{kind}>, held_out array<boolean>, words array<long>, tokens array<int>")
+    found = chosen.mapInArrow(text_blocks, f"doc_id array<{kind}>, held_out array<boolean>, words binary, tokens binary")
     blocks = files.add("blocks", found.withColumn("block", F.monotonically_increasing_id()))
-    buckets, frequent = max(8, blocks.count()), _frequent_words(blocks)
+    buckets = Buckets(max(16, blocks.count() // SLICES), _frequent_words(blocks))
 
     for number in range(SLICES):
-        asked = _asked(blocks, number, frequent, buckets).select("bucket", "context", "words", "learned")
+        asked = _asked(blocks, number, buckets).select("bucket", "contexts", "followers", "words", "learned")
         pairs = files.add("pairs", asked.groupBy("bucket").applyInArrow(_counted, "context long, word long, n long, sought boolean"))
     restaurants = Restaurants(pairs)
     sought = files.add("sought", pairs.where("n = 1 and sought").select("context", "word", F.lit(1 - restaurants.discount).alias("own")))
@@ -363,30 +401,27 @@ def score_texts(docs: DataFrame, held_out: Column, burn_in: int = BURN_IN, sampl
 
     contexts, words, unknown = restaurants.totals(samples)
     unseen = [0.0, 0.0, *[STRENGTH] * samples, *unknown]
-    often = F.col("context").isin(frequent.view(np.int64).tolist())
+    often = F.col("context").isin(buckets.frequent.view(np.int64).tolist())
     parts = F.when(often, F.array(*(F.lit(i).cast("long") for i in range(64)))).otherwise(F.array(F.lit(0).cast("long")))
-    numbers = F.concat(
-        F.array(F.coalesce("count", F.lit(0)).cast("double"), F.coalesce("customers", F.lit(0)).cast("double")),
-        F.coalesce("fresh", F.array(*map(F.lit, unseen[2 : 2 + samples]))),
-        F.coalesce("parent", F.array(*map(F.lit, unknown))),
-    )
-    each = contexts.join(words.withColumnRenamed("word", "context"), "context", "full").select("context", F.lit(0).cast("long").alias("word"), numbers.alias("values"))
-    own = restaurants.own(samples).union(sought).select("context", "word", F.array("own").alias("values"))
+    numbers = [F.coalesce("count", F.lit(0)), F.coalesce("customers", F.lit(0)), *(F.get(c, F.lit(i)) for c in ("fresh", "parent") for i in range(samples))]
+    values = [F.coalesce(x.cast("double"), F.lit(y)).alias(f"value{i}") for i, (x, y) in enumerate(zip(numbers, unseen))]
+    each = contexts.join(words.withColumnRenamed("word", "context"), "context", "full").select("context", F.lit(None).cast("long").alias("word"), *values)
+    own = restaurants.own(samples).union(sought).withColumnRenamed("own", "value0")
     own = own.withColumn("part", F.when(often, F.shiftrightunsigned("word", 58)).otherwise(0).cast("long"))
-    model = files.add("model", each.withColumn("part", F.explode(parts)).unionByName(own))
+    model = files.add("model", each.withColumn("part", F.explode(parts)).unionByName(own, allowMissingColumns=True))
     restaurants.files.drop("contexts", "words", "seated")
     files.drop("sought")
-    ending = next((r["values"] for r in model.where((F.col("context") == END) & (F.size("values") > 1)).limit(1).collect()), unseen)
+    ending = next(([r[f"value{i}"] for i in range(len(unseen))] for r in model.where((F.col("context") == END) & F.col("word").isNull()).limit(1).collect()), unseen)
 
     for number in range(SLICES):
-        asked = _asked(blocks, number, frequent, buckets).select("bucket", "block", "row", "context", "words")
-        known = model.where(F.col("context").bitwiseAND(F.lit(SLICES - 1)) == number).select(_bucket(buckets).alias("bucket"), "context", "word", "values")
-        given = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answers(unseen, number), "block long, slice long, row long, values array<double>, own array<double>")
+        asked = _asked(blocks, number, buckets).drop("learned")
+        known = model.where(F.col("context").bitwiseAND(F.lit(SLICES - 1)) == number).select(buckets.of_rows().alias("bucket"), *model.drop("part").columns)
+        given = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answers(unseen, number), "block long, slice long, row long, values binary, own binary")
         answers = files.add("answers", given)
     files.drop("model")
 
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    score = _scores(restaurants, frequent, list(ending), samples)
+    score = _scores(restaurants, buckets, ending, samples)
     for number in range(SLICES):
         some = F.pmod(F.xxhash64("block"), F.lit(SLICES)) == number
         scored = blocks.where(some).groupBy("block").cogroup(answers.where(some).groupBy("block")).applyInArrow(score, schema)

@@ -229,6 +229,24 @@ def test_language_model_learns_which_words_follow(spark):
     assert model < 5 < 100 < base
 
 
+def test_blocks_ask_for_many_pairs_in_few_rows(spark):
+    # a text made up for the test: 20,000 contexts, and one of them before every other word
+    text = " ".join(f"often w{i} x{i}" for i in range(20_000))
+    found = spark.createDataFrame([(1, False, text)], "doc_id long, held_out boolean, text string").mapInArrow(restaurant_lm.text_blocks, "doc_id array<long>, held_out array<boolean>, words binary, tokens binary")
+    blocks = found.withColumn("block", F.lit(0).cast("long")).cache()
+    buckets = restaurant_lm.Buckets(16, restaurant_lm._frequent_words(blocks))
+    asked = [restaurant_lm._asked(blocks, i, buckets).collect() for i in range(restaurant_lm.SLICES)]
+    assert max(map(len, asked)) <= restaurant_lm.ROWS
+    assert sum(len(r.words) // 8 for rows in asked for r in rows) == 3 * 20_000 + 1
+    pairs = []
+    for r in (r for rows in asked for r in rows):
+        contexts = np.repeat(np.frombuffer(r.contexts, np.int64), np.frombuffer(r.followers, np.int32))
+        pairs += [(r.bucket, int(c), int(w)) for c, w in zip(contexts, np.frombuffer(r.words, np.int64))]
+    often = F.col("context").isin(buckets.frequent.view(np.int64).tolist())
+    rows = spark.createDataFrame(pairs, "asked int, context long, word long").withColumn("part", F.when(often, F.shiftrightunsigned("word", 58)).otherwise(0).cast("long"))
+    assert rows.where(buckets.of_rows() != F.col("asked")).count() == 0
+
+
 def test_language_model_leaves_only_its_scores_on_disk(spark, docs):
     root = os.path.dirname(os.path.dirname(job_folder(spark, "lm")))
     written = lambda: {os.path.join(folder, f) for folder, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
